@@ -75,7 +75,7 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A valid ``YYYY-MM-DD`` calendar date, else null."""
-    return F.when(text.rlike(rf"^{_DATE}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(rf"^{_DATE}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -108,21 +108,24 @@ def select_positions(
     return out
 
 
-def value_order_statistics(
+def value_stats_frame(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     position_exprs: Sequence,
-) -> dict[tuple, tuple[int, list]]:
-    """Per group: the row count ``n`` and the values at 0-based positions of the
-    ascending value list, repeats kept.
-
-    ``position_exprs`` are functions from the group's ``n`` column to a position
-    column.  The work runs on a per-group histogram of distinct values, so its
-    size is the number of distinct values (for day counts, the span of days), not
-    the row count; only one row per group reaches the driver.
+    weight_col: str | None = None,
+) -> DataFrame:
+    """Per group: ``_n`` (row count) and ``_v<i>``, the value at 0-based position
+    ``position_exprs[i](n)`` of the group's ascending value list, repeats kept.
+
+    Runs on a per-group histogram of distinct values (``weight_col`` names a count
+    column when ``df`` already is one), so its size is the number of distinct
+    values - for day counts, the span of days - not the row count.
     """
-    hist = df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_cnt"))
+    if weight_col is None:
+        hist = df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_cnt"))
+    else:
+        hist = df.groupBy(*group_cols, value_col).agg(F.sum(weight_col).alias("_cnt"))
     part = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
     running = part.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_end", F.sum("_cnt").over(running)).withColumn(
@@ -132,9 +135,18 @@ def value_order_statistics(
         F.min(F.when(F.col("_end") > fn(F.col("_n")), F.col(value_col))).alias(f"_v{i}")
         for i, fn in enumerate(position_exprs)
     ]
-    stats = hist.groupBy(*group_cols).agg(*aggs) if group_cols else hist.agg(*aggs)
+    return hist.groupBy(*group_cols).agg(*aggs) if group_cols else hist.agg(*aggs)
+
+
+def value_order_statistics(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    position_exprs: Sequence,
+) -> dict[tuple, tuple[int, list]]:
+    """``value_stats_frame`` collected: group key -> ``(n, values)``; one row per group."""
     out = {}
-    for r in stats.collect():
+    for r in value_stats_frame(df, group_cols, value_col, position_exprs).collect():
         if r["_n"] is None:
             continue
         out[_group_key(r, group_cols)] = (int(r["_n"]), [r[f"_v{i}"] for i in range(len(position_exprs))])
