@@ -151,3 +151,46 @@ def value_order_statistics(
             continue
         out[_group_key(r, group_cols)] = (int(r["_n"]), [r[f"_v{i}"] for i in range(len(position_exprs))])
     return out
+
+
+def exact_percentiles(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    ps: Sequence[float],
+    names: Sequence[str],
+    tie_col: str | None = None,
+) -> DataFrame:
+    """Exact percentiles per group, linearly interpolated between order statistics at
+    0-based position ``p(k-1)`` of the ``k`` ascending values.
+
+    Built on ``select_positions``: per group only the two order statistics around
+    each position are read.  Returns one row per group with a column per name;
+    the result is small (one row per group) and is built on the driver.
+    """
+    group_cols = list(group_cols)
+    counts = df.groupBy(*group_cols).agg(F.count("*").alias("_k")).collect() if group_cols else \
+        [df.agg(F.count("*").alias("_k")).collect()[0]]
+    positions: dict[tuple, list[int]] = {}
+    plans: dict[tuple, list[tuple[int, int, float]]] = {}
+    for r in counts:
+        g, k = _group_key(r, group_cols), int(r["_k"])
+        if k == 0:
+            continue
+        slots, plan = [], []
+        for p in ps:
+            h = p * (k - 1)
+            lo = int(h // 1)
+            hi = min(lo + 1, k - 1)
+            plan.append((len(slots), len(slots) + 1, h - lo))
+            slots += [lo, hi]
+        positions[g], plans[g] = slots, plan
+    order = [value_col] + ([tie_col] if tie_col else [])
+    picked = select_positions(df, group_cols, order, positions)
+    rows = []
+    for g, plan in plans.items():
+        vals = [v[0] for v in picked[g]]
+        rows.append((*g, *[float(vals[a]) + frac * (float(vals[b]) - float(vals[a])) for a, b, frac in plan]))
+    fields = [df.schema[c] for c in group_cols]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{n}` double" for n in names])
+    return df.sparkSession.createDataFrame(rows, schema)
