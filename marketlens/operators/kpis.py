@@ -25,6 +25,9 @@ from marketlens.functions.timeparse import (
 from marketlens.operators.ranking import value_stats_frame
 
 FUNNEL_STAGES = ("new", "mql", "sql", "opportunity", "won")
+# Money is summed exactly in decimal and turned into a double only in the output, so
+# totals do not depend on how rows are split into partitions or on summation order.
+MONEY = "decimal(38,10)"
 SPEND_MODES = ("per_lead", "per_campaign")
 
 
@@ -42,7 +45,7 @@ def lead_rollup(leads: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("lead_rows"),
         F.count("lead_id").alias("leads"),
         F.sum(F.col("converted").cast("long")).alias("won"),
-        F.sum(F.col("deal_value").cast("double")).alias("revenue"),
+        F.sum(F.col("deal_value").cast(MONEY)).alias("revenue"),
         F.count("deal_value").alias("deal_count"),
         *stage_counts,
     )
@@ -51,7 +54,7 @@ def lead_rollup(leads: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
 def campaign_facts(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
     """Campaigns left-joined to their lead rollup (exact ``campaign_id`` match)."""
     rollup = lead_rollup(leads.filter(F.col("campaign_id").isNotNull()))
-    return campaigns.select("campaign_id", "name", "channel", F.col("spend").cast("double").alias("spend")).join(
+    return campaigns.select("campaign_id", "name", "channel", F.col("spend").cast(MONEY).alias("spend")).join(
         rollup, "campaign_id", "left"
     )
 
@@ -181,7 +184,7 @@ def cohort_conversion(leads: DataFrame, period: str = "month") -> DataFrame:
     measures = labelled.groupBy("cohort").agg(
         F.count("*").alias("leads"),
         F.sum(F.col("converted").cast("long")).alias("converted"),
-        F.sum(F.col("deal_value").cast("double")).alias("_deal_sum"),
+        F.sum(F.col("deal_value").cast(MONEY)).alias("_deal_sum"),
         F.count("deal_value").alias("_deal_n"),
     )
     return _cohort_finish(measures, ["cohort"]).orderBy(F.asc_nulls_first("cohort"))
@@ -275,7 +278,7 @@ def dashboard_snapshot(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
     Campaigns are full-outer-joined to the lead rollup so that one aggregate yields
     both the matched totals and the funnel counts of all leads."""
     rollup = lead_rollup(leads)
-    camp = campaigns.select("campaign_id", F.col("spend").cast("double").alias("spend"), F.lit(True).alias("_c"))
+    camp = campaigns.select("campaign_id", F.col("spend").cast(MONEY).alias("spend"), F.lit(True).alias("_c"))
     both = camp.join(rollup, "campaign_id", "full_outer")
     matched = F.col("_c").isNotNull()
     agg = both.agg(
