@@ -1,6 +1,6 @@
 """Text-to-instant parsing for the layouts found in the raw tables.
 
-Every parser builds one canonical text ``yyyy-MM-dd HH:mm:ss<zone>`` and parses
+Every parser picks one pattern per value by its length and separator and parses
 it with an explicit zone, so the instant never depends on the session time
 zone.  Impossible dates (``2024-02-30``, ``0000-00-00``) and any layout not
 listed give null.  Calendar labels (day, week, month) are taken from the UTC
@@ -14,68 +14,71 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CANONICAL = "yyyy-MM-dd HH:mm:ssXXX"
-_DATE = r"(\d{4}-\d{2}-\d{2})"
-_TIME = r"(\d{2}:\d{2}:\d{2})"
-_ZONE = r"(Z|[+-]\d{2}:\d{2})"
+_SPACE = "yyyy-MM-dd HH:mm:ssXXX"
+_TEE = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _parse(text: Column, pattern: str, date_g: int, time_g: int | None, zone_g: int | None) -> Column:
-    ok = text.rlike(pattern)
-    date = F.regexp_extract(text, pattern, date_g)
-    time = F.regexp_extract(text, pattern, time_g) if time_g else F.lit("")
-    zone = F.regexp_extract(text, pattern, zone_g) if zone_g else F.lit("")
-    canonical = F.concat(
-        date,
-        F.lit(" "),
-        F.when(time == "", F.lit("00:00:00")).otherwise(time),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    return F.when(ok, F.try_to_timestamp(canonical, F.lit(_CANONICAL)))
+def _parse(text: Column, layouts: set[str]) -> Column:
+    """Parse ``text`` in one of the allowed layouts, choosing the pattern by length and
+    separator so that each value is parsed once.  Layout names:
+
+    ``date``        ``YYYY-MM-DD`` (midnight UTC)
+    ``space``       ``YYYY-MM-DD HH:MM:SS`` (UTC)
+    ``space_zone``  ``YYYY-MM-DD HH:MM:SS`` then ``Z`` or ``+HH:MM``/``-HH:MM``
+    ``t``           ``YYYY-MM-DDTHH:MM:SS`` (UTC)
+    ``t_z``         ``YYYY-MM-DDTHH:MM:SSZ``
+    ``t_zone``      ``YYYY-MM-DDTHH:MM:SS`` then ``Z`` or ``+HH:MM``/``-HH:MM``
+
+    Every pattern carries an explicit zone, so no session time zone is involved;
+    impossible dates and wrong digit counts give null.
+    """
+    n = F.length(text)
+    sep = F.substring(text, 11, 1)
+    zoned = (n == 20) | (n == 25)
+    out = None
+
+    def branch(cond: Column, value: Column) -> None:
+        nonlocal out
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+
+    if "date" in layouts:
+        branch(n == 10, F.try_to_timestamp(F.concat(text, F.lit(" 00:00:00Z")), F.lit(_SPACE)))
+    if "space" in layouts:
+        branch((n == 19) & (sep == " "), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_SPACE)))
+    if "space_zone" in layouts:
+        branch(zoned & (sep == " "), F.try_to_timestamp(text, F.lit(_SPACE)))
+    if "t" in layouts:
+        branch((n == 19) & (sep == "T"), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_TEE)))
+    if "t_zone" in layouts:
+        branch(zoned & (sep == "T"), F.try_to_timestamp(text, F.lit(_TEE)))
+    elif "t_z" in layouts:
+        branch((n == 20) & (sep == "T") & text.endswith("Z"), F.try_to_timestamp(text, F.lit(_TEE)))
+    return out
 
 
 def parse_transaction_time(text: Column) -> Column:
     """Purchase dates: ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DDTHH:MM:SSZ``, all UTC."""
-    pattern = rf"^{_DATE}(?:( |T){_TIME}(Z?))?$"
-    ok = text.rlike(pattern)
-    sep = F.regexp_extract(text, pattern, 2)
-    zone = F.regexp_extract(text, pattern, 4)
-    # a space separator takes no zone; a T separator requires the Z
-    layout_ok = ((sep == "") | ((sep == " ") & (zone == "")) | ((sep == "T") & (zone == "Z")))
-    date = F.regexp_extract(text, pattern, 1)
-    time = F.regexp_extract(text, pattern, 3)
-    canonical = F.concat(date, F.lit(" "), F.when(time == "", "00:00:00").otherwise(time), F.lit("Z"))
-    return F.when(ok & layout_ok, F.try_to_timestamp(canonical, F.lit(_CANONICAL)))
+    return _parse(text, {"date", "space", "t_z"})
 
 
 def parse_created_time(text: Column) -> Column:
     """Lead creation times: ``YYYY-MM-DD``, optionally a space or ``T`` and ``HH:MM:SS``,
     optionally ``Z`` or ``+HH:MM``/``-HH:MM`` after the time; UTC when no zone is given."""
-    pattern = rf"^{_DATE}(?:[ T]{_TIME}{_ZONE}?)?$"
-    return _parse(text, pattern, 1, 2, 3)
+    return _parse(text, {"date", "space", "space_zone", "t", "t_zone"})
 
 
 def parse_event_time(text: Column) -> Column:
     """Activity times: ``YYYY-MM-DD HH:MM:SS`` (UTC) or ``YYYY-MM-DDTHH:MM:SS`` followed by
     ``Z`` or an offset, converted to UTC."""
-    pattern = rf"^{_DATE}(?: {_TIME}|T{_TIME}{_ZONE})$"
-    ok = text.rlike(pattern)
-    date = F.regexp_extract(text, pattern, 1)
-    t1 = F.regexp_extract(text, pattern, 2)
-    t2 = F.regexp_extract(text, pattern, 3)
-    zone = F.regexp_extract(text, pattern, 4)
-    canonical = F.concat(
-        date, F.lit(" "), F.when(t1 != "", t1).otherwise(t2), F.when(zone == "", "Z").otherwise(zone)
-    )
-    return F.when(ok, F.try_to_timestamp(canonical, F.lit(_CANONICAL)))
+    return _parse(text, {"space", "t_zone"})
 
 
 def parse_iso_date(text: Column) -> Column:
     """A valid ``YYYY-MM-DD`` calendar date, else null."""
-    return F.when(text.rlike(rf"^{_DATE}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column) -> Column:

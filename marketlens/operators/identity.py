@@ -60,6 +60,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("u") != F.col("v")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash sum of an edge list, in one aggregate."""
+    r = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).collect()[0]
+    return r["n"], r["h"]
+
+
 def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per node in ``pairs`` (columns ``src``, ``dst``): ``node`` and ``component``, the
     smallest node text of its connected component (byte order)."""
@@ -67,12 +73,15 @@ def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
     edges = pairs.select(*_canonical(F.col("src"), F.col("dst"))).filter(F.col("u") != F.col("v")).distinct()
     edges = edges.checkpoint(eager=True)
+    signature = _signature(edges)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(edges)).checkpoint(eager=True)
-        if nxt.count() == edges.count() and nxt.exceptAll(edges).isEmpty():
+        nxt_signature = _signature(nxt)
+        # equal edge sets have equal signatures; confirm exactly before stopping
+        if nxt_signature == signature and nxt.exceptAll(edges).isEmpty():
             edges = nxt
             break
-        edges = nxt
+        edges, signature = nxt, nxt_signature
     else:
         raise RuntimeError("connected components did not converge")
     labels = _both_ways(edges).groupBy("a").agg(F.min("b").alias("m")).select(

@@ -45,19 +45,20 @@ def select_positions(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str],
-    positions: dict[tuple, list[int]],
+    positions,
+    sizes_out: dict | None = None,
 ) -> dict[tuple, list[tuple]]:
     """Rows at given 0-based positions of each group sorted ascending by ``order_cols``.
 
     ``positions`` maps a group key tuple (``()`` when there are no groups) to the
-    positions wanted within that group.  Returns, per group, the ``order_cols``
-    values at those positions in the order asked.  ``order_cols`` must make rows
-    unique within a group (end them with a key) for the result to be exact.
+    positions wanted within that group, or is a function from a group's row count
+    to those positions.  Returns, per group, the ``order_cols`` values at those
+    positions in the order asked.  ``order_cols`` should make rows unique within a
+    group (end them with a key); otherwise equal rows are interchangeable.
+    ``sizes_out``, when given, receives each group's row count.
     """
-    wanted = {g: ps for g, ps in positions.items() if ps}
-    if not wanted:
-        return {}
     checkpoint_dir(df.sparkSession)
+    group_cols = list(group_cols)
     sort_cols = [*group_cols, *order_cols]
     ranged = (
         df.select(*sort_cols)
@@ -67,11 +68,16 @@ def select_positions(
         .checkpoint(eager=True)
     )
     part = F.shiftright("_rid", _LOW_BITS)
-    counts = {r["p"]: r["n"] for r in ranged.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect()}
+    # one small aggregate: rows and first row id per (partition, group)
+    cells = ranged.groupBy(part.alias("_p"), *group_cols).agg(
+        F.count("*").alias("_n"), F.min("_rid").alias("_first")).collect()
+    per_part: dict[int, int] = {}
+    for r in cells:
+        per_part[r["_p"]] = per_part.get(r["_p"], 0) + r["_n"]
     offsets, running = {}, 0
-    for p in sorted(counts):
+    for p in sorted(per_part):
         offsets[p] = running
-        running += counts[p]
+        running += per_part[p]
     bounds = sorted(offsets.items())
 
     def rid_at(global_pos: int) -> int:
@@ -85,23 +91,28 @@ def select_positions(
         p, off = bounds[lo]
         return (p << _LOW_BITS) + (global_pos - off)
 
-    def global_of(rid: int) -> int:
-        return offsets[rid >> _LOW_BITS] + (rid & _LOW_MASK)
-
-    if group_cols:
-        firsts = {
-            _group_key(r, group_cols): global_of(r["first"])
-            for r in ranged.groupBy(*group_cols).agg(F.min("_rid").alias("first")).collect()
-            if _group_key(r, group_cols) in wanted
-        }
+    sizes: dict[tuple, int] = {}
+    firsts: dict[tuple, int] = {}
+    for r in cells:
+        g = _group_key(r, group_cols)
+        sizes[g] = sizes.get(g, 0) + r["_n"]
+        pos = offsets[r["_p"]] + (r["_first"] & _LOW_MASK)
+        firsts[g] = min(firsts.get(g, pos), pos)
+    if sizes_out is not None:
+        sizes_out.update(sizes)
+    if callable(positions):
+        wanted = {g: list(positions(n)) for g, n in sizes.items()}
     else:
-        firsts = {(): 0}
+        wanted = {g: list(ps) for g, ps in positions.items() if g in sizes}
+    wanted = {g: ps for g, ps in wanted.items() if ps}
     targets: dict[int, list[tuple[tuple, int]]] = {}
     for g, ps in wanted.items():
         for i, p in enumerate(ps):
             targets.setdefault(rid_at(firsts[g] + p), []).append((g, i))
-    picked = ranged.filter(F.col("_rid").isin(list(targets))).select("_rid", *order_cols).collect()
     out: dict[tuple, list] = {g: [None] * len(ps) for g, ps in wanted.items()}
+    if not targets:
+        return out
+    picked = ranged.filter(F.col("_rid").isin(list(targets))).select("_rid", *order_cols).collect()
     for r in picked:
         for g, i in targets[r["_rid"]]:
             out[g][i] = tuple(r[c] for c in order_cols)
@@ -169,28 +180,26 @@ def exact_percentiles(
     the result is small (one row per group) and is built on the driver.
     """
     group_cols = list(group_cols)
-    counts = df.groupBy(*group_cols).agg(F.count("*").alias("_k")).collect() if group_cols else \
-        [df.agg(F.count("*").alias("_k")).collect()[0]]
-    positions: dict[tuple, list[int]] = {}
-    plans: dict[tuple, list[tuple[int, int, float]]] = {}
-    for r in counts:
-        g, k = _group_key(r, group_cols), int(r["_k"])
-        if k == 0:
-            continue
-        slots, plan = [], []
+
+    def slots(k: int) -> list[int]:
+        out = []
         for p in ps:
-            h = p * (k - 1)
-            lo = int(h // 1)
-            hi = min(lo + 1, k - 1)
-            plan.append((len(slots), len(slots) + 1, h - lo))
-            slots += [lo, hi]
-        positions[g], plans[g] = slots, plan
+            lo = int((p * (k - 1)) // 1)
+            out += [lo, min(lo + 1, k - 1)]
+        return out
+
     order = [value_col] + ([tie_col] if tie_col else [])
-    picked = select_positions(df, group_cols, order, positions)
-    rows = []
-    for g, plan in plans.items():
-        vals = [v[0] for v in picked[g]]
-        rows.append((*g, *[float(vals[a]) + frac * (float(vals[b]) - float(vals[a])) for a, b, frac in plan]))
+    sizes: dict[tuple, int] = {}
+    picked = select_positions(df, group_cols, order, slots, sizes_out=sizes)
+    result = []
+    for g, vals in picked.items():
+        k = sizes[g]
+        row = []
+        for i, p in enumerate(ps):
+            h = p * (k - 1)
+            a, b = float(vals[2 * i][0]), float(vals[2 * i + 1][0])
+            row.append(a + (h - int(h // 1)) * (b - a))
+        result.append((*g, *row))
     fields = [df.schema[c] for c in group_cols]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{n}` double" for n in names])
-    return df.sparkSession.createDataFrame(rows, schema)
+    return df.sparkSession.createDataFrame(result, schema)

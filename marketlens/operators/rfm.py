@@ -22,6 +22,7 @@ edges coincide; with ``group_cols`` a failing group gets null scores instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -167,6 +168,7 @@ def rfm_score(
     """
     group_cols = list(group_cols)
     base = rfm.persist()
+    base.count()
     r_stats = recency_cuts(base, q, group_cols)
     if not group_cols:
         n, cuts = r_stats.get((), (0, None))
@@ -176,8 +178,11 @@ def rfm_score(
             raise ScoringError("recency bin edges coincide; quantile scoring is undefined")
     ok_groups = {g: (n, c) for g, (n, c) in r_stats.items() if c is not None}
     positions = {g: _rank_positions(n, q) for g, (n, _) in ok_groups.items()}
-    f_cuts = select_positions(base, group_cols, ["frequency", key], positions)
-    m_cuts = select_positions(base, group_cols, ["monetary", key], positions)
+    # the two selections are independent Spark jobs; submit them together
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        f_job = pool.submit(select_positions, base, group_cols, ["frequency", key], positions)
+        m_job = pool.submit(select_positions, base, group_cols, ["monetary", key], positions)
+        f_cuts, m_cuts = f_job.result(), m_job.result()
 
     value_types = {f.name: f.dataType for f in base.schema.fields}
 
