@@ -1,8 +1,11 @@
 """Approximate aggregates: sketch-based distinct counts and quantiles.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (Greenwald-Khanna
-summaries) keep a fixed-size mergeable buffer per group, so they aggregate
-partially in every task and never gather a group's values in one place.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): exact
+coupon lists while a group is small, a fixed-size register array after, with a
+relative standard error of about ``1.04 / sqrt(2^lgConfigK)``.  Quantiles use
+``percentile_approx`` (Greenwald-Khanna summaries).  Both keep a bounded,
+mergeable buffer per group, so they aggregate partially in every task and never
+gather a group's values in one place.
 """
 
 from __future__ import annotations
@@ -13,9 +16,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.jsonfields import metadata_struct
 from marketlens.operators.events import engagement_events
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.02
-DAILY_RSD = 0.01
+# log2 of the HLL register count: 13 gives about 1.1% standard error, 14 about 0.8%.
+CAMPAIGN_LG_K = 13
+DAILY_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,13 +28,14 @@ def distinct_leads_per_campaign(events: DataFrame) -> DataFrame:
     redelivered copies, so no deduplicating shuffle is needed."""
     touched = events.select("lead_id", metadata_struct(F.col("metadata")).getField("campaign_id").alias("campaign_id"))
     return touched.filter(F.col("lead_id").isNotNull() & F.col("campaign_id").isNotNull()).groupBy(
-        "campaign_id").agg(F.approx_count_distinct("lead_id", DISTINCT_RSD).cast("double").alias("leads_estimate"))
+        "campaign_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", CAMPAIGN_LG_K)).cast("double").alias("leads_estimate"))
 
 
 def daily_active_leads(events: DataFrame) -> DataFrame:
     """Per UTC day: estimated distinct engaged leads and the exact engagement event count."""
     return engagement_events(events).groupBy("day").agg(
-        F.approx_count_distinct("lead_id", DAILY_RSD).cast("double").alias("active_leads_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", DAILY_LG_K)).cast("double").alias("active_leads_estimate"),
         F.count("*").alias("events"))
 
 
