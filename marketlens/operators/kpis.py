@@ -23,6 +23,8 @@ from marketlens.functions.timeparse import (
     utc_week_monday,
 )
 from marketlens.operators.ranking import value_stats_frame
+from marketlens.operators.sequences import with_previous
+from marketlens.sources.feeds import parse_lead_feed
 
 FUNNEL_STAGES = ("new", "mql", "sql", "opportunity", "won")
 # Money is summed exactly in decimal and turned into a double only in the output, so
@@ -376,3 +378,25 @@ def open_close_health(leads: DataFrame) -> DataFrame:
         F.col("closed").cast("bigint"),
         (start + F.col("opened") - F.col("closed")).cast("bigint").alias("open_at_end"),
     )
+
+
+def stage_transitions(updates: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """From the lead feed: per (from_stage, to_stage), how often a lead's stage changed
+    between consecutive valid records and the mean hours between those records.
+
+    Records count when the feed would accept them and carry a lead id and a stage
+    given as a JSON string.  Consecutive records are paired within blocks of
+    ``update_seq`` and stitched across block edges, so a lead updated very often
+    is not sorted in one task."""
+    valid, _ = parse_lead_feed(updates)
+    stage_is_text = F.expr("schema_of_variant(variant_get(try_parse_json(payload), '$.stage')) = 'STRING'")
+    typed = updates.select("update_seq", stage_is_text.alias("_text"))
+    recs = valid.join(typed, "update_seq").filter(
+        F.col("_text") & F.col("lead_id").isNotNull() & F.col("stage").isNotNull()
+    ).select("lead_id", "update_seq", "received_at", "stage")
+    paired = with_previous(recs, ["lead_id"], ["update_seq"], F.floor(F.col("update_seq") / block),
+                           ["stage", "received_at"])
+    moves = paired.filter(F.col("prev_stage").isNotNull() & (F.col("prev_stage") != F.col("stage")))
+    hours = (F.unix_micros("received_at") - F.unix_micros("prev_received_at")) / F.lit(3.6e9)
+    return moves.groupBy(F.col("prev_stage").alias("from_stage"), F.col("stage").alias("to_stage")).agg(
+        F.count("*").alias("transitions"), F.avg(hours).alias("avg_hours"))

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.numeric import rnd
-from marketlens.functions.timeparse import instant_micros, whole_days_between
+from marketlens.functions.numeric import ratio, rnd
+from marketlens.functions.timeparse import instant_micros, utc_date, whole_days_between
 from marketlens.operators.ranking import select_positions, value_order_statistics
 
 # Segment names by (r_score, fm_avg) on the five-bin grid.
@@ -334,3 +334,31 @@ def output_columns(scored: DataFrame, key: str = "customer_id", extra: Sequence[
     if "ltv" in scored.columns:
         cols.append("ltv")
     return scored.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in cols])
+
+
+def cohort_retention(transactions: DataFrame, customer_col: str = "customer_id",
+                     date_col: str = "transaction_date") -> DataFrame:
+    """Monthly retention by first-purchase month (UTC).
+
+    For each cohort and each month offset up to the last month with any purchase:
+    cohort size, customers active in that month and their share, half to even at
+    2 places; offsets without activity get 0.  Purchases are first reduced to one
+    row per (customer, month)."""
+    month = F.year(F.col("_d")) * 12 + F.month(F.col("_d")) - 1
+    active = transactions.select(F.col(customer_col).alias("c"), utc_date(F.col(date_col)).alias("_d")).select(
+        "c", month.alias("m")).distinct()
+    first = active.groupBy("c").agg(F.min("m").alias("cm"))
+    sizes = first.groupBy("cm").agg(F.count("*").alias("cohort_size"))
+    counts = active.join(first, "c").groupBy("cm", (F.col("m") - F.col("cm")).alias("month_offset")).agg(
+        F.count("*").alias("active_customers"))
+    last = active.agg(F.max("m").alias("last"))
+    grid = sizes.join(last, how="inner").select(
+        "cm", "cohort_size", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("cm"))).alias("month_offset"))
+    out = grid.join(counts, ["cm", "month_offset"], "left").withColumn(
+        "active_customers", F.coalesce(F.col("active_customers"), F.lit(0)))
+    label = F.format_string("%04d-%02d", F.floor(F.col("cm") / 12).cast("int"), (F.col("cm") % 12 + 1).cast("int"))
+    return out.select(
+        label.alias("cohort"), F.col("month_offset").cast("int"), F.col("cohort_size").cast("bigint"),
+        F.col("active_customers").cast("bigint"),
+        rnd(ratio(F.col("active_customers"), F.col("cohort_size")) * 100, 2).alias("retention_pct"),
+    )

@@ -55,7 +55,20 @@ UNION ALL SELECT 'leads', CAST(count(*) AS BIGINT) FROM leads
 UNION ALL SELECT 'events', CAST(0 AS BIGINT)
 """
 
+STAGE_TRANSITION_DURATIONS_SQL = f"""
+WITH v AS (SELECT update_seq, u.received_at, json_extract_string(f.payload, '$.lead_id') AS lead_id,
+                  json_extract_string(f.payload, '$.stage') AS stage
+           FROM {_VALID_FEED} f JOIN lead_updates u USING (update_seq)
+           WHERE json_type(f.payload, '$.stage') = 'VARCHAR'),
+p AS (SELECT *, lag(stage) OVER w AS ps, lag(received_at) OVER w AS pr FROM v WHERE lead_id IS NOT NULL
+      WINDOW w AS (PARTITION BY lead_id ORDER BY update_seq))
+SELECT ps AS from_stage, stage AS to_stage, CAST(count(*) AS BIGINT) AS transitions,
+       avg((epoch_us(received_at) - epoch_us(pr)) / 3.6e9) AS avg_hours
+FROM p WHERE ps IS NOT NULL AND ps <> stage GROUP BY 1, 2
+"""
+
 SQL = {
+    "stage_transition_durations": STAGE_TRANSITION_DURATIONS_SQL,
     "campaigns_upsert": CAMPAIGNS_UPSERT_SQL,
     "leads_upsert": LEADS_UPSERT_SQL,
     "events_append": EVENTS_APPEND_SQL,

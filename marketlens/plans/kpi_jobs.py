@@ -83,3 +83,7 @@ def time_to_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sod_eod_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.open_close_health(read_table(spark, tables_dir, "leads"))
+
+
+def stage_transition_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.stage_transitions(read_table(spark, tables_dir, "lead_updates"))

@@ -113,3 +113,8 @@ def rfm_segment_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame
     seg_b = rfm.rfm_score(rfm.rfm_compute(tx, AS_OF)).select("customer_id", F.col("segment").alias("segment_to"))
     moves = seg_b.join(seg_a, "customer_id", "left")
     return moves.groupBy("segment_from", "segment_to").agg(F.count("*").alias("customers"))
+
+
+def purchase_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first kept purchase."""
+    return rfm.cohort_retention(transactions(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlens.plans.sql_fragments import rnd, transaction_time
+from marketlens.plans.sql_fragments import rnd, transaction_time, utc_day
 
 AS_OF_US = 1735689600000000
 
@@ -108,8 +108,24 @@ JOIN (SELECT * FROM (VALUES
 ON grid.gr = x.r_score AND grid.gf = x.fm_avg_
 """
 
+PURCHASE_COHORT_RETENTION_SQL = f"""
+WITH t AS ({CLEAN_TRANSACTIONS_SQL}),
+a AS (SELECT DISTINCT customer_id, year(d) * 12 + month(d) - 1 AS m
+      FROM (SELECT customer_id, {utc_day('transaction_date')} AS d FROM t)),
+f AS (SELECT customer_id, min(m) AS cm FROM a GROUP BY customer_id),
+s AS (SELECT cm, count(*) AS size FROM f GROUP BY cm),
+lst AS (SELECT max(m) AS last FROM a),
+g AS (SELECT s.cm, s.size, unnest(range(0, lst.last - s.cm + 1)) AS k FROM s, lst),
+c AS (SELECT f.cm, a.m - f.cm AS k, count(*) AS n FROM a JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT printf('%04d-%02d', g.cm // 12, g.cm % 12 + 1) AS cohort, CAST(g.k AS INTEGER) AS month_offset,
+       CAST(g.size AS BIGINT) AS cohort_size, CAST(coalesce(c.n, 0) AS BIGINT) AS active_customers,
+       {rnd('coalesce(c.n, 0) / g.size * 100', 2)} AS retention_pct
+FROM g LEFT JOIN c ON c.cm = g.cm AND c.k = g.k
+"""
+
 SQL = {
     "transactions_clean": CLEAN_TRANSACTIONS_SQL,
+    "purchase_cohort_retention": PURCHASE_COHORT_RETENTION_SQL,
     "rfm_compute": CUSTOMER_VALUES_SQL,
     "rfm_recency_score": RFM_RECENCY_SCORE_SQL,
     "rfm_rank_scores": RFM_RANK_SCORES_SQL,
