@@ -174,3 +174,48 @@ SQL = {
     "attribution_linear": ATTRIBUTION_LINEAR_SQL,
     "duplicate_lead_emails": DUPLICATE_LEAD_EMAILS_SQL,
 }
+
+
+# Columns of the input tables checked by the data quality report.
+QUALITY_COLUMNS = {
+    "campaigns": ["campaign_id", "name", "channel", "start_date", "end_date", "budget", "spend", "updated_at"],
+    "campaign_updates": ["update_seq", "loaded_at", "campaign_id", "name", "channel", "start_date", "end_date",
+                         "budget", "spend"],
+    "leads": ["lead_id", "campaign_id", "created_at", "stage", "converted", "converted_at", "deal_value", "email",
+              "updated_at"],
+    "lead_updates": ["update_seq", "received_at", "source", "payload"],
+    "lead_events": ["event_id", "lead_id", "event_type", "occurred_at", "ingested_at", "metadata"],
+    "purchases": ["purchase_id", "customer_id", "transaction_date", "amount", "store"],
+    "identity_links": ["link_id", "left_kind", "left_id", "right_kind", "right_id", "observed_at", "source"],
+}
+
+
+def _quality_sql() -> str:
+    from marketlens.plans.sql_fragments import transaction_time
+
+    parts = []
+    for t, cols in QUALITY_COLUMNS.items():
+        parts.append(f"SELECT '{t}', 'rows', NULL, count(*) FROM {t}")
+        parts.append(f"SELECT '{t}', 'duplicate_rows', NULL, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) "
+                     f"FROM {t}")
+        parts += [f"SELECT '{t}', 'nulls', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {t}" for c in cols]
+    parts.append(f"SELECT 'leads', 'unparseable', 'created_at', count(*) FILTER (WHERE created_at IS NOT NULL AND "
+                 f"{created_time('created_at')} IS NULL) FROM leads")
+    parts.append(f"SELECT 'lead_events', 'unparseable', 'occurred_at', count(*) FILTER (WHERE occurred_at IS NOT NULL AND "
+                 f"{event_time('occurred_at')} IS NULL) FROM lead_events")
+    parts.append(f"SELECT 'purchases', 'unparseable', 'transaction_date', count(*) FILTER (WHERE transaction_date IS NOT "
+                 f"NULL AND {transaction_time('transaction_date')} IS NULL) FROM purchases")
+    for t, c in (("lead_updates", "payload"), ("lead_events", "metadata")):
+        parts.append(f"SELECT '{t}', 'invalid_json', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND NOT "
+                     f"(CASE WHEN json_valid({c}) THEN json_type({c}) = 'OBJECT' ELSE false END)) FROM {t}")
+    parts.append("SELECT 'leads', 'orphans', 'campaign_id', count(*) FROM leads WHERE campaign_id IS NOT NULL AND "
+                 "campaign_id NOT IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)")
+    parts.append("SELECT 'lead_events', 'orphans', 'lead_id', count(*) FROM lead_events WHERE lead_id IS NOT NULL AND "
+                 "lead_id NOT IN (SELECT lead_id FROM leads WHERE lead_id IS NOT NULL)")
+    body = "\nUNION ALL ".join(parts)
+    return ("SELECT CAST(t AS VARCHAR) AS table_name, CAST(k AS VARCHAR) AS check_name, "
+            f"CAST(c AS VARCHAR) AS column_name, CAST(v AS BIGINT) AS value FROM ({body}) x(t, k, c, v)")
+
+
+DATA_QUALITY_REPORT_SQL = _quality_sql()
+SQL["data_quality_report"] = DATA_QUALITY_REPORT_SQL

@@ -12,9 +12,9 @@ UNION ALL SELECT campaign_id, name, channel, start_date, end_date, budget, spend
 """
 
 _VALID_FEED = """
-(SELECT update_seq, payload, json_keys(payload) AS k FROM lead_updates
- WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
-   AND list_contains(json_keys(payload), 'lead_id') AND list_contains(json_keys(payload), 'campaign_id')
+(SELECT update_seq, payload, json_keys(payload) AS k FROM
+   (SELECT * FROM lead_updates WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
+ WHERE list_contains(json_keys(payload), 'lead_id') AND list_contains(json_keys(payload), 'campaign_id')
    AND list_contains(json_keys(payload), 'created_at'))
 """
 
