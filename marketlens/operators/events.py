@@ -36,9 +36,13 @@ ENGAGEMENT_TYPES = ("email_open", "email_click", "email_reply", "page_view", "fo
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``; redelivered copies are whole-row repeats, so any copy
-    stands for the event."""
-    return events.dropDuplicates(["event_id"])
+    """One row per ``event_id``.
+
+    Redelivered copies repeat the whole row, so the distinct rows of any projection
+    are the distinct events.  A plain ``distinct`` groups by the row itself in a hash
+    aggregate; ``dropDuplicates`` on the id alone keeps its other columns with
+    ``first``, which forces a sort-based aggregate."""
+    return events.distinct()
 
 
 def typed_events(events: DataFrame) -> DataFrame:

@@ -111,8 +111,9 @@ def closed_loop_revenue(
 
     No lead-customer pairs are formed: each group's customer count and revenue are
     summed once per (campaign, group), since groups are disjoint."""
-    customer_rev = purchases.filter(F.col("customer_id").isNotNull() & F.col("amount").isNotNull()).dropDuplicates(
-        ["purchase_id"]).groupBy("customer_id").agg(F.sum("amount").alias("rev"))
+    # duplicated purchase rows are whole-row copies: distinct rows are distinct purchases
+    customer_rev = purchases.filter(F.col("customer_id").isNotNull() & F.col("amount").isNotNull()).select(
+        "purchase_id", "customer_id", "amount").distinct().groupBy("customer_id").agg(F.sum("amount").alias("rev"))
     cust_nodes = groups.filter(F.col("id_kind") == "customer").select(
         F.col("id_value").alias("customer_id"), "group_key")
     group_stats = cust_nodes.join(customer_rev, "customer_id", "left").groupBy("group_key").agg(
