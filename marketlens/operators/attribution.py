@@ -32,7 +32,7 @@ def conversions(leads: DataFrame) -> DataFrame:
 
 
 def touches(events: DataFrame) -> DataFrame:
-    return typed_events(events).filter(
+    return typed_events(events, ["lead_id", "event_time", "campaign_id"]).filter(
         F.col("lead_id").isNotNull() & F.col("event_time").isNotNull() & F.col("campaign_id").isNotNull()
     ).withColumn("day", utc_date(F.col("event_time")))
 

@@ -8,6 +8,8 @@ instead of the raw JSON text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,24 +47,29 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def typed_events(events: DataFrame) -> DataFrame:
+TYPED_COLUMNS = ("event_id", "lead_id", "event_type", "event_time", "campaign_id", "subject", "url")
+
+
+def typed_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct events with ``event_time`` (UTC instant or null) and the metadata's
-    ``campaign_id``, ``subject`` and ``url``."""
+    ``campaign_id``, ``subject`` and ``url``.
+
+    ``columns`` names the typed columns a caller needs (``event_id`` is always kept);
+    deduplicating only those keeps the shuffle narrow and skips unused parsing."""
     m = metadata_struct(F.col("metadata"))
-    typed = events.select(
-        "event_id", "lead_id", "event_type",
-        parse_event_time(F.col("occurred_at")).alias("event_time"),
-        m.getField("campaign_id").alias("campaign_id"),
-        m.getField("subject").alias("subject"),
-        m.getField("url").alias("url"),
-    )
-    return dedup_events(typed)
+    exprs = {
+        "event_id": F.col("event_id"), "lead_id": F.col("lead_id"), "event_type": F.col("event_type"),
+        "event_time": parse_event_time(F.col("occurred_at")),
+        "campaign_id": m.getField("campaign_id"), "subject": m.getField("subject"), "url": m.getField("url"),
+    }
+    wanted = ["event_id"] + [c for c in (columns or TYPED_COLUMNS) if c != "event_id"]
+    return dedup_events(events.select(*[exprs[c].alias(c) for c in wanted]))
 
 
 def engagement_events(events: DataFrame) -> DataFrame:
     """Distinct engagement events (opens, clicks, replies, page views, form submits,
     meetings) with a lead and a parseable event time, with their UTC ``day``."""
-    return typed_events(events).filter(
+    return typed_events(events, ["lead_id", "event_type", "event_time"]).filter(
         F.col("event_type").isin(list(ENGAGEMENT_TYPES)) & F.col("lead_id").isNotNull()
         & F.col("event_time").isNotNull()
     ).withColumn("day", utc_date(F.col("event_time")))
@@ -74,7 +81,8 @@ def _type_counts(types) -> list[Column]:
 
 def email_engagement_by_campaign(events: DataFrame) -> DataFrame:
     """Per metadata campaign: email sends, opens, clicks, replies, bounces and rates per send."""
-    e = typed_events(events).filter(F.col("campaign_id").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))
+    e = typed_events(events, ["campaign_id", "event_type"]).filter(
+        F.col("campaign_id").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))
     return engagement_rates(e.groupBy("campaign_id").agg(*_type_counts(EMAIL_TYPES)))
 
 
@@ -99,7 +107,8 @@ def engagement_rates(counts: DataFrame) -> DataFrame:
 
 def email_engagement_daily(events: DataFrame) -> DataFrame:
     """Per UTC day and email event type: events and distinct leads reached."""
-    e = typed_events(events).filter(F.col("event_time").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))
+    e = typed_events(events, ["lead_id", "event_type", "event_time"]).filter(
+        F.col("event_time").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))
     return e.groupBy(utc_date(F.col("event_time")).alias("day"), "event_type").agg(
         F.count("*").alias("events"), F.count_distinct("lead_id").alias("leads"))
 
@@ -204,8 +213,8 @@ def followup_due(leads: DataFrame, events: DataFrame, as_of: str = "2025-01-01T0
 def suppression_list(events: DataFrame) -> DataFrame:
     """Leads never to email again: any unsubscribe, else any bounce; with the earliest
     parseable time of the chosen reason."""
-    e = typed_events(events).filter(F.col("lead_id").isNotNull() & F.col("event_type").isin(
-        "unsubscribe", "email_bounce"))
+    e = typed_events(events, ["lead_id", "event_type", "event_time"]).filter(
+        F.col("lead_id").isNotNull() & F.col("event_type").isin("unsubscribe", "email_bounce"))
     agg = e.groupBy("lead_id").agg(
         F.count(F.when(F.col("event_type") == "unsubscribe", True)).alias("_u"),
         F.min(F.when(F.col("event_type") == "unsubscribe", F.col("event_time"))).alias("_tu"),
@@ -218,7 +227,7 @@ def suppression_list(events: DataFrame) -> DataFrame:
 
 def lead_activity_pivot(events: DataFrame) -> DataFrame:
     """One row per lead: first and last event time and a count per event type."""
-    e = typed_events(events).filter(F.col("lead_id").isNotNull())
+    e = typed_events(events, ["lead_id", "event_type", "event_time"]).filter(F.col("lead_id").isNotNull())
     other = F.count(F.when(~F.coalesce(F.col("event_type").isin(list(EVENT_TYPES)), F.lit(False)), True))
     agg = e.groupBy("lead_id").agg(
         F.min("event_time").alias("first_event_at"), F.max("event_time").alias("last_event_at"),
@@ -245,7 +254,8 @@ def throughput_latency_daily(events: DataFrame) -> DataFrame:
 def anomaly_alerts_daily(events: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days whose per-type event count is at least ``threshold`` sample standard
     deviations from the mean of the previous ``window`` days."""
-    e = typed_events(events).filter(F.col("event_time").isNotNull()).withColumn("day", utc_date(F.col("event_time")))
+    e = typed_events(events, ["event_type", "event_time"]).filter(F.col("event_time").isNotNull()).withColumn(
+        "day", utc_date(F.col("event_time")))
     counts = e.groupBy("event_type", "day").agg(F.count("*").alias("count"))
     spans = counts.groupBy("event_type").agg(F.min("day").alias("a"), F.max("day").alias("b"))
     series = spans.select("event_type", "a", F.explode(F.sequence("a", "b")).alias("day"))
@@ -266,8 +276,8 @@ def anomaly_alerts_daily(events: DataFrame, window: int = 28, threshold: float =
 def lead_journey_paths(leads: DataFrame, events: DataFrame, top: int = 20, steps: int = 5) -> DataFrame:
     """The ``top`` most common engagement paths: per lead, event types in time order with
     repeats of the previous type dropped, first ``steps`` joined by `` > ``."""
-    e = typed_events(events).filter(F.col("lead_id").isNotNull() & F.col("event_time").isNotNull()
-                                    & F.col("event_type").isin(list(EVENT_TYPES)))
+    e = typed_events(events, ["lead_id", "event_type", "event_time"]).filter(
+        F.col("lead_id").isNotNull() & F.col("event_time").isNotNull() & F.col("event_type").isin(list(EVENT_TYPES)))
     day = utc_date(F.col("event_time"))
     prev = with_previous(e.select("lead_id", "event_time", "event_id", "event_type"), ["lead_id"],
                          ["event_time", "event_id"], day, ["event_type"])
@@ -286,7 +296,7 @@ def lead_journey_paths(leads: DataFrame, events: DataFrame, top: int = 20, steps
 
 def top_pages(events: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most visited landing pages (url before any ``?``) over distinct events."""
-    e = typed_events(events).filter(F.col("url").isNotNull()).select(
+    e = typed_events(events, ["url"]).filter(F.col("url").isNotNull()).select(
         F.substring_index(F.col("url"), "?", 1).alias("page"))
     counts = e.groupBy("page").agg(F.count("*").alias("events_estimate"))
     ranked = counts.orderBy(F.desc("events_estimate"), F.asc("page")).limit(top)

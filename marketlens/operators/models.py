@@ -48,7 +48,7 @@ def lead_features(leads: DataFrame, events: DataFrame) -> DataFrame:
     """Per lead: creation month index, email domain, campaign, and counts of its
     distinct events per type (campaign, time and contact only - never stage,
     conversion or deal fields)."""
-    counts = typed_events(events).filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
+    counts = typed_events(events, ["lead_id", "event_type"]).filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
         *[F.count(F.when(F.col("event_type") == t, True)).alias(f"n_{t}") for t in EVENT_TYPES],
         F.count("*").alias("n_events"))
     created = parse_created_time(F.col("created_at"))
