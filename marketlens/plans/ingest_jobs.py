@@ -57,21 +57,21 @@ def append_events(store: MarketingStore, activity: DataFrame) -> int:
     return numbered.count()
 
 
-def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> MarketingStore:
-    store = MarketingStore.open(spark, scratch_path(spark, name))
-    store.write_new_version("campaigns", read_table(spark, tables_dir, "campaigns"))
-    store.write_new_version("leads", read_table(spark, tables_dir, "leads"))
-    return store
+def _seeded_store(spark: SparkSession, tables_dir: str, name: str,
+                  tables: tuple[str, ...] = ("campaigns", "leads")) -> MarketingStore:
+    """A new store whose keyed tables start from the given input tables."""
+    seed = {t: read_table(spark, tables_dir, t) for t in tables}
+    return MarketingStore.open(spark, scratch_path(spark, name), seed=seed)
 
 
 def campaigns_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _seeded_store(spark, tables_dir, "store")
+    store = _seeded_store(spark, tables_dir, "store", ("campaigns",))
     merge_campaigns(store, read_table(spark, tables_dir, "campaign_updates"))
     return store.read("campaigns")
 
 
 def leads_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _seeded_store(spark, tables_dir, "store")
+    store = _seeded_store(spark, tables_dir, "store", ("leads",))
     merge_lead_feed(store, read_table(spark, tables_dir, "lead_updates"), f"{store.root}/lead_quarantine")
     return store.read("leads")
 

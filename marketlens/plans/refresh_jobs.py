@@ -21,10 +21,8 @@ def kpi_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Merge campaign and lead updates, then rewrite the channel, funnel, cohort and ROI
     reports and the snapshot document.  Returns the snapshot over the merged tables."""
     out = (out_dir or scratch_path(spark, "kpi-refresh")).rstrip("/")
-    store = MarketingStore.open(spark, f"{out}/store")
-    if len(store.versions("campaigns")) == 1:
-        store.write_new_version("campaigns", read_table(spark, tables_dir, "campaigns"))
-        store.write_new_version("leads", read_table(spark, tables_dir, "leads"))
+    store = MarketingStore.open(spark, f"{out}/store", seed={
+        "campaigns": read_table(spark, tables_dir, "campaigns"), "leads": read_table(spark, tables_dir, "leads")})
     merge_campaigns(store, read_table(spark, tables_dir, "campaign_updates"))
     merge_lead_feed(store, read_table(spark, tables_dir, "lead_updates"), f"{out}/lead_quarantine")
     campaigns, leads = store.read("campaigns"), store.read("leads")

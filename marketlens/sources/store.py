@@ -57,12 +57,17 @@ class MarketingStore:
 
     # -- public API ----------------------------------------------------------
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "MarketingStore":
-        """Open the store at ``root``, creating absent tables empty with their schemas."""
+    def open(cls, spark: SparkSession, root: str, seed: dict[str, DataFrame] | None = None) -> "MarketingStore":
+        """Open the store at ``root``, creating absent tables empty with their schemas.
+
+        ``seed`` optionally gives the initial rows of absent keyed tables (conformed to
+        the table schema); present tables are never touched."""
         store = cls(spark, root)
         for table in KEYED_TABLES:
             if not store.versions(table):
-                store._write_version(table, spark.createDataFrame([], STORE_SCHEMAS[table]), 0)
+                initial = (seed or {}).get(table)
+                store._write_version(table, initial if initial is not None else
+                                     spark.createDataFrame([], STORE_SCHEMAS[table]), 0)
         for table in LOG_TABLES:
             if not store._exists(f"{table}/_SUCCESS"):
                 spark.createDataFrame([], STORE_SCHEMAS[table]).write.mode("append").parquet(f"{store.root}/{table}")
