@@ -219,3 +219,19 @@ def _quality_sql() -> str:
 
 DATA_QUALITY_REPORT_SQL = _quality_sql()
 SQL["data_quality_report"] = DATA_QUALITY_REPORT_SQL
+
+_CANONICAL_TYPES = ", ".join(repr(t) for t in _TYPES)
+LEAD_JOURNEY_PATHS_SQL = f"""
+WITH e AS (SELECT lead_id, event_id, event_type, event_time FROM {_TYPED}
+           WHERE lead_id IS NOT NULL AND event_time IS NOT NULL AND event_type IN ({_CANONICAL_TYPES})),
+p AS (SELECT *, lag(event_type) OVER (PARTITION BY lead_id ORDER BY event_time, event_id) AS prev FROM e),
+c AS (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY event_time, event_id) AS n FROM p
+      WHERE prev IS NULL OR prev <> event_type),
+paths AS (SELECT lead_id, string_agg(event_type, ' > ' ORDER BY n) AS path FROM c WHERE n <= 5 GROUP BY lead_id),
+agg AS (SELECT path, count(*) AS leads, count(*) FILTER (WHERE l.converted = 1) AS converted_leads
+        FROM paths LEFT JOIN leads l USING (lead_id) GROUP BY path)
+SELECT CAST(row_number() OVER (ORDER BY leads DESC, path) AS INTEGER) AS rank, path, CAST(leads AS BIGINT) AS leads,
+       CAST(converted_leads AS BIGINT) AS converted_leads
+FROM agg ORDER BY leads DESC, path LIMIT 20
+"""
+SQL["lead_journey_paths"] = LEAD_JOURNEY_PATHS_SQL

@@ -123,7 +123,47 @@ SELECT printf('%04d-%02d', g.cm // 12, g.cm % 12 + 1) AS cohort, CAST(g.k AS INT
 FROM g LEFT JOIN c ON c.cm = g.cm AND c.k = g.k
 """
 
+RFM_SEGMENTS_PER_COHORT_SQL = f"""
+WITH t AS ({CLEAN_TRANSACTIONS_SQL}),
+c AS (
+  SELECT customer_id, strftime(DATE '1970-01-01' + CAST(floor(epoch_us(min(transaction_date)) / 86400000000.0) AS INTEGER),
+                               '%Y-%m') AS cohort,
+         CAST(floor(({AS_OF_US} - epoch_us(max(transaction_date))) / 86400000000.0) AS INTEGER) AS recency,
+         CAST(count(*) AS BIGINT) AS frequency,
+         CAST(greatest(coalesce(sum(amount), 0), 0) AS DOUBLE) AS monetary
+  FROM t GROUP BY customer_id),
+stats AS (SELECT cohort, count(*) AS n, quantile_cont(recency, [0, 0.2, 0.4, 0.6, 0.8, 1]) AS e FROM c GROUP BY cohort),
+ok AS (SELECT cohort, n FROM stats WHERE n >= 2 AND e[1] < e[2] AND e[2] < e[3] AND e[3] < e[4] AND e[4] < e[5]
+                                      AND e[5] < e[6]),
+r AS (SELECT cohort, recency, row_number() OVER (PARTITION BY cohort ORDER BY recency) - 1 AS pos FROM c),
+cuts AS (SELECT ok.cohort, k, (SELECT r.recency FROM r WHERE r.cohort = ok.cohort AND r.pos = (k * (ok.n - 1)) // 5) AS cut
+         FROM ok, range(1, 5) t(k)),
+ranked AS (SELECT c.*, row_number() OVER (PARTITION BY cohort ORDER BY frequency, customer_id) AS fr,
+                  row_number() OVER (PARTITION BY cohort ORDER BY monetary, customer_id) AS mr FROM c),
+s AS (
+  SELECT ranked.cohort, customer_id, recency, frequency, monetary,
+         CASE WHEN ok.n IS NOT NULL THEN CAST(5 - (SELECT count(*) FROM cuts WHERE cuts.cohort = ranked.cohort
+                                                   AND ranked.recency > cuts.cut) AS INTEGER) END AS r_score,
+         CASE WHEN ok.n IS NOT NULL THEN CAST(greatest(1, (5 * (fr - 1) + (ok.n - 1) - 1) // (ok.n - 1)) AS INTEGER)
+         END AS f_score,
+         CASE WHEN ok.n IS NOT NULL THEN CAST(greatest(1, (5 * (mr - 1) + (ok.n - 1) - 1) // (ok.n - 1)) AS INTEGER)
+         END AS m_score
+  FROM ranked LEFT JOIN ok ON ok.cohort = ranked.cohort),
+f AS (SELECT *, CAST(100 * r_score + 10 * f_score + m_score AS INTEGER) AS rfm_score,
+             CAST(round_even((f_score + m_score) / 2.0, 0) AS INTEGER) AS fm_avg FROM s)
+SELECT f.cohort, customer_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_score, f.fm_avg,
+       CASE WHEN r_score IS NULL THEN NULL ELSE coalesce(g.segment, 'Other') END AS segment
+FROM f LEFT JOIN (SELECT * FROM (VALUES
+  (5, 1, 'Promising'), (5, 2, 'Promising'), (5, 3, 'Recent Customers'), (5, 4, 'Loyal Customers'), (5, 5, 'Champions'),
+  (4, 1, 'Hibernating'), (4, 2, 'Needs Attention'), (4, 3, 'Promising'), (4, 4, 'Loyal Customers'), (4, 5, 'Champions'),
+  (3, 1, 'Hibernating'), (3, 2, 'Hibernating'), (3, 3, 'Needs Attention'), (3, 4, 'Potential Loyalist'),
+  (3, 5, 'Potential Loyalist'), (2, 1, 'Hibernating'), (2, 2, 'About to Sleep'), (2, 3, 'About to Sleep'),
+  (2, 4, 'Can''t Lose Them'), (2, 5, 'Can''t Lose Them'), (1, 1, 'Lost'), (1, 2, 'At Risk'), (1, 3, 'At Risk'),
+  (1, 4, 'At Risk'), (1, 5, 'Can''t Lose Them')) v(gr, gf, segment)) g ON g.gr = f.r_score AND g.gf = f.fm_avg
+"""
+
 SQL = {
+    "rfm_segments_per_cohort": RFM_SEGMENTS_PER_COHORT_SQL,
     "transactions_clean": CLEAN_TRANSACTIONS_SQL,
     "purchase_cohort_retention": PURCHASE_COHORT_RETENTION_SQL,
     "rfm_compute": CUSTOMER_VALUES_SQL,

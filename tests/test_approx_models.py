@@ -81,3 +81,20 @@ def test_kmeans_is_a_fixed_point(spark, sf001):
     money = v.set_index("customer_id").monetary
     means = x.assign(mon=x.customer_id.map(money)).groupby("cluster").mon.mean()
     assert list(means.sort_values().index) == [0, 1, 2, 3, 4]
+
+
+def test_deal_value_quantiles_rank_error(spark, sf001):
+    got = analytics_jobs.approx_deal_value_quantiles_job(spark, sf001).collect()
+    leads = spark.read.parquet(f"{sf001}/leads.parquet")
+    camps = spark.read.parquet(f"{sf001}/campaigns.parquet").select("campaign_id", "channel")
+    won = leads.filter((F.col("converted") == 1) & F.col("deal_value").isNotNull()).join(camps, "campaign_id").select(
+        "channel", "deal_value").toPandas()
+    assert len(got) == won.channel.nunique(dropna=False)
+    for r in got:
+        values = sorted(won[won.channel.isna()].deal_value if r.channel is None
+                        else won[won.channel == r.channel].deal_value)
+        n = len(values)
+        assert r.won_leads == n
+        for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= math.ceil(0.01 * n)
