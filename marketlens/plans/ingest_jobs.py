@@ -35,9 +35,11 @@ def merge_campaigns(store: MarketingStore, updates: DataFrame) -> MergeReport:
 
 
 def merge_lead_feed(store: MarketingStore, updates: DataFrame, quarantine_path: str) -> MergeReport:
-    """Validate the lead feed, quarantine bad records and merge the rest into the store."""
+    """Validate the lead feed, quarantine bad records and merge the rest into the store.
+
+    ``quarantine_path`` must not exist yet; the rejected records are written there."""
     valid, rejected = parse_lead_feed(updates)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    rejected.write.parquet(quarantine_path)
     merged = upsert(store.read("leads"), valid, "lead_id", "update_seq", LEAD_COLUMNS)
     version = store.write_new_version("leads", merged)
     n_rejected = store.spark.read.parquet(quarantine_path).count()

@@ -50,10 +50,11 @@ def dashboard_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_json_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the dashboard snapshot as one JSON document and return it.
 
-    ``out_path`` defaults to a new folder under the session's checkpoint folder."""
+    ``out_path`` (a folder that must not exist yet) defaults to a new folder under the
+    session's checkpoint folder."""
     doc = kpis.snapshot_document(kpis.dashboard_snapshot(*_cl(spark, tables_dir)))
     path = out_path or scratch_path(spark, "snapshot")
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.text(path)
     return spark.read.text(path).withColumnRenamed("value", "snapshot")
 
 

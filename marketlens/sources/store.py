@@ -10,7 +10,7 @@ Layout under the store root::
 Opening a location creates each absent table empty with its fixed schema and
 leaves present tables untouched.  A merge writes a new version instead of
 overwriting the files it reads, so readers of the previous version are never
-disturbed.  Paths go through Hadoop's FileSystem, so any Hadoop-supported store
+disturbed; nothing in the store is ever overwritten or deleted.  Paths go through Hadoop's FileSystem, so any Hadoop-supported store
 (HDFS, S3, local disk) works.
 """
 
@@ -67,14 +67,22 @@ class MarketingStore:
             if not store.versions(table):
                 initial = (seed or {}).get(table)
                 store._write_version(table, initial if initial is not None else
-                                     spark.createDataFrame([], STORE_SCHEMAS[table]), 0)
+                                     spark.createDataFrame([], STORE_SCHEMAS[table]), store._next_version(table))
         for table in LOG_TABLES:
             if not store._exists(f"{table}/_SUCCESS"):
                 spark.createDataFrame([], STORE_SCHEMAS[table]).write.mode("append").parquet(f"{store.root}/{table}")
         return store
 
+    def _next_version(self, table: str) -> int:
+        """One past every version folder present, complete or not, so no folder is reused."""
+        if not self._exists(table):
+            return 0
+        names = [st.getPath().getName() for st in self._fs().listStatus(self._path(table))]
+        numbers = [int(n[2:]) for n in names if n.startswith("v=")]
+        return max(numbers) + 1 if numbers else 0
+
     def _write_version(self, table: str, df: DataFrame, version: int) -> None:
-        conform(df, STORE_SCHEMAS[table]).write.mode("overwrite").parquet(f"{self.root}/{table}/v={version:06d}")
+        conform(df, STORE_SCHEMAS[table]).write.parquet(f"{self.root}/{table}/v={version:06d}")
 
     def path_of(self, table: str) -> str:
         if table in LOG_TABLES:
@@ -86,7 +94,7 @@ class MarketingStore:
 
     def write_new_version(self, table: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of a keyed table and return its number."""
-        version = (self.versions(table) or [-1])[-1] + 1
+        version = self._next_version(table)
         self._write_version(table, df, version)
         return version
 

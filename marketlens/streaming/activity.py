@@ -5,11 +5,13 @@ progress in a checkpoint folder (offsets and state), and runs with the
 ``availableNow`` trigger: it processes what has arrived and stops, and a later
 run with the same checkpoint resumes exactly where it stopped.
 
-Outputs are exactly-once because each micro-batch writes only to a folder named
-after its batch id, in overwrite mode: a batch replayed after a failure rewrites
-the same rows.  Aggregations run in update mode into such a *changelog*; the
-current table is the latest row per key across batches (``latest_rows``), which
-also covers windows that are still open when the input ends.
+Outputs are exactly-once and write-once: each micro-batch writes a new attempt
+folder under its batch id (``sources.outputs``), and readers use the first
+committed attempt of every batch, so a batch replayed after a failure counts
+once and nothing is overwritten.  Aggregations run in update mode into such a
+*changelog*; the current table is the latest row per key across batches
+(``latest_rows``), which also covers windows that are still open when the input
+ends.
 
 Event-time state is bounded by a watermark.  Rows arrive up to ``LATENESS``
 after their event time and the log is read in arrival order, so a watermark
@@ -31,7 +33,7 @@ from marketlens.functions.timeparse import parse_event_time, utc_date
 from marketlens.operators.events import EMAIL_TYPES, ENGAGEMENT_TYPES, engagement_rates
 from marketlens.operators.upsert import with_sequential_ids
 from marketlens.sources.feeds import parse_lead_feed
-from marketlens.session import path_exists
+from marketlens.sources.outputs import committed_attempt, committed_keys, new_run, read_committed, write_attempt
 from marketlens.sources.tables import LEADS, conform
 
 LATENESS = "12 days"
@@ -69,13 +71,13 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_attempt(batch, f"{path}/batch_id={batch_id}")
     return write
 
 
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current table of a changelog: per key, the row from the largest batch id."""
-    log = spark.read.parquet(path)
+    log = read_committed(spark, path, "batch_id")
     cols = [c for c in log.columns if c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
@@ -96,8 +98,9 @@ def event_counts_tumbling(spark: SparkSession, source_dir: str, out_dir: str, ch
     flat = counts.select(F.col("window.start").alias("window_start"), "event_type", "events")
     run_batches(flat, changelog_writer(f"{out_dir}/changelog"), checkpoint)
     table = latest_rows(spark, f"{out_dir}/changelog", ["window_start", "event_type"])
-    table.write.mode("overwrite").parquet(f"{out_dir}/table")
-    return spark.read.parquet(f"{out_dir}/table")
+    path = f"{new_run(out_dir)}/table"
+    table.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def engagement_sliding(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
@@ -129,8 +132,9 @@ def daily_active_leads(spark: SparkSession, source_dir: str, out_dir: str, check
     current = latest_rows(spark, f"{out_dir}/changelog", ["day", "lead_id"])
     daily = current.groupBy("day").agg(F.count("*").alias("active_leads"),
                                        F.sum("events").cast("bigint").alias("events"))
-    daily.write.mode("overwrite").parquet(f"{out_dir}/daily")
-    return spark.read.parquet(f"{out_dir}/daily")
+    path = f"{new_run(out_dir)}/daily"
+    daily.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
@@ -145,8 +149,9 @@ def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, chec
                                             for t in EMAIL_TYPES])
     run_batches(counts, changelog_writer(f"{out_dir}/changelog"), checkpoint)
     totals = engagement_rates(latest_rows(spark, f"{out_dir}/changelog", ["campaign_id"]))
-    totals.write.mode("overwrite").parquet(f"{out_dir}/totals")
-    return spark.read.parquet(f"{out_dir}/totals")
+    path = f"{new_run(out_dir)}/totals"
+    totals.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SESSION_OUT = "lead_id string, start_us long, end_us long, events long, deleted boolean"
@@ -212,20 +217,19 @@ def ingest_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
     one-row-per-batch ledger, so a replayed batch gets the same ids."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = 0
-        if path_exists(spark, f"{table_dir}/ledger"):
-            ledger = spark.read.parquet(f"{table_dir}/ledger").filter(F.col("batch_id") < batch_id)
-            earlier = int(ledger.agg(F.sum("rows")).collect()[0][0] or 0)
+        ledger = read_committed(spark, f"{table_dir}/ledger", "batch_id")
+        if ledger is not None:
+            earlier = int(ledger.filter(F.col("batch_id") < batch_id).agg(F.sum("rows")).collect()[0][0] or 0)
         rows = batch.select("event_id", "ingested_at", "lead_id", "event_type", "occurred_at",
                             F.coalesce(F.col("metadata"), F.lit("{}")).alias("metadata"))
         numbered = with_sequential_ids(rows, ["ingested_at", "event_id"], start=earlier + 1).select(
             "id", "lead_id", "event_type", "occurred_at", "metadata")
-        numbered.write.mode("overwrite").parquet(f"{table_dir}/data/batch_id={batch_id}")
-        n = spark.read.parquet(f"{table_dir}/data/batch_id={batch_id}").count()
-        spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(
-            f"{table_dir}/ledger/batch_id={batch_id}")
+        written = write_attempt(numbered, f"{table_dir}/data/batch_id={batch_id}")
+        n = spark.read.parquet(written).count()
+        write_attempt(spark.createDataFrame([(n,)], "rows long"), f"{table_dir}/ledger/batch_id={batch_id}")
 
     run_batches(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA), handle, checkpoint, mode="append")
-    return spark.read.parquet(f"{table_dir}/data").drop("batch_id")
+    return read_committed(spark, f"{table_dir}/data", "batch_id").drop("batch_id")
 
 
 LEAD_COLUMNS = [f.name for f in LEADS.fields]
@@ -245,27 +249,23 @@ def upsert_leads(spark: SparkSession, source_dir: str, seed: DataFrame, table_di
     """Apply the arriving lead feed to the lead table, batch by batch.
 
     Version ``v=0`` is the seed table; batch ``n`` reads version ``n`` and writes
-    version ``n+1``, and its rejected records go to ``quarantine/batch_id=n``, so a
-    replayed batch rewrites the same version and the same quarantine rows."""
-    if not path_exists(spark, f"{table_dir}/v=0"):
-        conform(seed, LEADS).withColumn("_seq", F.lit(None).cast("long")).write.mode("overwrite").parquet(
-            f"{table_dir}/v=0")
+    version ``n+1``, and its rejected records go to ``quarantine/batch_id=n``, each as
+    a new attempt, so a replayed batch adds an identical attempt that readers skip."""
+    if committed_attempt(spark, f"{table_dir}/v=0") is None:
+        write_attempt(conform(seed, LEADS).withColumn("_seq", F.lit(None).cast("long")), f"{table_dir}/v=0")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, rejected = parse_lead_feed(batch)
-        rejected.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
-        current = spark.read.parquet(f"{table_dir}/v={batch_id}")
+        write_attempt(rejected, f"{table_dir}/quarantine/batch_id={batch_id}")
+        current = spark.read.parquet(committed_attempt(spark, f"{table_dir}/v={batch_id}"))
         records = valid.select(*LEAD_COLUMNS, F.col("update_seq").alias("_seq"))
-        _merge_by_sequence(current, records).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id + 1}")
+        write_attempt(_merge_by_sequence(current, records), f"{table_dir}/v={batch_id + 1}")
 
     run_batches(read_arrivals(spark, source_dir, FEED_SCHEMA), handle, checkpoint, mode="append")
     return latest_lead_version(spark, table_dir)
 
 
 def latest_lead_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(path)
-                      if s.getPath().getName().startswith("v="))
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}").select(*LEAD_COLUMNS)
+    """The newest committed version of the streamed lead table."""
+    versions = committed_keys(spark, table_dir, "v")
+    return spark.read.parquet(versions[max(versions)]).select(*LEAD_COLUMNS)
