@@ -303,3 +303,27 @@ def top_pages(events: DataFrame, top: int = 10) -> DataFrame:
     return ranked.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("events_estimate"), F.asc("page")))).select(
         F.col("rank").cast("int"), "page", F.col("events_estimate").cast("bigint"))
+
+
+def deliverability_by_domain(leads: DataFrame, events: DataFrame) -> DataFrame:
+    """Per recipient email domain (lower-cased, from the lead's address): email sends,
+    opens, bounces and unsubscribes with rates per send.
+
+    Events are counted per lead first, so the join to leads is one row per lead."""
+    per_lead = typed_events(events, ["lead_id", "event_type"]).filter(F.col("lead_id").isNotNull()).groupBy(
+        "lead_id").agg(*_type_counts(("email_sent", "email_open", "email_bounce", "unsubscribe")))
+    domains = leads.select("lead_id", F.lower(F.trim(F.substring_index(F.col("email"), "@", -1))).alias("domain")
+                           ).filter(F.col("email").contains("@"))
+    agg = per_lead.join(domains, "lead_id").groupBy("domain").agg(
+        F.count("*").alias("leads"),
+        *[F.sum(t).alias(t) for t in ("email_sent", "email_open", "email_bounce", "unsubscribe")])
+
+    def rate(c: str) -> Column:
+        return rnd(ratio(F.col(c), F.col("email_sent")) * 100, 2)
+
+    return agg.select(
+        "domain", F.col("leads").cast("bigint"), F.col("email_sent").cast("bigint").alias("sent"),
+        F.col("email_open").cast("bigint").alias("opens"), F.col("email_bounce").cast("bigint").alias("bounces"),
+        F.col("unsubscribe").cast("bigint").alias("unsubscribes"),
+        rate("email_open").alias("open_rate_pct"), rate("email_bounce").alias("bounce_rate_pct"),
+        rate("unsubscribe").alias("unsubscribe_rate_pct"))

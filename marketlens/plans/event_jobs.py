@@ -77,3 +77,8 @@ def lead_journey_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.top_pages(_events(spark, tables_dir))
+
+
+def email_deliverability_by_domain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sends, opens, bounces and unsubscribes per recipient email domain."""
+    return ev.deliverability_by_domain(_leads(spark, tables_dir), _events(spark, tables_dir))

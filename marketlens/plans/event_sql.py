@@ -235,3 +235,20 @@ SELECT CAST(row_number() OVER (ORDER BY leads DESC, path) AS INTEGER) AS rank, p
 FROM agg ORDER BY leads DESC, path LIMIT 20
 """
 SQL["lead_journey_paths"] = LEAD_JOURNEY_PATHS_SQL
+
+EMAIL_DELIVERABILITY_BY_DOMAIN_SQL = f"""
+WITH per_lead AS (SELECT lead_id, count(*) FILTER (WHERE event_type = 'email_sent') AS sent,
+                         count(*) FILTER (WHERE event_type = 'email_open') AS opens,
+                         count(*) FILTER (WHERE event_type = 'email_bounce') AS bounces,
+                         count(*) FILTER (WHERE event_type = 'unsubscribe') AS unsubs
+                  FROM {_TYPED} WHERE lead_id IS NOT NULL GROUP BY lead_id),
+d AS (SELECT lead_id, lower(trim(split_part(email, '@', -1))) AS domain FROM leads WHERE contains(email, '@')),
+a AS (SELECT domain, count(*) AS leads, sum(sent) AS sent, sum(opens) AS opens, sum(bounces) AS bounces,
+             sum(unsubs) AS unsubs FROM per_lead JOIN d USING (lead_id) GROUP BY domain)
+SELECT domain, CAST(leads AS BIGINT) AS leads, CAST(sent AS BIGINT) AS sent, CAST(opens AS BIGINT) AS opens,
+       CAST(bounces AS BIGINT) AS bounces, CAST(unsubs AS BIGINT) AS unsubscribes,
+       {rnd('opens / nullif(sent, 0) * 100', 2)} AS open_rate_pct, {rnd('bounces / nullif(sent, 0) * 100', 2)} AS bounce_rate_pct,
+       {rnd('unsubs / nullif(sent, 0) * 100', 2)} AS unsubscribe_rate_pct
+FROM a
+"""
+SQL["email_deliverability_by_domain"] = EMAIL_DELIVERABILITY_BY_DOMAIN_SQL
