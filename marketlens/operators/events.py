@@ -75,6 +75,14 @@ def engagement_events(events: DataFrame) -> DataFrame:
     ).withColumn("day", utc_date(F.col("event_time")))
 
 
+def _small_result(out: DataFrame, cached: DataFrame) -> DataFrame:
+    """Collect a result of one row per group, rebuild it, and release ``cached``."""
+    rows = out.collect()
+    small = out.sparkSession.createDataFrame(rows, out.schema)
+    cached.unpersist()
+    return small
+
+
 def _type_counts(types) -> list[Column]:
     return [F.count(F.when(F.col("event_type") == t, True)).alias(t) for t in types]
 
@@ -184,13 +192,15 @@ def first_action_after(leads: DataFrame, events: DataFrame) -> DataFrame:
 def time_to_first_action(leads: DataFrame, events: DataFrame) -> DataFrame:
     """Per creation month: leads, leads that acted, and median and 90th percentile hours
     to the first engagement (exact, linearly interpolated)."""
+    # the first-action table feeds three passes (counts, range sampling, ranking): keep it once
     fa = first_action_after(leads, events).withColumn("cohort", utc_month(F.col("created"))).withColumn(
-        "hours", (F.unix_micros("first_action") - F.unix_micros("created")) / F.lit(3.6e9))
+        "hours", (F.unix_micros("first_action") - F.unix_micros("created")) / F.lit(3.6e9)).persist()
     counts = fa.groupBy("cohort").agg(F.count("*").alias("leads"), F.count("first_action").alias("acted"))
     pct = exact_percentiles(fa.filter(F.col("hours").isNotNull()), ["cohort"], "hours", [0.5, 0.9],
                             ["p50_hours", "p90_hours"], tie_col="lead_id")
-    return counts.join(pct, "cohort", "left").select(
+    out = counts.join(pct, "cohort", "left").select(
         "cohort", F.col("leads").cast("bigint"), F.col("acted").cast("bigint"), "p50_hours", "p90_hours")
+    return _small_result(out, fa)
 
 
 def followup_due(leads: DataFrame, events: DataFrame, as_of: str = "2025-01-01T00:00:00Z",
@@ -239,16 +249,19 @@ def lead_activity_pivot(events: DataFrame) -> DataFrame:
 def throughput_latency_daily(events: DataFrame) -> DataFrame:
     """Per UTC arrival day: rows, distinct events, delivery latency percentiles (exact,
     interpolated) and arrivals more than an hour late.  Every row counts."""
+    # the narrow latency table feeds three passes (counts, range sampling, ranking): keep it once
     e = events.select("event_id", "ingested_at", parse_event_time(F.col("occurred_at")).alias("t")).withColumn(
-        "day", utc_date(F.col("ingested_at"))).withColumn("latency", seconds_between(F.col("t"), F.col("ingested_at")))
+        "day", utc_date(F.col("ingested_at"))).withColumn(
+        "latency", seconds_between(F.col("t"), F.col("ingested_at"))).select("event_id", "day", "latency").persist()
     counts = e.groupBy("day").agg(
         F.count("*").alias("events"), F.count_distinct("event_id").alias("distinct_events"),
         F.count(F.when(F.col("latency") > 3600, True)).alias("late_events"))
     pct = exact_percentiles(e.filter(F.col("latency").isNotNull()), ["day"], "latency", [0.5, 0.95],
                             ["p50_latency_s", "p95_latency_s"], tie_col="event_id")
-    return counts.join(pct, "day", "left").select(
+    out = counts.join(pct, "day", "left").select(
         "day", F.col("events").cast("bigint"), F.col("distinct_events").cast("bigint"),
         "p50_latency_s", "p95_latency_s", F.col("late_events").cast("bigint"))
+    return _small_result(out, e)
 
 
 def anomaly_alerts_daily(events: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
