@@ -201,22 +201,30 @@ def rfm_score(
         r, f, m = scores_for(r_c, f_cuts[()], m_cuts[()])
         scored = base.withColumns({"r_score": r.cast("int"), "f_score": f.cast("int"), "m_score": m.cast("int")})
     else:
-        # One CASE branch per scorable group; groups are calendar cohorts, so few.
-        r_expr = f_expr = m_expr = None
-        for g, (_, r_c) in ok_groups.items():
-            match = F.lit(True)
-            for c, v in zip(group_cols, g):
-                match = match & F.col(c).eqNullSafe(F.lit(v))
-            r, f, m = scores_for(r_c, f_cuts[g], m_cuts[g])
-            r_expr = (F.when(match, r) if r_expr is None else r_expr.when(match, r))
-            f_expr = (F.when(match, f) if f_expr is None else f_expr.when(match, f))
-            m_expr = (F.when(match, m) if m_expr is None else m_expr.when(match, m))
-        null_int = F.lit(None).cast("int")
-        scored = base.withColumns({
-            "r_score": (r_expr if r_expr is not None else null_int).cast("int"),
-            "f_score": (f_expr if f_expr is not None else null_int).cast("int"),
-            "m_score": (m_expr if m_expr is not None else null_int).cast("int"),
-        })
+        # Cut values per scorable group as one small table (one row per group, built
+        # from values already on the driver), broadcast to the customers; the scores
+        # are array comparisons on each row.
+        m_type = value_types["monetary"].simpleString()
+        k_type = value_types[key].simpleString()
+        f_type = value_types["frequency"].simpleString()
+        group_fields = [f"`{c}` {value_types[c].simpleString()}" for c in group_cols]
+        schema = ", ".join(group_fields + [
+            "_r array<int>", f"_f array<struct<v:{f_type},k:{k_type}>>", f"_m array<struct<v:{m_type},k:{k_type}>>"])
+        rows = [(*g, [int(c) for c in r_c], [tuple(x) for x in f_cuts[g]], [tuple(x) for x in m_cuts[g]])
+                for g, (_, r_c) in ok_groups.items()]
+        cuts = F.broadcast(base.sparkSession.createDataFrame(rows, schema))
+        cond = [base[c].eqNullSafe(cuts[c]) for c in group_cols]
+        joined = base.join(cuts, cond, "left").select(base["*"], cuts["_r"], cuts["_f"], cuts["_m"])
+
+        def above(values: str, col: str) -> Column:
+            return F.size(F.filter(F.col(values), lambda c: (F.col(col) > c["v"]) | (
+                (F.col(col) == c["v"]) & (F.col(key) > c["k"]))))
+
+        scored = joined.withColumns({
+            "r_score": (F.lit(q) - F.size(F.filter(F.col("_r"), lambda c: F.col("recency") > c))).cast("int"),
+            "f_score": (F.lit(1) + above("_f", "frequency")).cast("int"),
+            "m_score": (F.lit(1) + above("_m", "monetary")).cast("int"),
+        }).drop("_r", "_f", "_m")
     return assign_segments(scored)
 
 
