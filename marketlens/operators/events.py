@@ -272,8 +272,11 @@ def anomaly_alerts_daily(events: DataFrame, window: int = 28, threshold: float =
     counts = e.groupBy("event_type", "day").agg(F.count("*").alias("count"))
     spans = counts.groupBy("event_type").agg(F.min("day").alias("a"), F.max("day").alias("b"))
     series = spans.select("event_type", "a", F.explode(F.sequence("a", "b")).alias("day"))
-    full = series.join(counts, ["event_type", "day"], "left").withColumn(
-        "count", F.coalesce(F.col("count"), F.lit(0)))
+    s, c = series.alias("s"), counts.alias("c")
+    cond = [F.col("s.event_type").eqNullSafe(F.col("c.event_type")), F.col("s.day") == F.col("c.day")]
+    full = s.join(c, cond, "left").select(
+        F.col("s.event_type").alias("event_type"), F.col("s.a").alias("a"), F.col("s.day").alias("day"),
+        F.coalesce(F.col("c.count"), F.lit(0)).alias("count"))
     w = Window.partitionBy("event_type").orderBy("day").rowsBetween(-window, -1)
     stats = full.withColumns({
         "mean_28d": F.avg(F.col("count").cast("double")).over(w),

@@ -350,8 +350,10 @@ def time_to_conversion(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
         hist, ["channel"], "days",
         [lambda n: F.floor((n - 1) / 2), lambda n: F.floor(n / 2)], weight_col="n",
     )
-    return expanded_mean.join(mid, "channel").select(
-        "channel", F.col("won_leads").cast("bigint"), F.col("avg_days").cast("double"),
+    # channel may be null (its own group), so the two per-channel halves join null-safely
+    joined = expanded_mean.join(mid, expanded_mean["channel"].eqNullSafe(mid["channel"]))
+    return joined.select(
+        expanded_mean["channel"], F.col("won_leads").cast("bigint"), F.col("avg_days").cast("double"),
         ((F.col("_v0") + F.col("_v1")) / F.lit(2.0)).alias("median_days"),
     )
 

@@ -117,7 +117,7 @@ span AS (SELECT event_type, min(day) AS a, max(day) AS b FROM c GROUP BY 1),
 days AS (SELECT event_type, a, CAST(g AS DATE) AS day
          FROM (SELECT event_type, a, unnest(generate_series(a, b, INTERVAL 1 DAY)) AS g FROM span)),
 f AS (SELECT d.event_type, d.day, d.a, coalesce(c.n, 0) AS count FROM days d
-      LEFT JOIN c ON c.event_type = d.event_type AND c.day = d.day),
+      LEFT JOIN c ON c.event_type IS NOT DISTINCT FROM d.event_type AND c.day = d.day),
 w AS (SELECT *, avg(count) OVER (PARTITION BY event_type ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS mean_28d,
              stddev_samp(count) OVER (PARTITION BY event_type ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
                AS std_28d

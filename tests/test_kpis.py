@@ -84,3 +84,15 @@ def test_top_campaigns(tables):
 def test_reached_stage(tables):
     got = [tuple(r) for r in kpis.funnel_reached_stage(tables[1]).collect()]
     assert got == [("new", 6, 100.0), ("mql", 5, 83.3), ("sql", 2, 40.0), ("opportunity", 2, 100.0), ("won", 2, 100.0)]
+
+
+def test_null_channel_is_its_own_group(spark):
+    c = spark.createDataFrame([("A", "x", None, 10.0), ("B", "y", "email", 5.0)],
+                              "campaign_id string, name string, channel string, spend double")
+    ld = spark.createDataFrame(
+        [("L1", "A", "2024-01-01", "won", 1, "2024-01-11", 5.0), ("L2", "B", "2024-01-01", "won", 1, "2024-01-04", 1.0)],
+        "lead_id string, campaign_id string, created_at string, stage string, converted int, converted_at string, "
+        "deal_value double")
+    got = {r.channel: (r.won_leads, r.avg_days, r.median_days) for r in kpis.time_to_conversion(c, ld).collect()}
+    assert got == {None: (1, 10.0, 10.0), "email": (1, 3.0, 3.0)}
+    assert {r.channel for r in kpis.channel_performance(c, ld).collect()} == {None, "email"}
