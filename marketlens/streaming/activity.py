@@ -75,12 +75,44 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _current_with_batch(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Latest row per key with its ``batch_id``, read from the newest compacted base plus
+    the batches after it; also returns the largest batch id seen."""
+    bases = committed_keys(spark, f"{path}/_base", "upto")
+    upto = max(bases) if bases else -1
+    batches = {b: p for b, p in committed_keys(spark, path, "batch_id").items() if b > upto}
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(bases[upto]))
+    if batches:
+        parts.append(spark.read.option("basePath", path).parquet(*batches.values()).drop("attempt"))
+    if not parts:
+        raise ValueError(f"no committed batches under {path}: the stream has not processed any input yet")
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    cols = [c for c in log.columns if c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols + ["batch_id"]]),
+                                             F.col("batch_id")).alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols + ["batch_id"]]), max([upto, *batches])
+
+
 def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current table of a changelog: per key, the row from the largest batch id."""
-    log = read_committed(spark, path, "batch_id")
-    cols = [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    current, _ = _current_with_batch(spark, path, keys)
+    return current.drop("batch_id")
+
+
+def _compacted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    compact(spark, path, keys)
+    return latest_rows(spark, path, keys)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write the current rows as a new base ``_base/upto=<last batch>`` so later reads
+    skip the batches it covers.  Earlier folders are left as they are."""
+    bases = committed_keys(spark, f"{path}/_base", "upto")
+    current, last = _current_with_batch(spark, path, keys)
+    if last > (max(bases) if bases else -1):
+        write_attempt(current, f"{path}/_base/upto={last}")
 
 
 def _timed(stream: DataFrame) -> DataFrame:
@@ -97,7 +129,7 @@ def event_counts_tumbling(spark: SparkSession, source_dir: str, out_dir: str, ch
         F.window("event_time", "1 hour"), "event_type").agg(F.count("*").alias("events"))
     flat = counts.select(F.col("window.start").alias("window_start"), "event_type", "events")
     run_batches(flat, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    table = latest_rows(spark, f"{out_dir}/changelog", ["window_start", "event_type"])
+    table = _compacted(spark, f"{out_dir}/changelog", ["window_start", "event_type"])
     path = f"{new_run(out_dir)}/table"
     table.write.parquet(path)
     return spark.read.parquet(path)
@@ -116,7 +148,7 @@ def engagement_sliding(spark: SparkSession, source_dir: str, out_dir: str, check
     flat = per_lead.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                            "lead_id", "opens", "clicks")
     run_batches(flat, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    current = latest_rows(spark, f"{out_dir}/changelog", ["window_start", "lead_id"])
+    current = _compacted(spark, f"{out_dir}/changelog", ["window_start", "lead_id"])
     return current.groupBy("window_start", "window_end").agg(
         F.sum("opens").cast("bigint").alias("opens"), F.sum("clicks").cast("bigint").alias("clicks"),
         F.count("lead_id").alias("leads"))
@@ -129,7 +161,7 @@ def daily_active_leads(spark: SparkSession, source_dir: str, out_dir: str, check
     pairs = e.groupBy(F.window("event_time", "1 day"), "lead_id").agg(F.count("*").alias("events")).select(
         utc_date(F.col("window.start")).alias("day"), "lead_id", "events")
     run_batches(pairs, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    current = latest_rows(spark, f"{out_dir}/changelog", ["day", "lead_id"])
+    current = _compacted(spark, f"{out_dir}/changelog", ["day", "lead_id"])
     daily = current.groupBy("day").agg(F.count("*").alias("active_leads"),
                                        F.sum("events").cast("bigint").alias("events"))
     path = f"{new_run(out_dir)}/daily"
@@ -148,7 +180,7 @@ def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, chec
     counts = e.groupBy("campaign_id").agg(*[F.count(F.when(F.col("event_type") == t, True)).alias(t)
                                             for t in EMAIL_TYPES])
     run_batches(counts, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    totals = engagement_rates(latest_rows(spark, f"{out_dir}/changelog", ["campaign_id"]))
+    totals = engagement_rates(_compacted(spark, f"{out_dir}/changelog", ["campaign_id"]))
     path = f"{new_run(out_dir)}/totals"
     totals.write.parquet(path)
     return spark.read.parquet(path)
@@ -205,7 +237,7 @@ def lead_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
         "lead_id").applyInPandasWithState(update, _SESSION_OUT, _SESSION_STATE, "update",
                                           GroupStateTimeout.EventTimeTimeout)
     run_batches(sessions, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    current = latest_rows(spark, f"{out_dir}/changelog", ["lead_id", "start_us"]).filter(~F.col("deleted"))
+    current = _compacted(spark, f"{out_dir}/changelog", ["lead_id", "start_us"]).filter(~F.col("deleted"))
     return current.select("lead_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"), F.col("events").cast("bigint"))
 
