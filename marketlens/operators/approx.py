@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.jsonfields import metadata_struct
 from marketlens.operators.events import engagement_events
+from marketlens.operators.joins import lookup_join
 
 # log2 of the HLL register count: 13 gives about 1.1% standard error, 14 about 0.8%.
 CAMPAIGN_LG_K = 13
@@ -42,7 +43,7 @@ def daily_active_leads(events: DataFrame) -> DataFrame:
 def deal_value_quantiles(campaigns: DataFrame, leads: DataFrame) -> DataFrame:
     """Per channel: won deals and approximate quartiles and 90th percentile of their value."""
     won = leads.filter((F.col("converted") == 1) & F.col("deal_value").isNotNull()).select("campaign_id", "deal_value")
-    joined = won.join(campaigns.select("campaign_id", "channel"), "campaign_id")
+    joined = lookup_join(won, campaigns.select("campaign_id", "channel"), "campaign_id")
     q = F.percentile_approx("deal_value", [0.25, 0.5, 0.75, 0.9], QUANTILE_ACCURACY)
     agg = joined.groupBy("channel").agg(F.count("*").alias("won_leads"), q.alias("q"))
     return agg.select("channel", F.col("won_leads").cast("bigint"),

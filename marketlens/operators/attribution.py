@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timeparse import parse_iso_date, utc_date
 from marketlens.operators.events import typed_events
+from marketlens.operators.joins import lookup_join
 from marketlens.operators.sequences import with_previous
 
 START, CONVERSION, NO_CONVERSION = "(start)", "(conversion)", "(null)"
@@ -82,9 +83,10 @@ def channel_transitions(campaigns: DataFrame, leads: DataFrame, events: DataFram
     table use the channel ``(unknown)``."""
     conv = conversions(leads).select("lead_id", "conv_day")
     channel = campaigns.select("campaign_id", F.coalesce(F.col("channel"), F.lit("(none)")).alias("channel"))
-    t = touches(events).join(conv, "lead_id", "left").filter(
+    t = lookup_join(touches(events), conv, "lead_id", "left").filter(
         F.col("conv_day").isNull() | (F.col("day") <= F.col("conv_day")))
-    t = t.join(channel, "campaign_id", "left").withColumn("channel", F.coalesce("channel", F.lit("(unknown)")))
+    t = lookup_join(t, channel, "campaign_id", "left").withColumn(
+        "channel", F.coalesce("channel", F.lit("(unknown)")))
     steps = with_previous(t.select("lead_id", "event_time", "event_id", "day", "channel"), ["lead_id"],
                           ["event_time", "event_id"], F.col("day"), ["channel"])
     inner = steps.select(F.coalesce(F.col("prev_channel"), F.lit(START)).alias("src"), F.col("channel").alias("dst"))
