@@ -140,3 +140,14 @@ def duplicate_emails(leads: DataFrame) -> DataFrame:
     return e.groupBy("email").agg(
         F.count("*").alias("lead_count"), F.array_sort(F.collect_list("lead_id")).alias("lead_ids")
     ).filter(F.col("lead_count") >= 2)
+
+
+def group_health(groups: DataFrame) -> DataFrame:
+    """Per identity group: its size, the number of nodes of each kind, and whether it ties
+    together more than one customer id (typically a shared device merging people)."""
+    kinds = ("lead", "email", "customer", "cookie")
+    agg = groups.groupBy("group_key").agg(
+        F.first("group_size").alias("group_size"),
+        *[F.count(F.when(F.col("id_kind") == k, True)).alias(f"{k}s") for k in kinds])
+    return agg.select("group_key", F.col("group_size").cast("bigint"), *[F.col(f"{k}s").cast("bigint") for k in kinds],
+                      (F.col("customers") > 1).alias("shared_customers"))

@@ -179,3 +179,19 @@ def rfm_kmeans(rfm: DataFrame, k: int = 5) -> DataFrame:
     ranked = sorted(order, key=lambda r: (r["mm"], r["cluster"]))
     mapping = F.create_map(*[x for i, r in enumerate(ranked) for x in (F.lit(r["cluster"]), F.lit(i))])
     return clustered.select("customer_id", F.element_at(mapping, F.col("cluster")).cast("int").alias("cluster"))
+
+
+def propensity_calibration(scores: DataFrame, leads: DataFrame, buckets: int = 10) -> DataFrame:
+    """Per propensity decile of labelled holdout leads: leads, mean propensity and the
+    observed conversion rate, to check that scores read as probabilities.
+
+    Decile edges come from ``percentile_approx``, a mergeable summary, so no global
+    sort runs in one task; ties at an edge fall into the lower decile."""
+    held = scores.join(leads.select("lead_id", "converted"), "lead_id").filter(
+        holdout_flag(F.col("lead_id")) & F.col("converted").isin(0, 1))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = held.agg(F.percentile_approx("propensity", probs, 10_000).alias("e")).collect()[0]["e"] or []
+    decile = sum(((F.col("propensity") > F.lit(float(e))).cast("int") for e in edges), F.lit(0)) + 1
+    return held.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("leads"), F.avg("propensity").alias("mean_propensity"),
+        F.avg(F.col("converted").cast("double")).alias("conversion_rate"))

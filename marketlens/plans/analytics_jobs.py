@@ -79,3 +79,15 @@ def customer_churn_prediction_job(spark: SparkSession, tables_dir: str) -> DataF
 def rfm_kmeans_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.rfm_kmeans(customer_values(spark, tables_dir).withColumn(
         "monetary", F.col("monetary").cast("double")))
+
+
+def identity_group_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stitched identity group: size, nodes per kind, and whether it joins several customers."""
+    return identity.group_health(identity.stitch(_t(spark, tables_dir, "identity_links")))
+
+
+def propensity_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed conversion against predicted propensity, per decile of held-out leads."""
+    leads = _t(spark, tables_dir, "leads")
+    scores = models.lead_conversion_propensity(leads, _t(spark, tables_dir, "lead_events"))
+    return models.propensity_calibration(scores, leads)

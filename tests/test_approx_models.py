@@ -98,3 +98,12 @@ def test_deal_value_quantiles_rank_error(spark, sf001):
         for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_propensity_calibration_covers_holdout(spark, sf001):
+    got = analytics_jobs.propensity_calibration_job(spark, sf001).orderBy("decile").collect()
+    leads = spark.read.parquet(f"{sf001}/leads.parquet")
+    labelled = leads.filter(F.substring("lead_id", -1, 1).isin("0", "1") & F.col("converted").isin(0, 1)).count()
+    assert sum(r.leads for r in got) == labelled
+    means = [r.mean_propensity for r in got]
+    assert means == sorted(means) and all(0.0 <= r.conversion_rate <= 1.0 for r in got)

@@ -60,3 +60,11 @@ def test_closed_loop_revenue(spark):
     got = {r.campaign_id: tuple(r)[1:] for r in identity.closed_loop_revenue(
         campaigns, leads, identity.stitch(links), purchases).collect()}
     assert got == {"A": (2, 2, 15.0), "B": (0, 0, 0.0)}
+
+
+def test_group_health_counts_kinds(spark):
+    links = spark.createDataFrame([(1, "cookie", "ck1", "customer", "C1"), (2, "cookie", "ck1", "customer", "C2"),
+                                   (3, "lead", "L1", "email", "a@x.example"), (4, "email", "A@X.example ", "customer", "C3")],
+                                  LINK_SCHEMA)
+    got = {r.group_key: tuple(r)[1:] for r in identity.group_health(identity.stitch(links)).collect()}
+    assert got == {"cookie:ck1": (3, 0, 0, 2, 1, True), "customer:C3": (3, 1, 1, 1, 0, False)}
