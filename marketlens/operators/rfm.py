@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -370,3 +370,32 @@ def cohort_retention(transactions: DataFrame, customer_col: str = "customer_id",
         F.col("active_customers").cast("bigint"),
         rnd(ratio(F.col("active_customers"), F.col("cohort_size")) * 100, 2).alias("retention_pct"),
     )
+
+
+def revenue_curves(transactions: DataFrame, customer_col: str = "customer_id",
+                   date_col: str = "transaction_date", amount_col: str = "amount") -> DataFrame:
+    """Average cumulative revenue per customer by month since first purchase, per
+    first-purchase month cohort, for every offset up to the last month with a purchase.
+
+    Purchases are reduced to one row per (customer, month) before anything is joined;
+    amounts are summed exactly (null amounts add nothing)."""
+    month = F.year(F.col("_d")) * 12 + F.month(F.col("_d")) - 1
+    monthly = transactions.select(F.col(customer_col).alias("c"), utc_date(F.col(date_col)).alias("_d"),
+                                  F.col(amount_col).cast("decimal(38,10)").alias("a")).groupBy(
+        "c", month.alias("m")).agg(F.sum("a").alias("a"))
+    first = monthly.groupBy("c").agg(F.min("m").alias("cm"))
+    sizes = first.groupBy("cm").agg(F.count("*").alias("cohort_size"))
+    revenue = monthly.join(first, "c").groupBy("cm", (F.col("m") - F.col("cm")).alias("month_offset")).agg(
+        F.sum("a").alias("revenue"))
+    last = monthly.agg(F.max("m").alias("last"))
+    grid = sizes.join(last, how="inner").select(
+        "cm", "cohort_size", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("cm"))).alias("month_offset"))
+    filled = grid.join(revenue, ["cm", "month_offset"], "left").withColumn(
+        "revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,10)")))
+    # one row per (cohort, offset): the running sum walks a cohort's months, bounded by the span
+    running = Window.partitionBy("cm").orderBy("month_offset").rowsBetween(Window.unboundedPreceding, 0)
+    label = F.format_string("%04d-%02d", F.floor(F.col("cm") / 12).cast("int"), (F.col("cm") % 12 + 1).cast("int"))
+    return filled.select(
+        label.alias("cohort"), F.col("month_offset").cast("int"), F.col("cohort_size").cast("bigint"),
+        F.col("revenue").cast("double").alias("revenue"),
+        rnd(F.sum("revenue").over(running).cast("double") / F.col("cohort_size"), 2).alias("cumulative_revenue_per_customer"))

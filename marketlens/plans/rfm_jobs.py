@@ -118,3 +118,8 @@ def rfm_segment_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def purchase_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly retention of customers by the month of their first kept purchase."""
     return rfm.cohort_retention(transactions(spark, tables_dir))
+
+
+def customer_revenue_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average cumulative revenue per customer by month since first purchase, per cohort."""
+    return rfm.revenue_curves(transactions(spark, tables_dir))

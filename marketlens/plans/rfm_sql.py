@@ -162,7 +162,24 @@ FROM f LEFT JOIN (SELECT * FROM (VALUES
   (1, 4, 'At Risk'), (1, 5, 'Can''t Lose Them')) v(gr, gf, segment)) g ON g.gr = f.r_score AND g.gf = f.fm_avg
 """
 
+CUSTOMER_REVENUE_CURVES_SQL = f"""
+WITH t AS ({CLEAN_TRANSACTIONS_SQL}),
+a AS (SELECT customer_id, year(d) * 12 + month(d) - 1 AS m, sum(CAST(amount AS DECIMAL(38,10))) AS r
+      FROM (SELECT customer_id, amount, {utc_day('transaction_date')} AS d FROM t) GROUP BY 1, 2),
+f AS (SELECT customer_id, min(m) AS cm FROM a GROUP BY customer_id),
+s AS (SELECT cm, count(*) AS size FROM f GROUP BY cm),
+lst AS (SELECT max(m) AS last FROM a),
+g AS (SELECT s.cm, s.size, unnest(range(0, lst.last - s.cm + 1)) AS k FROM s, lst),
+c AS (SELECT f.cm, a.m - f.cm AS k, sum(a.r) AS r FROM a JOIN f USING (customer_id) GROUP BY 1, 2),
+j AS (SELECT g.cm, g.k, g.size, coalesce(c.r, 0) AS r FROM g LEFT JOIN c ON c.cm = g.cm AND c.k = g.k)
+SELECT printf('%04d-%02d', cm // 12, cm % 12 + 1) AS cohort, CAST(k AS INTEGER) AS month_offset,
+       CAST(size AS BIGINT) AS cohort_size, CAST(r AS DOUBLE) AS revenue,
+       {rnd('CAST(sum(r) OVER (PARTITION BY cm ORDER BY k) AS DOUBLE) / size', 2)} AS cumulative_revenue_per_customer
+FROM j
+"""
+
 SQL = {
+    "customer_revenue_curves": CUSTOMER_REVENUE_CURVES_SQL,
     "rfm_segments_per_cohort": RFM_SEGMENTS_PER_COHORT_SQL,
     "transactions_clean": CLEAN_TRANSACTIONS_SQL,
     "purchase_cohort_retention": PURCHASE_COHORT_RETENTION_SQL,
