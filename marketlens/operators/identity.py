@@ -47,7 +47,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
     mins = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
     out = both.join(mins, "a").filter(F.col("b") > F.col("a")).select(*_canonical(F.col("b"), F.col("m")))
-    return out.filter(F.col("u") != F.col("v")).distinct()
+    # repeated edges change no minimum; the small-star step that follows removes them
+    return out.filter(F.col("u") != F.col("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
