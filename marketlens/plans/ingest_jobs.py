@@ -67,18 +67,21 @@ def _seeded_store(spark: SparkSession, tables_dir: str, name: str,
 
 
 def campaigns_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The campaign table after merging the update batch by campaign id, last record winning."""
     store = _seeded_store(spark, tables_dir, "store", ("campaigns",))
     merge_campaigns(store, read_table(spark, tables_dir, "campaign_updates"))
     return store.read("campaigns")
 
 
 def leads_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lead table after validating and merging the lead feed by lead id, last record winning."""
     store = _seeded_store(spark, tables_dir, "store", ("leads",))
     merge_lead_feed(store, read_table(spark, tables_dir, "lead_updates"), f"{store.root}/lead_quarantine")
     return store.read("leads")
 
 
 def events_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events table after appending the activity log with sequential ids."""
     store = MarketingStore.open(spark, scratch_path(spark, "store"))
     append_events(store, read_table(spark, tables_dir, "lead_events"))
     return store.read("events")

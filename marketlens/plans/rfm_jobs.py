@@ -34,61 +34,74 @@ def customer_values(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 
 def rfm_compute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: recency in whole days, purchase count and spend floored at zero."""
     v = customer_values(spark, tables_dir)
     return v.select("customer_id", F.col("recency").cast("int"), F.col("frequency").cast("bigint"),
                     F.col("monetary").cast("double"))
 
 
 def scored_customers(spark: SparkSession, tables_dir: str, q: int = 5) -> DataFrame:
+    """Customers with RFM quantile scores and segments (``q`` bins)."""
     return rfm.rfm_score(customer_values(spark, tables_dir), q=q)
 
 
 def rfm_recency_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency quintile score per customer, recent buyers high."""
     s = scored_customers(spark, tables_dir)
     return s.select("customer_id", F.col("recency").cast("int"), "r_score")
 
 
 def rfm_rank_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency and monetary quintile scores per customer, ties split by customer id."""
     s = scored_customers(spark, tables_dir)
     return s.select("customer_id", F.col("frequency").cast("bigint"), F.col("monetary").cast("double"),
                     "f_score", "m_score")
 
 
 def rfm_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores, code, frequency-monetary average and named segment per customer."""
     return rfm.output_columns(scored_customers(spark, tables_dir))
 
 
 def rfm_segment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment: customers and mean monetary value, recency and frequency."""
     return rfm.segment_summary(scored_customers(spark, tables_dir))
 
 
 def rfm_high_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in the Champions, Loyal Customers and Can't Lose Them segments."""
     return rfm.output_columns(rfm.high_value(scored_customers(spark, tables_dir)))
 
 
 def rfm_churn_risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in the At Risk, About to Sleep, Hibernating and Lost segments."""
     return rfm.output_columns(rfm.churn_risk(scored_customers(spark, tables_dir)))
 
 
 def ltv_observed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime value per customer from observed spend over a 24-month lifespan."""
     return rfm.output_columns(rfm.ltv_estimate(scored_customers(spark, tables_dir)))
 
 
 def ltv_fixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One assumed lifetime value (order value 50, two orders a month, 24 months) for every customer."""
     scored = scored_customers(spark, tables_dir)
     return rfm.output_columns(rfm.ltv_estimate(scored, avg_order_value=50.0, purchase_freq_monthly=2.0))
 
 
 def rfm_quartile_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores and segments with four bins on the same segment grid."""
     return rfm.output_columns(scored_customers(spark, tables_dir, q=4))
 
 
 def rfm_threshold_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores against fixed thresholds, then segments."""
     v = customer_values(spark, tables_dir)
     return rfm.output_columns(rfm.threshold_score(v, RECENCY_CUTS, FREQUENCY_CUTS, MONETARY_CUTS))
 
 
 def rfm_heatmap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer counts per (recency score, frequency-monetary average) cell."""
     return rfm.heatmap(scored_customers(spark, tables_dir)).select(
         "r_score", "fm_avg", "segment", F.col("customers").cast("bigint")
     )
