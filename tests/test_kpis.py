@@ -96,3 +96,16 @@ def test_null_channel_is_its_own_group(spark):
     got = {r.channel: (r.won_leads, r.avg_days, r.median_days) for r in kpis.time_to_conversion(c, ld).collect()}
     assert got == {None: (1, 10.0, 10.0), "email": (1, 3.0, 3.0)}
     assert {r.channel for r in kpis.channel_performance(c, ld).collect()} == {None, "email"}
+
+
+def test_snapshot_json_writes_one_document(spark, sf0001, out_dir):
+    from marketlens.plans.kpi_jobs import snapshot_json_job
+
+    path = f"{out_dir}/snapshot"
+    got = snapshot_json_job(spark, sf0001, out_path=path).collect()
+    written = spark.read.text(path).collect()
+    assert len(got) == len(written) == 1
+    doc = json.loads(written[0].value)
+    assert set(doc) == {"total_spend", "total_leads", "total_conversions", "blended_cpl", "blended_cac",
+                        "pipeline_value", "funnel_stages"}
+    assert [s["stage"] for s in doc["funnel_stages"]] == ["new", "mql", "sql", "opportunity", "won"]
