@@ -109,3 +109,18 @@ def test_snapshot_json_writes_one_document(spark, sf0001, out_dir):
     assert set(doc) == {"total_spend", "total_leads", "total_conversions", "blended_cpl", "blended_cac",
                         "pipeline_value", "funnel_stages"}
     assert [s["stage"] for s in doc["funnel_stages"]] == ["new", "mql", "sql", "opportunity", "won"]
+
+
+def test_budget_pacing_edge_cases(spark):
+    rows = [("ok", "email", "2024-12-01", "2025-01-30", 100.0, 150.0),   # running, overspent
+            ("back", "email", "2024-12-01", "2024-11-01", 100.0, 50.0),  # end before start
+            ("bad", "email", "", "2024-02-30", 100.0, 50.0),             # blank and impossible dates
+            ("zero", "email", "2024-01-01", "2024-01-31", 0.0, 10.0),    # zero budget
+            ("none", "email", "2025-02-01", "2025-02-10", None, None),   # not started, no money
+            ("done", "email", "2024-01-01", "2024-01-10", 200.0, 50.0)]  # finished
+    df = spark.createDataFrame(rows, "campaign_id string, channel string, start_date string, end_date string, "
+                                     "budget double, spend double")
+    got = {r.campaign_id: (r.days_total, r.days_elapsed, r.budget_used_pct, r.over_budget)
+           for r in kpis.campaign_budget_pacing(df, as_of="2025-01-01").collect()}
+    assert got == {"ok": (61, 31, 150.0, True), "back": (None, None, 50.0, False), "bad": (None, None, 50.0, False),
+                   "zero": (31, 31, None, True), "none": (10, 0, None, None), "done": (10, 10, 25.0, False)}
