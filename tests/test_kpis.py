@@ -124,3 +124,11 @@ def test_budget_pacing_edge_cases(spark):
            for r in kpis.campaign_budget_pacing(df, as_of="2025-01-01").collect()}
     assert got == {"ok": (61, 31, 150.0, True), "back": (None, None, 50.0, False), "bad": (None, None, 50.0, False),
                    "zero": (31, 31, None, True), "none": (10, 0, None, None), "done": (10, 10, 25.0, False)}
+
+
+def test_reached_stage_with_no_staged_leads(spark):
+    ld = spark.createDataFrame([("L1", "lost"), ("L2", "Won"), ("L3", None)], "lead_id string, stage string")
+    got = [tuple(r) for r in kpis.funnel_reached_stage(ld).collect()]
+    assert got == [("new", 0, 100.0), ("mql", 0, 0.0), ("sql", 0, 0.0), ("opportunity", 0, 0.0), ("won", 0, 0.0)]
+    drops = [tuple(r) for r in kpis.funnel_metrics(ld).collect()]
+    assert drops == [("new", 0, 0.0), ("mql", 0, 0.0), ("sql", 0, 0.0), ("opportunity", 0, 0.0), ("won", 0, 0.0)]
