@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, language, mixing, personal_data, secrets, toxicity
+from marketlens.llm import fingerprints, language, mixing, near_duplicates, personal_data, secrets, toxicity
 from marketlens.llm.spans import digest, in_order, joined
 from marketlens.llm.texts import held_out, map_texts
 
@@ -68,3 +68,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its fingerprint and how it compares with an edited copy and the next document."""
     return fingerprints.compare_with_edits(_documents(spark, tables_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of near-duplicates, by three-word shingles and a similarity of 0.85."""
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir), similarity=0.85, words=3)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.spans import Span, in_order, overlaps, runs_with_digits
 from marketlens.llm.texts import sample_about
+from marketlens.session import checkpoint_dir
 
 KINDS = ("assign", "access", "hex", "learned")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -191,6 +192,7 @@ def learn(docs: DataFrame, training_rows: int = 20_000, examples: int = 3_000, s
     Runs that hold a secret by the fixed patterns are one sort, all others the other.  Null and
     empty texts teach nothing; made-up examples are always added.
     """
+    checkpoint_dir(docs.sparkSession)
     def collect(batches):
         for batch in batches:
             rows = []

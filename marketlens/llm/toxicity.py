@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.texts import map_texts, sample_about
+from marketlens.session import checkpoint_dir
 
 FEATURES = ("lexicon_density", "lexicon_words", "near_you", "capitals", "emphasis", "obfuscated")
 # second-person pronouns in English, French, German and Spanish
@@ -119,6 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = 12_000, seed:
     labels and texts teach nothing, and a document labelled both ways counts as toxic).  Without
     examples of both kinds every text gets the score of the only kind, or 0.
     """
+    checkpoint_dir(docs.sparkSession)
     chosen = sample_about(labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()), training_rows)
     chosen = chosen.groupBy("doc_id").agg(F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
     # the sample's size is bounded by training_rows, whatever the tables hold
