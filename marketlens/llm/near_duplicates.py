@@ -5,11 +5,12 @@ all hashes of a band share a bucket, and links are looked for within buckets onl
 enough bands to miss a link at the threshold about once in a million.  Texts with equal shingle
 sets are one from the start.
 
-A bucket may hold very many texts, so its pairs are never listed.  Instead a few leaders per
-bucket are compared with the bucket's texts in other components, first by signature, then on the
-full shingle sets.  Found links join components; buckets within one component are done, and
-leaders that have been compared leave theirs.  This goes on until every bucket is done, and so
-finds the same components as a comparison of all pairs.
+A bucket may hold very many texts, so its pairs are never listed.  First every text is compared
+with one leader of each of its buckets, by signature and then on the full shingle sets, and the
+links found join components.  In most buckets that leaves one component.  In the others, the
+texts outside the largest component are compared with all texts of the bucket, block against
+block inside the tasks, where one link between a text and a component is enough.  The components
+are the same as after a comparison of all pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected
@@ -27,6 +29,12 @@ from marketlens.session import scratch_path
 
 ROWS = 5
 _MISSED = 1e-6
+_BLOCK, _SHARE = 256, 1024
+
+
+def _least_share(similarity: float, hashes: int) -> float:
+    """Share of equal minima below which the similarity is ruled out, by 5.5 standard errors."""
+    return similarity - 5.5 * math.sqrt(similarity * (1 - similarity) / hashes)
 
 
 def bands_for(similarity: float, rows: int = ROWS) -> int:
@@ -80,8 +88,8 @@ def profile(docs: DataFrame, words: int, bands: int) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, signatures: DataFrame, similarity: float, hashes: int) -> DataFrame:
-    """Pairs whose signatures don't rule the similarity out (by five and a half standard errors)."""
-    least = similarity - 5.5 * math.sqrt(similarity * (1 - similarity) / hashes)
+    """Pairs whose signatures don't rule the similarity out."""
+    least = _least_share(similarity, hashes)
     both = pairs.join(signatures.withColumnRenamed("signature", "s"), "doc_id").join(
         signatures.select(F.col("doc_id").alias("leader"), F.col("signature").alias("t")), "leader")
 
@@ -121,6 +129,63 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return members.join(several.select("bucket"), "bucket", "left_semi")
 
 
+def _across(
+    members: DataFrame, signatures: DataFrame, texts: DataFrame, similarity: float, words: int, hashes: int,
+) -> DataFrame:
+    """Links (``a``, ``b``) between the components of each bucket, one per text and component at least.
+
+    The texts outside a bucket's largest component meet all its texts.  They are dealt into blocks
+    and the bucket's texts into shares; each block meets each share in one task, which holds the
+    block and streams the share.
+    """
+    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    facts = largest.select("bucket", "largest", F.ceil((F.col("all") - F.col("most")) / _BLOCK).alias("blocks"),
+                           F.ceil(F.col("all") / _SHARE).alias("shares"))
+    placed = members.join(facts, "bucket").withColumn("hash", F.xxhash64("doc_id", "bucket"))
+    every = placed.select("bucket", "doc_id", "component", F.lit(1).alias("role"), F.pmod("hash", "shares").alias("share"),
+                          F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+    outside = placed.filter("component != largest").select(
+        "bucket", "doc_id", "component", F.lit(0).alias("role"), F.explode(F.expr("sequence(0, shares - 1)")).alias("share"),
+        F.pmod("hash", "blocks").alias("block"))
+    rows = every.unionByName(outside).join(signatures, "doc_id").join(texts.dropDuplicates(["doc_id"]), "doc_id")
+    meeting = ["bucket", "block", "share"]
+    least = _least_share(similarity, hashes)
+    percent = round(similarity * 10_000)
+
+    def run(batches):
+        at, held, sets, marks, done = None, [], [], None, set()
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                here = (row["bucket"], row["block"], row["share"])
+                if here != at:
+                    at, held, sets, marks, done = here, [], [], None, set()
+                signature = np.frombuffer(row["signature"], np.uint8)
+                if row["role"] == 0:
+                    held.append((row["doc_id"], row["component"], signature))
+                    sets.append(shingle_hashes(row["text"], words))
+                    continue
+                if not held:
+                    continue
+                if marks is None:
+                    marks = np.stack([h[2] for h in held])
+                own = None
+                for k in np.flatnonzero((marks == signature).mean(axis=1) >= least):
+                    other, component, _ = held[k]
+                    if component == row["component"] or (k, row["component"]) in done:
+                        continue
+                    own = shingle_hashes(row["text"], words) if own is None else own
+                    shared = len(np.intersect1d(own, sets[k], assume_unique=True))
+                    if 10_000 * shared >= percent * (len(own) + len(sets[k]) - shared):
+                        done.add((k, row["component"]))
+                        found.append((row["doc_id"], other))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return rows.repartition(*meeting).sortWithinPartitions(*meeting, "role").mapInArrow(run, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -149,33 +214,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi").write.parquet(texts_path)
     texts = spark.read.parquet(texts_path)
 
-    components, compared, leaders_each = None, None, 1
-    while not members.isEmpty():
-        # leaders come from the smallest components first, so the largest needn't give any
-        groups = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("n", "leader"))
-        leaders = groups.withColumn("place", place).filter(F.col("place") <= leaders_each).select(
-            "bucket", "leader", F.col("component").alias("of")).checkpoint()
-        pairs = members.join(leaders, "bucket").filter("component != of").select("doc_id", "leader").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["doc_id", "leader"], "left_anti")
-        pairs = pairs.checkpoint()
-        links = _confirmed(_alike(pairs, signatures, similarity, bands * ROWS), texts, similarity, words)
-        if components is not None:
-            links = links.unionByName(components.select(F.col("node").alias("doc_id"), F.col("component").alias("leader")))
-        components = connected(links)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        rest = members.select("bucket", "doc_id").join(
-            leaders.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        members = _open_buckets(rest.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))).checkpoint()
-        leaders_each *= 4
+    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"))
+    pairs = members.join(leaders, "bucket").filter("doc_id != leader").select("doc_id", "leader").distinct()
+    links = _confirmed(_alike(pairs, signatures, similarity, bands * ROWS), texts, similarity, words)
+    components = connected(links)
+    members = _open_buckets(members.select("bucket", "doc_id").join(
+        components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))).checkpoint()
+    if not members.isEmpty():
+        more = _across(members, signatures, texts, similarity, words, bands * ROWS)
+        components = connected(more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     found = rows.select("doc_id", "n_shingles", "same").join(first, "same", "left")
-    if components is not None:
-        found = found.join(components, F.col("first") == F.col("node"), "left")
-    else:
-        found = found.withColumn("component", F.lit(None).cast("bigint"))
+    found = found.join(components, F.col("first") == F.col("node"), "left")
     group = F.coalesce("component", "first", "doc_id")
     return found.select("doc_id", "n_shingles", group.alias("component_id"), F.coalesce(F.col("doc_id") == group, F.lit(True)).alias("kept"))
 
