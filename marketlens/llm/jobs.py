@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, language, mixing, near_duplicates, personal_data, secrets, toxicity
+from marketlens.llm import fingerprints, language, mixing, near_duplicates, personal_data, secrets, subwords, toxicity
 from marketlens.llm.spans import digest, in_order, joined
 from marketlens.llm.texts import held_out, map_texts
 
@@ -73,3 +73,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its group of near-duplicates, by three-word shingles and a similarity of 0.85."""
     return near_duplicates.near_duplicates(_documents(spark, tables_dir), similarity=0.85, words=3)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its subword ids and their number."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    return subwords.encode(docs, subwords.read_model()).drop("text")
