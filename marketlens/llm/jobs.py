@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, language, mixing, near_duplicates, personal_data, secrets, subwords, toxicity
+from marketlens.llm import fingerprints, language, mixing, near_duplicates, neighbours, personal_data, secrets, subwords, toxicity
 from marketlens.llm.spans import digest, in_order, joined
 from marketlens.llm.texts import held_out, map_texts
 
@@ -79,3 +79,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its subword ids and their number."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     return subwords.encode(docs, subwords.read_model()).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth id of the embeddings table."""
+    return neighbours.nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
