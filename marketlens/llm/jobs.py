@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, language, mixing, near_duplicates, neighbours, personal_data, secrets, subwords, toxicity
+from marketlens.llm import fingerprints, language, mixing, near_duplicates, neighbours, personal_data, repeats, secrets, subwords, toxicity
 from marketlens.llm.spans import digest, in_order, joined
 from marketlens.llm.texts import held_out, map_texts
 
@@ -84,3 +84,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth id of the embeddings table."""
     return neighbours.nearest(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what goes when every 200-byte string that occurs twice is removed."""
+    found = repeats.repeated_passages(_documents(spark, tables_dir))
+    return map_texts(found, lambda: repeats.digest_of_rest, {
+        "n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept_sha256": "string"},
+        inputs=("text", "passages"), drop=("text", "passages"))
