@@ -67,7 +67,7 @@ def _signature(edges: DataFrame) -> tuple:
     return r["n"], r["h"]
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Per node in ``pairs`` (columns ``src``, ``dst``): ``node`` and ``component``, the
     smallest node text of its connected component (byte order)."""
     checkpoint_dir(pairs.sparkSession)
@@ -75,7 +75,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = pairs.select(*_canonical(F.col("src"), F.col("dst"))).filter(F.col("u") != F.col("v")).distinct()
     edges = edges.checkpoint(eager=True)
     signature = _signature(edges)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(edges)).checkpoint(eager=True)
         nxt_signature = _signature(nxt)
         # equal edge sets have equal signatures; confirm exactly before stopping
@@ -83,8 +83,6 @@ def connected_components(pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
             edges = nxt
             break
         edges, signature = nxt, nxt_signature
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = _both_ways(edges).groupBy("a").agg(F.min("b").alias("m")).select(
         F.col("a").alias("node"), F.least("a", "m").alias("component"))
     return nodes.join(labels, "node", "left").select(

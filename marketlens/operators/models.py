@@ -8,8 +8,6 @@ set, whose labels are never used.  Target encodings of high-cardinality keys
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timeparse import instant_micros, parse_created_time, utc_month
 from marketlens.operators.events import EVENT_TYPES, typed_events
+from marketlens.session import checkpoint_dir
 
 SEED = 7
 
@@ -64,6 +63,12 @@ def lead_features(leads: DataFrame, events: DataFrame) -> DataFrame:
     return out.fillna(0, subset=[f"n_{t}" for t in EVENT_TYPES] + ["n_events"])
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """``rows`` written once for several passes; unlike a cache, later queries never see it."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def lead_conversion_propensity(leads: DataFrame, events: DataFrame) -> DataFrame:
     """Probability of conversion for every lead, from a logistic regression trained on
     labelled leads outside the holdout (lead ids ending in 0 or 1)."""
@@ -75,7 +80,7 @@ def lead_conversion_propensity(leads: DataFrame, events: DataFrame) -> DataFrame
     feats = _target_encode(labelled, feats, "campaign_id", "label", prior_weight=200.0)
     labelled = _target_encode(labelled, labelled, "campaign_id", "label", prior_weight=200.0)
     cols = ["te_campaign_id", "month_index", "bad_created"] + counts
-    model = _fit_logistic(labelled.persist(), cols, "label")
+    model = _fit_logistic(_kept(labelled), cols, "label")
     scored = model.transform(feats)
     return scored.select("lead_id", vector_to_array("probability")[1].alias("propensity"))
 
@@ -116,7 +121,7 @@ def customer_churn(transactions: DataFrame, cutoff: str = "2024-10-01T00:00:00Z"
     # recency and recent activity carry the signal; more history features only add noise
     cols = ["recency_days", "n_90d", "frequency"]
     feats = feats.withColumns({c: F.log1p(F.col(c)) for c in cols})
-    model = _fit_logistic(feats.filter(~F.col("_hold")).persist(), cols, "churned", reg=1.0)
+    model = _fit_logistic(_kept(feats.filter(~F.col("_hold"))), cols, "churned", reg=1.0)
     return model.transform(feats).select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 
@@ -132,34 +137,30 @@ def _nearest(features: list[str], centroids: list[list[float]]) -> Column:
     return best
 
 
-def kmeans_fixed_point(points: DataFrame, features: list[str], k: int = 5, max_rounds: int = 500) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, features: list[str], k: int = 5) -> DataFrame:
     """Assign ``cluster`` by k-means iterated to an exact fixed point: every point sits
     in its nearest centroid's cluster and every centroid is its members' mean.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then repeat until no point
-    changes cluster.  Each round is one aggregate over the cached points and only
-    ``k`` centroids reach the driver."""
-    pts = points.persist()
+    changes cluster.  Means come from exact decimal sums, so they don't depend on the order
+    of summation and the rounds come to an end.  Each round is one aggregate over the kept
+    points and only ``k`` centroids reach the driver."""
+    pts = _kept(points)
     start = KMeans(k=k, seed=SEED, featuresCol="_v", maxIter=50, tol=0.0).fit(
         VectorAssembler(inputCols=features, outputCol="_v").transform(pts))
     centroids = [list(map(float, c)) for c in start.clusterCenters()]
     assign = _nearest(features, centroids)
-    for _ in range(max_rounds):
-        means = pts.withColumn("_c", assign).groupBy("_c").agg(*[F.avg(f).alias(f) for f in features]).collect()
+    exact = [F.sum(F.col(f).cast("decimal(28,18)")).alias(f) for f in features]
+    while True:
+        means = pts.groupBy(assign.alias("_c")).agg(F.count("*").alias("_n"), *exact).collect()
         new = [list(c) for c in centroids]
         for r in means:
-            new[r["_c"]] = [float(r[f]) for f in features]
+            new[r["_c"]] = [float(r[f] / r["_n"]) for f in features]
         new_assign = _nearest(features, new)
-        moved = pts.filter(assign != new_assign).limit(1).count()
+        moved = not pts.filter(assign != new_assign).isEmpty()
         centroids, assign = new, new_assign
-        if moved == 0 and all(math.isfinite(v) for c in centroids for v in c):
-            means = pts.withColumn("_c", assign).groupBy("_c").agg(*[F.avg(f).alias(f) for f in features]).collect()
-            if all(abs(float(r[f]) - centroids[r["_c"]][i]) <= 1e-12 * max(1.0, abs(float(r[f])))
-                   for r in means for i, f in enumerate(features)):
-                break
-            for r in means:
-                centroids[r["_c"]] = [float(r[f]) for f in features]
-            assign = _nearest(features, centroids)
+        if not moved:
+            break
     return pts.withColumn("cluster", assign)
 
 
