@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from marketlens.functions.numeric import ratio, rnd
 from marketlens.functions.timeparse import instant_micros, utc_date, whole_days_between
 from marketlens.operators.ranking import select_positions, value_order_statistics
+from marketlens.session import checkpoint_dir
 
 # Segment names by (r_score, fm_avg) on the five-bin grid.
 SEGMENT_GRID = {
@@ -76,7 +77,7 @@ class ScoringError(ValueError):
 
 def rfm_compute(
     transactions: DataFrame,
-    as_of: datetime | str,
+    as_of: datetime | str | None = None,
     customer_col: str = "customer_id",
     date_col: str = "transaction_date",
     amount_col: str = "amount",
@@ -85,12 +86,13 @@ def rfm_compute(
     frequency (transaction rows, any amount) and monetary (sum of amounts,
     nulls skipped, floored at 0; 0 when all are null).
 
+    ``as_of`` is the instant that recency counts back from, by default the current time.
     ``transactions`` holds parsed timestamps with no null customer or date (see
     ``sources.transactions.clean_transactions``).  Monetary keeps the input's
     numeric type (decimal stays exact); the aggregation is partial per task, so a
     customer holding a large share of rows costs one row per task in the shuffle.
     """
-    as_of_us = instant_micros(as_of)
+    as_of_us = instant_micros(as_of if as_of is not None else datetime.now(timezone.utc))
     agg = transactions.groupBy(customer_col).agg(
         F.max(date_col).alias("_last"),
         F.count("*").alias("frequency"),
@@ -154,6 +156,40 @@ def _lit_for(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def _kept(rfm: DataFrame) -> DataFrame:
+    """Customers written once for several passes; unlike a cache, later queries never see them."""
+    checkpoint_dir(rfm.sparkSession)
+    return rfm.checkpoint()
+
+
+def recency_score(rfm: DataFrame, q: int = 5) -> DataFrame:
+    """Add ``r_score`` alone: ``q`` for the most recent buyers, equal recencies sharing a score.
+
+    Raises ``ScoringError`` with fewer than two customers or when two bin edges coincide."""
+    base = _kept(rfm)
+    n, cuts = recency_cuts(base, q).get((), (0, None))
+    if cuts is None:
+        raise ScoringError(f"recency scores of {n} customers are undefined: too few, or bin edges coincide")
+    above = sum(((F.col("recency") > F.lit(c)).cast("int") for c in cuts), F.lit(0))
+    return base.withColumn("r_score", (F.lit(q) - above).cast("int"))
+
+
+def rank_scores(rfm: DataFrame, q: int = 5, key: str = "customer_id") -> DataFrame:
+    """Add ``f_score`` and ``m_score`` alone, by rank with ties split by ``key``; recencies play no part.
+
+    Raises ``ScoringError`` with fewer than two customers."""
+    base = _kept(rfm)
+    n = base.count()
+    if n < 2:
+        raise ScoringError(f"quantile scoring needs at least two customers, got {n}")
+    scores = {}
+    for name, value in (("f_score", "frequency"), ("m_score", "monetary")):
+        cuts = select_positions(base, [], [value, key], {(): _rank_positions(n, q)})[()]
+        kind = base.schema[value].dataType
+        scores[name] = (F.lit(1) + _count_above(F.col(value), F.col(key), [(_lit_for(v, kind), k) for v, k in cuts])).cast("int")
+    return base.withColumns(scores)
+
+
 def rfm_score(
     rfm: DataFrame,
     q: int = 5,
@@ -167,8 +203,7 @@ def rfm_score(
     its own customers and a group whose scoring is undefined gets nulls.
     """
     group_cols = list(group_cols)
-    base = rfm.persist()
-    base.count()
+    base = _kept(rfm)
     r_stats = recency_cuts(base, q, group_cols)
     if not group_cols:
         n, cuts = r_stats.get((), (0, None))

@@ -47,13 +47,13 @@ def scored_customers(spark: SparkSession, tables_dir: str, q: int = 5) -> DataFr
 
 def rfm_recency_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency quintile score per customer, recent buyers high."""
-    s = scored_customers(spark, tables_dir)
+    s = rfm.recency_score(customer_values(spark, tables_dir))
     return s.select("customer_id", F.col("recency").cast("int"), "r_score")
 
 
 def rfm_rank_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency and monetary quintile scores per customer, ties split by customer id."""
-    s = scored_customers(spark, tables_dir)
+    s = rfm.rank_scores(customer_values(spark, tables_dir))
     return s.select("customer_id", F.col("frequency").cast("bigint"), F.col("monetary").cast("double"),
                     "f_score", "m_score")
 

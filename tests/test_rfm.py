@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import pathlib
+import shutil
 
 import pandas as pd
 import pytest
@@ -145,3 +147,49 @@ def test_transactions_clean_layouts(spark):
             ("a", "2024-02-30"), (None, "2024-01-02")]
     df = spark.createDataFrame(rows, "customer_id string, transaction_date string")
     assert clean_transactions(df).count() == 3
+
+
+def test_separate_scores_equal_the_combined_ones_and_rank_scores_allow_tied_recencies(spark):
+    values = rfm.rfm_compute(_tx(spark, TX), AS_OF)
+    assert {r.customer_id: r.r_score for r in rfm.recency_score(values).collect()} == {k: v[3] for k, v in EXPECTED.items()}
+    assert {r.customer_id: (r.f_score, r.m_score) for r in rfm.rank_scores(values).collect()} == {
+        k: v[4:6] for k, v in EXPECTED.items()}
+    tied = values.withColumn("recency", F.lit(7))
+    assert rfm.rank_scores(tied).count() == 7
+    with pytest.raises(rfm.ScoringError):
+        rfm.recency_score(tied)
+    with pytest.raises(rfm.ScoringError):
+        rfm.rank_scores(values.limit(1))
+
+
+def test_scoring_again_sees_files_added_since(spark, out_dir):
+    folder = f"{out_dir}/tables"
+    rows = [(f"d{i}", f"2024-{1 + i % 12:02d}-{1 + i:02d} 00:00:00", i + 1) for i in range(20)]
+    write = lambda part, name: spark.createDataFrame(part, "customer_id string, transaction_date string, amount int").withColumn(
+        "amount", F.col("amount").cast("decimal(18,2)")).withColumns(
+        {"purchase_id": F.xxhash64("customer_id"), "store": F.lit("web")}).coalesce(1).write.parquet(name)
+    write(rows[:10], f"{folder}/purchases.parquet")
+    assert rfm_jobs.rfm_segments_job(spark, folder).count() == 10
+    write(rows[10:], f"{out_dir}/more")
+    for file in pathlib.Path(f"{out_dir}/more").glob("part-*.parquet"):
+        shutil.copy(file, f"{folder}/purchases.parquet/")
+    assert rfm_jobs.rfm_segments_job(spark, folder).count() == 20
+    assert rfm_jobs.rfm_compute_job(spark, folder).count() == 20
+
+
+def test_timestamp_and_date_columns_keep_their_instant(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = spark.sql("""SELECT 'a' AS customer_id, timestamp'2024-03-01 10:00:00.25 UTC' AS t, date'2024-03-01' AS d,
+                           timestamp_ntz'2024-03-01 10:00:00.25' AS n, '2024-03-01 10:00:00' AS s""")
+        got = [clean_transactions(raw, date_col=c).select(F.unix_micros(c)).first()[0] for c in "tnds"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    noon = 1_709_287_200_000_000
+    assert got == [noon + 250_000, noon + 250_000, noon - 36_000_000_000, noon]
+
+
+def test_recency_counts_from_now_by_default(spark):
+    tx = spark.sql("SELECT 'a' AS customer_id, current_timestamp() - INTERVAL 50 HOURS AS transaction_date, 1 AS amount")
+    assert rfm.rfm_compute(tx).first().recency == 2
