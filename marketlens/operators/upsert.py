@@ -27,11 +27,14 @@ def upsert(
 ) -> DataFrame:
     """Merge ``batch`` into ``current`` by ``key``: the batch record with the largest
     ``order_col`` replaces the whole row (nulls included) or adds one; rows no
-    record names are kept; records with a null key match nothing and are each
-    added as their own row.  Applying the same batch twice gives the same table."""
+    record names are kept; records with a null key match nothing and are each added as
+    their own row, unless ``current`` already holds that very row from an earlier merge.
+    Applying the same batch twice gives the same table."""
     cols = list(columns)
     winners = latest_per_key(batch, key, order_col, cols)
-    null_keyed = batch.filter(F.col(key).isNull()).select(*cols)
+    # exceptAll counts repeats: two equal records without a key stay two rows
+    null_keyed = batch.filter(F.col(key).isNull()).select(*cols).exceptAll(
+        current.filter(F.col(key).isNull()).select(*cols))
     kept = current.select(*cols).join(winners.select(key), key, "left_anti")
     return kept.unionByName(winners).unionByName(null_keyed)
 
@@ -45,7 +48,8 @@ def with_sequential_ids(
     position, and materialised with ``checkpoint`` (range bounds are sampled, so
     the numbering must be read from one materialisation).  Per-partition counts,
     one small row per partition, give each partition's offset; ids are then a
-    lookup in a literal map of those offsets, with no join and no single-task sort.
+    lookup by partition number in a literal array of those offsets, with no join and no
+    single-task sort.
     """
     checkpoint_dir(df.sparkSession)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
@@ -55,13 +59,13 @@ def with_sequential_ids(
         .checkpoint(eager=True)
     )
     part = F.shiftright("_rid", _LOW_BITS)
-    counts = sorted((r["p"], r["n"]) for r in tagged.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect())
+    counts = {r["p"]: r["n"] for r in tagged.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect()}
     offsets, running = [], start
-    for p, n in counts:
-        offsets += [F.lit(p), F.lit(running)]
-        running += n
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
     if not offsets:
         return tagged.drop("_rid").withColumn(id_col, F.lit(None).cast("long"))
-    base = F.element_at(F.create_map(*offsets), part)
+    base = F.get(F.lit(offsets).cast("array<bigint>"), part.cast("int"))
     local = F.col("_rid") - F.shiftleft(part, _LOW_BITS)
     return tagged.withColumn(id_col, (base + local).cast("long")).drop("_rid")

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.upsert import upsert, with_sequential_ids
-from marketlens.plans.ingest_jobs import LEAD_COLUMNS, append_events, merge_lead_feed, run_sql
+from marketlens.plans.ingest_jobs import (
+    CHANNEL_SPEND_SQL,
+    LEAD_COLUMNS,
+    append_events,
+    merge_campaigns,
+    merge_lead_feed,
+    run_sql,
+)
 from marketlens.sources.feeds import parse_lead_feed
 from marketlens.sources.store import MarketingStore
 
@@ -49,7 +57,7 @@ def test_upsert_last_record_wins_whole_row_and_is_idempotent(spark):
     once = upsert(current, batch, "k", "seq", cols)
     rows = sorted((r.k or "", r.a, r.b) for r in once.collect())
     assert rows == [("", "nullkey", "n"), ("x", "last", None), ("y", "old", "old"), ("z", "new", "n")]
-    twice = upsert(once.filter(F.col("k").isNotNull()), batch, "k", "seq", cols)
+    twice = upsert(once, batch, "k", "seq", cols)
     assert sorted((r.k or "", r.a, r.b) for r in twice.collect()) == rows
 
 
@@ -85,3 +93,43 @@ def test_lead_merge_writes_versions_and_quarantine(spark, out_dir):
     assert [(r.lead_id, r.campaign_id, r.stage) for r in rows] == [("L1", "B", "sql")]
     assert run_sql(spark, store, "SELECT count(*) AS n FROM leads WHERE stage = ?", ("sql",)).collect()[0].n == 1
     assert set(LEAD_COLUMNS) == set(store.read("leads").columns)
+
+
+def test_campaign_merge_is_repeatable_fills_defaults_and_reports(spark, out_dir):
+    store = MarketingStore.open(spark, out_dir)
+    batch = spark.createDataFrame(
+        [(1, "A", "old", "email"), (2, "A", "new", "email"), (3, None, "x", None), (4, None, "x", None)],
+        "update_seq long, campaign_id string, name string, channel string")
+    assert merge_campaigns(store, batch).applied == 4
+    once = sorted(map(str, store.read("campaigns").collect()))
+    merge_campaigns(store, batch)
+    assert sorted(map(str, store.read("campaigns").collect())) == once and len(once) == 3
+    row = store.read("campaigns").filter("campaign_id = 'A'").first()
+    assert (row.name, row.start_date, row.end_date, row.budget, row.spend) == ("new", "", "", 0.0, 0.0)
+    report = spark.read.parquet(f"{out_dir}/merge_reports/campaigns-v000001").first()
+    assert (report.applied, report.quarantined) == (4, 0)
+    with pytest.raises(ValueError, match="channel"):
+        merge_campaigns(store, batch.drop("channel"))
+    assert store.versions("campaigns") == [0, 1, 2]
+
+
+def test_structured_and_absent_metadata(spark, out_dir):
+    store = MarketingStore.open(spark, out_dir)
+    events = spark.createDataFrame(
+        [(1, None, "L1", "email_open", "2024-01-01 00:00:00", ("A", 3))],
+        "event_id long, ingested_at timestamp, lead_id string, event_type string, occurred_at string, metadata struct<campaign_id:string,n:int>")
+    append_events(store, events)
+    append_events(store, events.drop("metadata"))
+    assert [r.metadata for r in store.read("events").orderBy("id").collect()] == ['{"campaign_id":"A","n":3}', "{}"]
+    with pytest.raises(ValueError, match="occurred_at"):
+        append_events(store, events.drop("occurred_at"))
+    assert store.read("events").count() == 2
+
+
+def test_channel_spend_statement_counts_each_campaign_once(spark, out_dir):
+    campaigns = spark.createDataFrame([("A", "email", 2000.0), ("B", "email", 3000.0), ("C", "email", 10.0)], "campaign_id string, channel string, spend double")
+    leads = spark.createDataFrame([("A", "won")] * 3 + [("B", "lost"), ("C", "won")], "campaign_id string, stage string")
+    full = [t.select("*", *[F.lit(None).alias(c) for c in names if c not in t.columns]) for t, names in (
+        (campaigns, ["name", "start_date", "end_date", "budget"]), (leads, LEAD_COLUMNS))]
+    store = MarketingStore.open(spark, out_dir, seed=dict(zip(("campaigns", "leads"), full)))
+    assert [tuple(r) for r in run_sql(spark, store, CHANNEL_SPEND_SQL, ("won", 1000.0)).collect()] == [("email", 2, 5000.0, 3)]
