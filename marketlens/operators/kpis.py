@@ -156,7 +156,11 @@ def _cohort_label(period: str) -> Column:
         return utc_week_monday(ts)
     if period == "day":
         return F.date_format(utc_date(ts), "yyyy-MM-dd")
-    raise ValueError("period must be 'month', 'week' or 'day'")
+    if period == "quarter":
+        return F.concat(F.date_format(utc_date(ts), "yyyy"), F.lit("-Q"), F.quarter(utc_date(ts)))
+    if period == "year":
+        return F.date_format(utc_date(ts), "yyyy")
+    raise ValueError("period must be 'year', 'quarter', 'month', 'week' or 'day'")
 
 
 def _cohort_measures(grouped) -> DataFrame:
@@ -234,7 +238,7 @@ def top_k_per_group(
     share of all rows is ranked by many tasks.  ``order`` must be total (end it
     with a key) for the result to be deterministic.
     """
-    salted = df.withColumn("_salt", F.abs(F.hash(*[c for c in df.columns])) % salt_buckets)
+    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(salt_buckets)))
     first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     survivors = salted.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r", "_salt")
     final = Window.partitionBy(*group_cols).orderBy(*order)

@@ -36,7 +36,8 @@ def kpi_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
         "campaign_roi": kpis.campaign_roi(campaigns, leads),
     }
     for name, df in reports.items():
-        df.coalesce(1).write.parquet(f"{out}/reports/{name}")
+        # one row per channel, stage or month fits one file; one per campaign may not
+        (df if name == "campaign_roi" else df.coalesce(1)).write.parquet(f"{out}/reports/{name}")
     snapshot = kpis.dashboard_snapshot(campaigns, leads)
     kpis.snapshot_document(snapshot).coalesce(1).write.text(f"{out}/reports/snapshot_json")
     return snapshot
