@@ -74,12 +74,12 @@ class IndexFamily:
 
     @staticmethod
     def _merged(rows: DataFrame) -> DataFrame:
-        # one row per different stretch: how often it occurs, and one place
-        return rows.groupBy("start", "stretch").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+        # one row per different stretch: how often it occurs
+        return rows.groupBy("start", "stretch").agg(F.sum("n").alias("n"))
 
     def add(self, batch: DataFrame) -> None:
         """Sort a batch's suffixes into an array and merge arrays of equal rank."""
-        rows, rank = batch.select("start", "stretch", F.lit(1).cast("bigint").alias("n"), F.struct("id", "first", "last").alias("place")), 0
+        rows, rank = batch.select("start", "stretch", F.lit(1).cast("bigint").alias("n")), 0
         while rank in self.levels:
             rows, rank = rows.unionByName(self.levels.pop(rank)), rank + 1
         path = scratch_path(self.spark, f"suffixes-{rank}")
@@ -95,11 +95,12 @@ class IndexFamily:
         return self._merged(rows) if len(levels) > 1 else rows
 
 
-def _single_windows(entries: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+def _single_windows(marked: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """Repeated windows (``id``, ``a``, ``b``) of stretches that are not repeated as a whole."""
-    starts = entries.groupBy("start").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 and least = 1")
     slices = F.least(F.ceil(F.col("kinds") / _LARGE), F.lit(length - _START + 1))
-    open_ = entries.join(starts.select("start", slices.alias("slices")), "start").select("start", "slices", "n", "place.*")
+    # one place for each different stretch
+    open_ = marked.filter("kinds > 1 and least = 1").withColumn("slices", slices).groupBy("start", "stretch", "slices", "n").agg(
+        F.min(F.struct("id", "first", "last")).alias("place")).select("start", "slices", "n", "place.*")
     places = open_.groupBy("id").agg(F.collect_list(F.struct("start", "slices", "n", "first", "last")).alias("places"))
 
     def cut(batches):
@@ -179,9 +180,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int = 4) -
         family.add(indexed.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))
     entries = family.entries()
 
-    whole = indexed.join(entries.filter("n > 1").select("start", "stretch"), ["start", "stretch"], "left_semi").select(
+    starts = entries.groupBy("start").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    marked = indexed.join(entries.join(starts, "start").filter("n > 1 or kinds > 1"), ["start", "stretch"])
+
+    whole = marked.filter("n > 1").select(
         "id", F.col("first").cast("bigint").alias("a"), (F.col("last") + length).cast("bigint").alias("b"))
-    found = whole.unionByName(_single_windows(entries, named, length)).groupBy("id").agg(
+    found = whole.unionByName(_single_windows(marked, named, length)).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("a", "b"))).alias("found"))
 
     def merge(found):
