@@ -17,7 +17,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.shingles import mixed
@@ -66,11 +66,18 @@ def suffixes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "start bigint, stretch bigint, id bigint, first int, last int")
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` kept as Parquet in the shared folder, so that later steps don't compute them again."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 class IndexFamily:
     """Sorted arrays of indexed suffixes; the k-th holds 2**k batches or is absent."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark, self.levels = spark, {}
+    def __init__(self):
+        self.levels: dict[int, DataFrame] = {}
 
     @staticmethod
     def _merged(rows: DataFrame) -> DataFrame:
@@ -82,9 +89,7 @@ class IndexFamily:
         rows, rank = batch.select("start", "stretch", F.lit(1).cast("bigint").alias("n")), 0
         while rank in self.levels:
             rows, rank = rows.unionByName(self.levels.pop(rank)), rank + 1
-        path = scratch_path(self.spark, f"suffixes-{rank}")
-        self._merged(rows).sortWithinPartitions("start").write.parquet(path)
-        self.levels[rank] = self.spark.read.parquet(path)
+        self.levels[rank] = _written(self._merged(rows).sortWithinPartitions("start"), f"suffixes-{rank}")
 
     def entries(self) -> DataFrame:
         """All different stretches over all levels."""
@@ -95,12 +100,13 @@ class IndexFamily:
         return self._merged(rows) if len(levels) > 1 else rows
 
 
-def _single_windows(marked: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """Repeated windows (``id``, ``a``, ``b``) of stretches that are not repeated as a whole."""
+def _single_windows(counts: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """Repeated windows (``id``, ``a``, ``b``) of stretches that are not repeated as a whole.
+
+    ``counts`` has one row per different stretch of the starts to compare, with a place where it lies.
+    """
     slices = F.least(F.ceil(F.col("kinds") / _LARGE), F.lit(length - _START + 1))
-    # one place for each different stretch
-    open_ = marked.filter("kinds > 1 and least = 1").withColumn("slices", slices).groupBy("start", "stretch", "slices", "n").agg(
-        F.min(F.struct("id", "first", "last")).alias("place")).select("start", "slices", "n", "place.*")
+    open_ = counts.filter("least = 1").select("start", slices.alias("slices"), "n", "place.*")
     places = open_.groupBy("id").agg(F.collect_list(F.struct("start", "slices", "n", "first", "last")).alias("places"))
 
     def cut(batches):
@@ -114,7 +120,7 @@ def _single_windows(marked: DataFrame, docs: DataFrame, length: int) -> DataFram
                      pa.array([x["first"] for x in p], pa.int32()), pa.array([data[x["first"]:x["last"] + length] for x in p], pa.binary())],
                     names=["start", "slices", "n", "id", "first", "bytes"])
 
-    pieces = docs.select("id", "text").join(places, "id").mapInArrow(
+    pieces = docs.join(places, "id").mapInArrow(
         cut, "start bigint, slices bigint, n bigint, id bigint, first int, bytes binary")
     # a start that very many different stretches share is divided: each part compares some of the windows
     parts = pieces.withColumn("part", F.explode(F.expr("sequence(0L, slices - 1)")))
@@ -170,23 +176,29 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int = 4) -
     ``doc_id`` identifies a text, and a row that occurs twice is repeated as a whole; rows
     without one take no part.  The corpus goes through the index in ``batches`` batches.
     """
-    spark = docs.sparkSession
     named = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    path = scratch_path(spark, "suffixes")
-    suffixes(named.filter("id is not null"), length).write.parquet(path)  # read for every batch, and at the end
-    indexed = spark.read.parquet(path)
-    family = IndexFamily(spark)
+    indexed = _written(suffixes(named.filter("id is not null"), length), "suffixes")  # read for every batch, and at the end
+    family = IndexFamily()
     for k in range(batches):
         family.add(indexed.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))
     entries = family.entries()
 
-    starts = entries.groupBy("start").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-    marked = indexed.join(entries.join(starts, "start").filter("n > 1 or kinds > 1"), ["start", "stretch"])
-
-    whole = marked.filter("n > 1").select(
-        "id", F.col("first").cast("bigint").alias("a"), (F.col("last") + length).cast("bigint").alias("b"))
-    found = whole.unionByName(_single_windows(marked, named, length)).groupBy("id").agg(
+    # starts that occur once are done with; where all stretches of a start are equal, they are repeated as a whole
+    starts = _written(family.entries().groupBy("start").agg(
+        F.count("*").alias("kinds"), F.min("n").alias("least"), F.sum("n").alias("total")).filter("total > 1").drop("total"), "starts")
+    marked = indexed.join(starts, "start")
+    several = _written(marked.filter("kinds > 1"), "several")
+    counts = _written(several.groupBy("start", "stretch", "kinds", "least").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("place")), "counts")
+    copies = several.join(counts.filter("n > 1").select("start", "stretch"), ["start", "stretch"])
+
+    stretch = ["id", F.col("first").cast("bigint").alias("a"), (F.col("last") + length).cast("bigint").alias("b")]
+    whole = marked.filter("kinds = 1").select(*stretch).unionByName(copies.select(*stretch))
+    # both joins with the texts read the same shuffle
+    texts = named.filter("id is not null")
+    found = whole.unionByName(_single_windows(counts, texts, length)).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("a", "b"))).alias("found"))
+    unnamed = named.filter("id is null").withColumn("found", F.lit(None).cast(found.schema["found"].dataType))
 
     def merge(found):
         runs: list[int] = []
@@ -197,7 +209,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int = 4) -
                 runs += [span["a"], span["b"]]
         return (runs,)
 
-    return map_texts(named.join(found, "id", "left"), lambda: merge, {"passages": "array<bigint>"}, inputs=("found",), drop=("found",)).withColumnRenamed(
+    return map_texts(texts.join(found, "id", "left").unionByName(unnamed), lambda: merge, {"passages": "array<bigint>"}, inputs=("found",), drop=("found",)).withColumnRenamed(
         "id", "doc_id")
 
 
