@@ -20,6 +20,7 @@ from marketlens.functions.timeparse import parse_iso_date, utc_date
 from marketlens.operators.events import typed_events
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sequences import with_previous
+from marketlens.session import checkpoint_dir
 
 START, CONVERSION, NO_CONVERSION = "(start)", "(conversion)", "(null)"
 
@@ -38,11 +39,9 @@ def touches(events: DataFrame) -> DataFrame:
     ).withColumn("day", utc_date(F.col("event_time")))
 
 
-def _credit(conv: DataFrame, credited: DataFrame) -> DataFrame:
-    """Sum credits per campaign; conversions without a touch go to a null campaign."""
-    rows = conv.join(credited, "lead_id", "left").select(
-        F.col("campaign_id"), F.coalesce(F.col("share"), F.lit(1.0)).alias("share"), "deal")
-    return rows.groupBy("campaign_id").agg(
+def _sum_credit(shares: DataFrame) -> DataFrame:
+    """Conversions and revenue per campaign; conversions without a touch have a null campaign."""
+    return shares.groupBy("campaign_id").agg(
         F.sum("share").alias("conversions"), F.sum(F.col("share") * F.col("deal")).alias("revenue"))
 
 
@@ -57,21 +56,28 @@ def single_touch(leads: DataFrame, events: DataFrame, which: str = "first") -> D
     conv = conversions(leads)
     chosen = per_day.join(conv.select("lead_id", "conv_day"), "lead_id").filter(
         F.col("day") <= F.col("conv_day")).groupBy("lead_id").agg(pick("t").alias("t"))
-    credited = chosen.select("lead_id", F.col("t.campaign_id").alias("campaign_id"), F.lit(1.0).alias("share"))
-    return _credit(conv, credited)
+    credited = chosen.select("lead_id", F.col("t.campaign_id").alias("campaign_id"))
+    return _sum_credit(conv.join(credited, "lead_id", "left").withColumn("share", F.lit(1.0)))
 
 
 def linear(leads: DataFrame, events: DataFrame) -> DataFrame:
     """Split each conversion and its deal value equally over its touches up to the
-    conversion day; several touches of one campaign add up."""
+    conversion day; several touches of one campaign add up.
+
+    A lead with a large share of all touches has many (day, campaign) rows, so these
+    meet their conversion through a lookup that spreads a hot key."""
+    checkpoint_dir(leads.sparkSession)
     per_day = touches(events).groupBy("lead_id", "day", "campaign_id").agg(F.count("*").alias("n"))
     conv = conversions(leads)
-    mine = per_day.join(conv.select("lead_id", "conv_day"), "lead_id").filter(F.col("day") <= F.col("conv_day"))
-    per_campaign = mine.groupBy("lead_id", "campaign_id").agg(F.sum("n").alias("n"))
+    mine = lookup_join(per_day, conv.select("lead_id", "conv_day"), "lead_id").filter(F.col("day") <= F.col("conv_day"))
+    per_campaign = mine.groupBy("lead_id", "campaign_id").agg(F.sum("n").alias("n")).checkpoint()
     totals = per_campaign.groupBy("lead_id").agg(F.sum("n").alias("k"))
-    credited = per_campaign.join(totals, "lead_id").select(
-        "lead_id", "campaign_id", (F.col("n") / F.col("k")).alias("share"))
-    return _credit(conv, credited)
+    worth = conv.join(totals, "lead_id", "left").select("lead_id", "deal", "k")
+    touched = lookup_join(per_campaign, worth.filter("k is not null"), "lead_id").select(
+        "campaign_id", (F.col("n") / F.col("k")).alias("share"), "deal")
+    untouched = worth.filter("k is null").select(
+        F.lit(None).cast("string").alias("campaign_id"), F.lit(1.0).alias("share"), "deal")
+    return _sum_credit(touched.unionByName(untouched))
 
 
 def channel_transitions(campaigns: DataFrame, leads: DataFrame, events: DataFrame) -> DataFrame:

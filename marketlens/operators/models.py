@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.timeparse import instant_micros, parse_created_time, utc_month
 from marketlens.operators.events import EVENT_TYPES, typed_events
+from marketlens.operators.joins import lookup_join
 from marketlens.session import checkpoint_dir
 
 SEED = 7
@@ -33,7 +34,7 @@ def _target_encode(train: DataFrame, full: DataFrame, key: str, label: str, prio
     overall = train.agg(F.avg(label).alias("p")).collect()[0]["p"] or 0.0
     stats = train.groupBy(key).agg(F.sum(label).alias("_s"), F.count("*").alias("_n")).select(
         key, ((F.col("_s") + F.lit(prior_weight * overall)) / (F.col("_n") + F.lit(prior_weight))).alias(f"te_{key}"))
-    return full.join(stats, key, "left").withColumn(f"te_{key}", F.coalesce(F.col(f"te_{key}"), F.lit(overall)))
+    return lookup_join(full, stats, key, "left").withColumn(f"te_{key}", F.coalesce(F.col(f"te_{key}"), F.lit(overall)))
 
 
 def _fit_logistic(train: DataFrame, features: list[str], label: str, reg: float = 0.01):

@@ -64,6 +64,19 @@ def test_first_last_linear(spark):
                    None: (2.0, 50.0)}
 
 
+def test_linear_with_one_dominant_lead(spark):
+    leads = spark.createDataFrame([("hot", 1, "2024-03-01", 300.0), ("cold", 1, "2024-03-01", 10.0)],
+                                  "lead_id string, converted int, converted_at string, deal_value double")
+    rows = [(i, "hot", "page_view", f"2024-02-{i % 28 + 1:02d} 08:00:00", f'{{"campaign_id":"C{i % 3}"}}')
+            for i in range(3000)] + [(3000, "cold", "page_view", "2024-02-01 08:00:00", '{"campaign_id":"C0"}')]
+    events = spark.createDataFrame(rows, "event_id long, lead_id string, event_type string, occurred_at string, "
+                                         "metadata string")
+    got = {r.campaign_id: (round(r.conversions, 9), round(r.revenue, 6))
+           for r in attribution.linear(leads, events).collect()}
+    third = round(1 / 3, 9)
+    assert got == {"C0": (round(1 + 1 / 3, 9), 110.0), "C1": (third, 100.0), "C2": (third, 100.0)}
+
+
 def test_removal_effects_two_channel_chain():
     rows = [("(start)", "a", 10), ("a", "(conversion)", 5), ("a", "(null)", 5), ("(start)", "b", 10),
             ("b", "(null)", 10)]
