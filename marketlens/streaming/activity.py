@@ -3,7 +3,8 @@
 Every job reads Parquet files as they arrive in a source folder, keeps its
 progress in a checkpoint folder (offsets and state), and runs with the
 ``availableNow`` trigger: it processes what has arrived and stops, and a later
-run with the same checkpoint resumes exactly where it stopped.
+run with the same checkpoint resumes exactly where it stopped.  A micro-batch
+takes ``files_per_batch`` files; more make fewer, larger batches.
 
 Outputs are exactly-once and write-once: each micro-batch writes a new attempt
 folder under its batch id (``sources.outputs``), and readers use the first
@@ -123,9 +124,10 @@ def _timed(stream: DataFrame) -> DataFrame:
         .dropDuplicatesWithinWatermark(["event_id"])
 
 
-def event_counts_tumbling(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def event_counts_tumbling(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                          files_per_batch: int = 1) -> DataFrame:
     """Hourly event counts per exact event type over event time; returns the window table."""
-    counts = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA)).groupBy(
+    counts = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).groupBy(
         F.window("event_time", "1 hour"), "event_type").agg(F.count("*").alias("events"))
     flat = counts.select(F.col("window.start").alias("window_start"), "event_type", "events")
     run_batches(flat, changelog_writer(f"{out_dir}/changelog"), checkpoint)
@@ -135,12 +137,13 @@ def event_counts_tumbling(spark: SparkSession, source_dir: str, out_dir: str, ch
     return spark.read.parquet(path)
 
 
-def engagement_sliding(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def engagement_sliding(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                       files_per_batch: int = 1) -> DataFrame:
     """24-hour windows sliding hourly: opens, clicks and distinct engaged leads.
 
     The stream keeps one row per (window, lead); the distinct lead count is taken
     over the changelog's current rows."""
-    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA)).filter(
+    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).filter(
         F.col("event_type").isin("email_open", "email_click"))
     per_lead = e.groupBy(F.window("event_time", "24 hours", "1 hour"), "lead_id").agg(
         F.count(F.when(F.col("event_type") == "email_open", True)).alias("opens"),
@@ -154,9 +157,10 @@ def engagement_sliding(spark: SparkSession, source_dir: str, out_dir: str, check
         F.count("lead_id").alias("leads"))
 
 
-def daily_active_leads(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def daily_active_leads(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                       files_per_batch: int = 1) -> DataFrame:
     """Daily active leads and engagement events, kept by a stream; writes the daily table."""
-    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA)).filter(
+    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).filter(
         F.col("event_type").isin(list(ENGAGEMENT_TYPES)) & F.col("lead_id").isNotNull())
     pairs = e.groupBy(F.window("event_time", "1 day"), "lead_id").agg(F.count("*").alias("events")).select(
         utc_date(F.col("window.start")).alias("day"), "lead_id", "events")
@@ -169,10 +173,11 @@ def daily_active_leads(spark: SparkSession, source_dir: str, out_dir: str, check
     return spark.read.parquet(path)
 
 
-def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                        files_per_batch: int = 1) -> DataFrame:
     """Running per-campaign email totals and rates; each event counts once however often
     it is redelivered (copies share their arrival time, which bounds the dedup state)."""
-    s = read_arrivals(spark, source_dir, ACTIVITY_SCHEMA)
+    s = read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)
     e = s.select("event_id", "event_type", "ingested_at",
                  metadata_struct(F.col("metadata")).getField("campaign_id").alias("campaign_id")).withWatermark(
         "ingested_at", "1 hour").dropDuplicatesWithinWatermark(["event_id"]).filter(
@@ -190,7 +195,8 @@ _SESSION_OUT = "lead_id string, start_us long, end_us long, events long, deleted
 _SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
 
 
-def lead_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def lead_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                  files_per_batch: int = 1) -> DataFrame:
     """Per-lead engagement sessions with a 30-minute inactivity gap (events exactly 30
     minutes apart share a session), kept by per-lead state under the watermark.
 
@@ -231,7 +237,7 @@ def lead_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
         if rows:
             yield pd.DataFrame(rows, columns=["lead_id", "start_us", "end_us", "events", "deleted"])
 
-    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA)).filter(
+    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).filter(
         F.col("event_type").isin(list(ENGAGEMENT_TYPES)) & F.col("lead_id").isNotNull())
     sessions = e.select("lead_id", "event_time", F.unix_micros("event_time").alias("us")).groupBy(
         "lead_id").applyInPandasWithState(update, _SESSION_OUT, _SESSION_STATE, "update",
@@ -242,25 +248,26 @@ def lead_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
                           F.timestamp_micros("end_us").alias("session_end"), F.col("events").cast("bigint"))
 
 
-def ingest_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str) -> DataFrame:
+def ingest_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
+                  files_per_batch: int = 1) -> DataFrame:
     """Append arriving activity rows to the events table with ids 1..N and no gaps.
 
-    Each batch numbers its rows after the rows of all earlier batches, read from a
-    one-row-per-batch ledger, so a replayed batch gets the same ids."""
+    Each batch numbers its rows after those of all earlier batches.  Their total stands in
+    the ledger entry of the batch before it, so a replayed batch gets the same ids."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = 0
-        ledger = read_committed(spark, f"{table_dir}/ledger", "batch_id")
-        if ledger is not None:
-            earlier = int(ledger.filter(F.col("batch_id") < batch_id).agg(F.sum("rows")).collect()[0][0] or 0)
+        if batch_id > 0:
+            ledger = committed_attempt(spark, f"{table_dir}/ledger/batch_id={batch_id - 1}")
+            earlier = spark.read.parquet(ledger).first()["total"]
         rows = batch.select("event_id", "ingested_at", "lead_id", "event_type", "occurred_at",
                             F.coalesce(F.col("metadata"), F.lit("{}")).alias("metadata"))
         numbered = with_sequential_ids(rows, ["ingested_at", "event_id"], start=earlier + 1).select(
             "id", "lead_id", "event_type", "occurred_at", "metadata")
         written = write_attempt(numbered, f"{table_dir}/data/batch_id={batch_id}")
         n = spark.read.parquet(written).count()
-        write_attempt(spark.createDataFrame([(n,)], "rows long"), f"{table_dir}/ledger/batch_id={batch_id}")
+        write_attempt(spark.createDataFrame([(n, earlier + n)], "rows long, total long"), f"{table_dir}/ledger/batch_id={batch_id}")
 
-    run_batches(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA), handle, checkpoint, mode="append")
+    run_batches(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch), handle, checkpoint, mode="append")
     return read_committed(spark, f"{table_dir}/data", "batch_id").drop("batch_id")
 
 
@@ -277,7 +284,8 @@ def _merge_by_sequence(current: DataFrame, records: DataFrame) -> DataFrame:
     return winners.unionByName(both.filter(F.col("lead_id").isNull()))
 
 
-def upsert_leads(spark: SparkSession, source_dir: str, seed: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+def upsert_leads(spark: SparkSession, source_dir: str, seed: DataFrame, table_dir: str, checkpoint: str,
+                 files_per_batch: int = 1) -> DataFrame:
     """Apply the arriving lead feed to the lead table, batch by batch.
 
     Version ``v=0`` is the seed table; batch ``n`` reads version ``n`` and writes
@@ -293,7 +301,7 @@ def upsert_leads(spark: SparkSession, source_dir: str, seed: DataFrame, table_di
         records = valid.select(*LEAD_COLUMNS, F.col("update_seq").alias("_seq"))
         write_attempt(_merge_by_sequence(current, records), f"{table_dir}/v={batch_id + 1}")
 
-    run_batches(read_arrivals(spark, source_dir, FEED_SCHEMA), handle, checkpoint, mode="append")
+    run_batches(read_arrivals(spark, source_dir, FEED_SCHEMA, files_per_batch), handle, checkpoint, mode="append")
     return latest_lead_version(spark, table_dir)
 
 
