@@ -5,6 +5,7 @@ redelivered copies."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,24 @@ def test_campaign_totals_count_copies_once(spark, out_dir):
     totals = activity.campaign_engagement(spark, f"{src}/*", f"{out_dir}/out", f"{out_dir}/ck").collect()
     r = totals[0]
     assert (r.campaign_id, r.sent, r.opens, r.clicks, r.open_rate_pct) == ("CMP-1", 1, 2, 1, 200.0)
+
+
+def test_sliding_windows_count_opens_clicks_and_leads(spark, out_dir):
+    src = f"{out_dir}/src"
+    _stage(spark, src, "f1", FIRST)
+    _stage(spark, src, "f2", SECOND)
+    rows = activity.engagement_sliding(spark, f"{src}/*", f"{out_dir}/out", f"{out_dir}/ck").collect()
+    got = [(r.opens, r.clicks, r.leads) for r in sorted(rows, key=lambda r: r.window_start)]
+    # two opens at 9:00 and one click at 10:20: the first window ends before the click, the last starts after the opens
+    assert got == [(2, 0, 2)] + [(2, 1, 2)] * 23 + [(0, 1, 1)]
+
+
+def test_a_batch_takes_as_many_files_as_asked(spark, out_dir):
+    src = f"{out_dir}/src"
+    _stage(spark, src, "f1", FIRST)
+    _stage(spark, src, "f2", SECOND)
+    for files, batches in ((1, 2), (2, 1)):
+        table = f"{out_dir}/by-{files}"
+        events = activity.ingest_events(spark, f"{src}/*", table, f"{out_dir}/ck-{files}", files_per_batch=files)
+        assert sorted(r.id for r in events.collect()) == list(range(1, 9))
+        assert sum(name.startswith("batch_id=") for name in os.listdir(f"{table}/data")) == batches
