@@ -36,8 +36,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with the subword ids of their texts."""
-    return subwords.encode(docs, subwords.read_model())
+    """Documents with the subword ids of their texts, and whether decoding them restores the text."""
+    return subwords.encode_and_decode(docs, subwords.read_model()).drop("decoded")
 
 
 STAGES = [

@@ -76,9 +76,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, its subword ids and their number."""
+    """Per document, its subword ids and their number, the text they decode to, and whether it equals the document's."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
-    return subwords.encode(docs, subwords.read_model()).drop("text")
+    return subwords.encode_and_decode(docs, subwords.read_model()).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,6 +152,26 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     return map_texts(docs, make, {"token_ids": "array<int>", "n_tokens": "bigint"})
 
 
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``n_tokens``, the text ``decoded`` from the ids, and whether it is ``restored``.
+
+    A null text has no ids, no decoded text and a null ``restored``.
+    """
+    def make():
+        transducer = compiled(model)
+
+        def run(text):
+            if text is None:
+                return None, 0, None, None
+            ids = transducer.encode(text)
+            decoded = transducer.decode(ids)
+            return ids, len(ids), decoded, decoded == text
+
+        return run
+
+    return map_texts(docs, make, {"token_ids": "array<int>", "n_tokens": "bigint", "decoded": "string", "restored": "boolean"})
+
+
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` with ``decoded``, the text of ``token_ids``; null for null.
 

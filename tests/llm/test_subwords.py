@@ -4,7 +4,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from marketlens.llm import subwords
+from marketlens.llm import jobs, subwords
 
 TEXTS = ["Hello world", " two  spaces   here ", "tab\tline\n\nend", "漢字かな 😀 ü", "", "a", " ", "internationalisation antidisestablishmentarianism",
          "def f(x):\n    return {'a': 1}", "aaaaaaaaaaaaaaaaaaaaaaaaa", "Ciónciasdo ñdoja; Höhe über 1234567890", "\x00\x7f", "x" * 3000]
@@ -37,6 +37,15 @@ def test_round_trip(documents, model):
     assert subwords.encode(documents([]), model).count() == 0
 
 
+def test_job_decodes_what_it_encodes(spark, documents, tmp_path):
+    texts = ["Hello world", "漢字 😀", "", "a mark \u2581 of its own", None]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.document_tokens(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [r.decoded for r in rows] == [*texts[:3], "a mark   of its own", None]
+    assert [r.restored for r in rows] == [True, True, True, False, None]
+    assert [r.n_tokens for r in rows] == [len(r.token_ids or []) for r in rows]
+
+
 def test_cheapest_path_without_merges(model):
     transducer = subwords.Transducer(model)
     transducer.merges = False
