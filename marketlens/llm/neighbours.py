@@ -6,15 +6,14 @@ neighbours of each other, so each round joins these groups with their vectors, c
 inside the tasks and keeps every vector's best.  A query walks the graph from its own vertex or
 from random ones, each round expanding the nearest vertices seen so far.
 
-Graph and walk use vectors rounded to 8 bits; results are scored on the original ones.  One more
-coordinate gives all vectors the same length, so that a larger inner product means nearer.
-Equal vectors are one vertex.
+Rounds go on until they hardly change the graph, and a walk until all the vertices it keeps are
+expanded.  One more coordinate gives all vectors the same length, so that a larger inner product
+means nearer; products are summed in double precision, since those of near copies and of vectors
+much shorter than the longest differ little.  Equal vectors are one vertex.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -41,26 +40,21 @@ def vertices(vectors: DataFrame, copies: int) -> DataFrame:
     return first.join(ids.groupBy("id").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "id").checkpoint()
 
 
-def _rounded(points: DataFrame) -> DataFrame:
-    """``id`` and ``code``: the vector with its extra coordinate, in 8 bits each."""
+def _scaled(points: DataFrame) -> DataFrame:
+    """``id`` and ``code``: the vector in single precision, the longest having length 1."""
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    most = points.agg(F.max(squares).alias("square")).first()["square"] or 1.0
+    longest = (points.agg(F.max(squares).alias("square")).first()["square"] or 1.0) ** 0.5
 
     def run(batches):
         for batch in batches:
-            codes = []
-            for v in batch.column(1):
-                v = np.array(v.as_py())
-                v = np.append(v, math.sqrt(max(0.0, most - v @ v))) / math.sqrt(most)
-                codes.append(np.clip(np.round(v * _scale(len(v))), -127, 127).astype(np.int8).tobytes())
+            codes = [(np.array(v.as_py()) / longest).astype(np.float32).tobytes() for v in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["id", "code"])
 
     return points.select("id", "vector").mapInArrow(run, "id bigint, code binary")
 
 
-def _scale(dimensions: int) -> float:
-    """Steps per unit of length: four standard deviations of an even vector's coordinate fill the range."""
-    return 127 * max(1.0, math.sqrt(dimensions) / 4)
+def _vectors(codes: list[bytes]) -> np.ndarray:
+    return np.stack([np.frombuffer(c, np.float32) for c in codes]).astype(np.float64)
 
 
 def _compared(groups: DataFrame, best: int) -> DataFrame:
@@ -69,12 +63,13 @@ def _compared(groups: DataFrame, best: int) -> DataFrame:
     ``groups`` has ``group``, ``id``, ``code`` and ``worst``.  Groups are small by construction.
     """
     def nearest(ids, codes, worst):
-        ids, x = np.array(ids), np.stack([np.frombuffer(c, np.int8) for c in codes]).astype(np.float32)
-        scores = x @ x.T
+        ids, x = np.array(ids), _vectors(codes)
+        evened = np.sqrt(np.maximum(0.0, 1 - (x * x).sum(axis=1)))
+        scores = x @ x.T + np.outer(evened, evened)
         scores[ids[:, None] == ids] = -np.inf
         top = np.argpartition(-scores, min(best, len(ids) - 1), axis=1)[:, :best]
         found = np.take_along_axis(scores, top, 1)
-        rows, columns = np.nonzero(found > np.array(worst, np.float32)[:, None])
+        rows, columns = np.nonzero(found > np.array(worst)[:, None])
         return ids[rows], ids[top[rows, columns]], found[rows, columns]
 
     def run(batches):
@@ -93,31 +88,36 @@ def _compared(groups: DataFrame, best: int) -> DataFrame:
             yield from _edges([nearest(*held)])
 
     return groups.select("group", "id", "code", "worst").repartition("group").sortWithinPartitions("group").mapInArrow(
-        run, "id bigint, other bigint, score float")
+        run, "id bigint, other bigint, score double")
 
 
 def _edges(parts):
     if parts:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([p[i] for p in parts]), t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float32()))],
+            [pa.array(np.concatenate([p[i] for p in parts]), t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
             names=["id", "other", "score"])
 
 
 def _top(edges: DataFrame, degree: int) -> DataFrame:
+    """Each vertex's ``degree`` best edges; ``new`` is true for those that only comparisons since the last round found."""
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))
-    return edges.distinct().withColumn("place", place).filter(F.col("place") <= degree).drop("place")
+    # sums may differ in their last bits from group to group
+    return edges.groupBy("id", "other").agg(F.max("score").alias("score"), F.min("new").alias("new")).withColumn("place", place).filter(F.col("place") <= degree).drop("place")
+
 
+def build_graph(codes: DataFrame, degree: int = DEGREE, settled: float = 0.001) -> DataFrame:
+    """``id``, ``other`` and ``score`` of each vertex's nearest known vertices.
 
-def build_graph(codes: DataFrame, degree: int = DEGREE, rounds: int = 7) -> DataFrame:
-    """``id``, ``other`` and ``score`` of each vertex's nearest known vertices."""
+    Rounds end when one changes no more than the share ``settled`` of all edges.
+    """
     count = codes.count()
     blocks = max(1, count // _BLOCK)
-    none = F.lit(-float("inf")).cast("float").alias("worst")
+    none = F.lit(-float("inf")).alias("worst")
     # two random deals, so that the first graph hangs together
     deals = codes.select("id", "code", none, F.explode(F.array(*[F.lit(k) for k in range(2)])).alias("deal"))
     starts = deals.withColumn("group", F.pmod(F.xxhash64("id", "deal"), F.lit(blocks)) * 2 + F.col("deal"))
-    graph = _top(_compared(starts, degree // 2), degree).checkpoint()
-    for _ in range(rounds if count > _BLOCK else 0):
+    graph = _top(_compared(starts, degree // 2).withColumn("new", F.lit(True)), degree).checkpoint()
+    while count > _BLOCK and graph.filter("new").count() > settled * count * degree:
         worst = graph.groupBy("id").agg(F.when(F.count("*") >= degree, F.min("score")).alias("worst"))
         points = codes.join(worst, "id", "left").withColumn("worst", F.coalesce("worst", none))
         # of those that point at a vertex, a random few: a popular one may have very many
@@ -125,17 +125,18 @@ def build_graph(codes: DataFrame, degree: int = DEGREE, rounds: int = 7) -> Data
         back = graph.select(F.col("other").alias("group"), "id").withColumn("place", place).filter(F.col("place") <= degree).drop("place")
         around = graph.select(F.col("id").alias("group"), F.col("other").alias("id")).unionByName(back).distinct()
         found = _compared(around.join(points, "id"), 3)
-        graph = _top(graph.unionByName(found), degree).checkpoint()
-    return graph
+        known = graph.withColumn("new", F.lit(False))
+        graph = _top(known.unionByName(found.withColumn("new", F.lit(True))), degree).checkpoint()
+    return graph.drop("new")
 
 
 def search(
-    points: DataFrame, codes: DataFrame, graph: DataFrame, queries: DataFrame, k: int, width: int = 320, steps: int = 6, each: int = 40,
+    points: DataFrame, codes: DataFrame, graph: DataFrame, queries: DataFrame, k: int, width: int = 320, each: int = 40,
 ) -> DataFrame:
     """The ``k`` nearest found for each query (``query_id``, ``start``): ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``start`` is the vertex that holds the query's own vector; its own ``query_id`` is no answer.
-    Each of ``steps`` rounds expands the ``each`` nearest vertices not expanded yet, of the ``width`` nearest seen.
+    Each step expands the ``each`` nearest vertices not expanded yet, of the ``width`` nearest seen, until none is left.
     """
     asked = queries.join(codes.select(F.col("id").alias("start"), F.col("code").alias("query")), "start").select("query_id", "start", "query").checkpoint()
     ways = graph.select("id", "other").join(codes.select(F.col("id").alias("other"), "code"), "other").groupBy("id").agg(
@@ -144,22 +145,20 @@ def search(
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                x = np.stack([np.frombuffer(w["code"], np.int8) for w in row["ways"]]).astype(np.float32)
-                q = np.frombuffer(row["query"], np.int8).astype(np.float32)
-                n = len(x)
-                # the last coordinate evens out lengths; a query has none
+                near = _vectors([w["code"] for w in row["ways"]]) @ _vectors([row["query"]])[0]
+                n = len(near)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["query_id"]] * n, pa.int64()), pa.array([w["other"] for w in row["ways"]], pa.int64()),
-                     pa.array(x[:, :-1] @ q[:-1], pa.float32())], names=["query_id", "id", "near"])
+                     pa.array(near, pa.float64())], names=["query_id", "id", "near"])
 
-    seen = asked.select("query_id", F.col("start").alias("id"), F.lit(float("inf")).cast("float").alias("near"), F.lit(0).alias("done"))
+    seen = asked.select("query_id", F.col("start").alias("id"), F.lit(float("inf")).alias("near"), F.lit(0).alias("done"))
     by_query = Window.partitionBy("query_id").orderBy(F.desc("near"), "id")
-    for _ in range(steps):
+    while not seen.filter("done = 0").isEmpty():
         turn = Window.partitionBy("query_id", "done").orderBy(F.desc("near"), "id")
         marked = seen.withColumn("turn", F.when(F.col("done") == 0, F.row_number().over(turn))).withColumn(
             "now", F.coalesce(F.col("turn") <= each, F.lit(False))).drop("turn").checkpoint()
         steps_now = marked.filter("now").select("query_id", "id").join(asked.select("query_id", "query"), "query_id").join(ways, "id")
-        reached = steps_now.select("query_id", "query", "ways").mapInArrow(run, "query_id bigint, id bigint, near float")
+        reached = steps_now.select("query_id", "query", "ways").mapInArrow(run, "query_id bigint, id bigint, near double")
         merged = marked.select("query_id", "id", "near", F.when(F.col("now"), 1).otherwise(F.col("done")).alias("done")).unionByName(
             reached.withColumn("done", F.lit(0))).groupBy("query_id", "id").agg(F.max("near").alias("near"), F.max("done").alias("done"))
         seen = merged.withColumn("place", F.row_number().over(by_query)).filter(F.col("place") <= width).drop("place").checkpoint()
@@ -179,7 +178,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """
     checkpoint_dir(vectors.sparkSession)
     points = vertices(vectors, k + 1)
-    codes = _rounded(points).checkpoint()
+    codes = _scaled(points).checkpoint()
     vector = vectors.filter(queries & usable()).select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector"))
     asked = vector.join(points.select("vector", F.col("id").alias("start")), "vector").select("query_id", "start").distinct()
     return search(points, codes, build_graph(codes), asked, k)

@@ -30,3 +30,17 @@ def test_recall_against_brute_force(spark):
     found = neighbours.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0, k=10).collect()
     hits = sum(r.vec_id in {i for _, i in by_hand(rows, r.query_id, 10)} for r in found)
     assert len(found) == 300 and hits >= 270
+
+
+@pytest.mark.parametrize("sort", ["one much longer", "near copies"])
+def test_recall_where_products_differ_little(spark, sort):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(1500, 24))
+    if sort == "near copies":
+        x = x[0] + 0.001 * x
+    else:
+        x[7] *= 300
+    rows = [(i, v.tolist()) for i, v in enumerate(x.astype(np.float32))]
+    found = neighbours.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0, k=10).collect()
+    hits = sum(r.vec_id in {i for _, i in by_hand(rows, r.query_id, 10)} for r in found)
+    assert len(found) == 300 and hits >= 270
