@@ -7,7 +7,8 @@ indexed suffix stands for a stretch of neighbouring windows and carries a hash o
 
 New batches are sorted into arrays of their own; arrays of equal rank are merged, and equal
 suffixes counted, as in a binary counter.  Stretches that occur twice are repeated as a whole.
-Where only the start is equal, the windows of the stretches are compared one by one.
+Where only the start is equal, the windows of the stretches are compared one by one: in one task,
+or, where very many different stretches share the start, by counting each window over all tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shingles import mixed
 from marketlens.llm.texts import map_texts
+from marketlens.operators.joins import lookup_join
 from marketlens.session import scratch_path
 
 LENGTH = 200
@@ -100,14 +102,9 @@ class IndexFamily:
         return self._merged(rows) if len(levels) > 1 else rows
 
 
-def _single_windows(counts: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """Repeated windows (``id``, ``a``, ``b``) of stretches that are not repeated as a whole.
-
-    ``counts`` has one row per different stretch of the starts to compare, with a place where it lies.
-    """
-    slices = F.least(F.ceil(F.col("kinds") / _LARGE), F.lit(length - _START + 1))
-    open_ = counts.filter("least = 1").select("start", slices.alias("slices"), "n", "place.*")
-    places = open_.groupBy("id").agg(F.collect_list(F.struct("start", "slices", "n", "first", "last")).alias("places"))
+def _pieces(places: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """The bytes of the stretches in ``places`` (``start``, ``n``, ``id``, ``first``, ``last``), one row each."""
+    by_text = places.groupBy("id").agg(F.collect_list(F.struct("start", "n", "first", "last")).alias("places"))
 
     def cut(batches):
         for batch in batches:
@@ -115,56 +112,93 @@ def _single_windows(counts: DataFrame, docs: DataFrame, length: int) -> DataFram
                 data = row["text"].encode("utf-8", "surrogatepass")
                 p = row["places"]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x["start"] for x in p], pa.int64()), pa.array([x["slices"] for x in p], pa.int64()),
-                     pa.array([x["n"] for x in p], pa.int64()), pa.array([row["id"]] * len(p), pa.int64()),
-                     pa.array([x["first"] for x in p], pa.int32()), pa.array([data[x["first"]:x["last"] + length] for x in p], pa.binary())],
-                    names=["start", "slices", "n", "id", "first", "bytes"])
+                    [pa.array([x["start"] for x in p], pa.int64()), pa.array([x["n"] for x in p], pa.int64()),
+                     pa.array([row["id"]] * len(p), pa.int64()), pa.array([x["first"] for x in p], pa.int32()),
+                     pa.array([data[x["first"]:x["last"] + length] for x in p], pa.binary())],
+                    names=["start", "n", "id", "first", "bytes"])
+
+    return docs.join(by_text, "id").mapInArrow(cut, "start bigint, n bigint, id bigint, first int, bytes binary")
 
-    pieces = docs.join(places, "id").mapInArrow(
-        cut, "start bigint, slices bigint, n bigint, id bigint, first int, bytes binary")
-    # a start that very many different stretches share is divided: each part compares some of the windows
-    parts = pieces.withColumn("part", F.explode(F.expr("sequence(0L, slices - 1)")))
 
+def _joined(found) -> pa.RecordBatch:
+    """Windows (``id``, ``a``, ``b``) with those that follow each other and touch made one."""
+    rows = []
+    for doc, a, b in found:
+        if rows and rows[-1][0] == doc and rows[-1][1] <= a <= rows[-1][2]:
+            rows[-1][2] = max(b, rows[-1][2])
+        else:
+            rows.append([doc, a, b])
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names=["id", "a", "b"])
+
+
+def _compared_by_start(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of ``pieces``; all pieces of a start are compared in one task."""
     def repeated(held):
         hashes = np.concatenate([h for _, _, h in held])
         values, counts = np.unique(hashes, return_counts=True)
         many = counts[np.searchsorted(values, hashes)] > 1
         done = 0
-        for doc, at, own in held:
+        for doc, first, own in held:
             here = many[done:done + len(own)]
             done += len(own)
             if doc is not None:
-                for k in at[here]:
-                    yield doc, int(k), int(k) + length
-
-    def joined(found):
-        rows = []
-        for doc, a, b in found:
-            if rows and rows[-1][0] == doc and rows[-1][1] <= a <= rows[-1][2]:
-                rows[-1][2] = max(b, rows[-1][2])
-            else:
-                rows.append([doc, a, b])
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names=["id", "a", "b"])
+                for k in np.flatnonzero(here):
+                    yield doc, int(k) + first, int(k) + first + length
 
     def compare(batches):
         here, held = None, []
         for batch in batches:
             found = []
             for row in batch.to_pylist():
-                if (row["start"], row["part"]) != here:
+                if row["start"] != here:
                     if len(held) > 1:
                         found += repeated(held)
-                    here, held = (row["start"], row["part"]), []
+                    here, held = row["start"], []
                 data = row["bytes"]
                 own = np.array([xxhash.xxh3_64_intdigest(data[k:k + length]) for k in range(len(data) - length + 1)], np.uint64)
-                at = np.flatnonzero(own % np.uint64(row["slices"]) == row["part"])
-                held.append((row["id"] if row["n"] == 1 else None, at + row["first"], own[at]))
-            yield joined(found)
+                held.append((row["id"] if row["n"] == 1 else None, row["first"], own))
+            yield _joined(found)
         if len(held) > 1:
-            yield joined(repeated(held))
+            yield _joined(repeated(held))
+
+    return pieces.repartition("start").sortWithinPartitions("start").mapInArrow(compare, "id bigint, a bigint, b bigint")
+
+
+def _compared_by_window(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of ``pieces``, counted one by one, so that no task holds the pieces of a start."""
+    def split(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                data, count = row["bytes"], len(row["bytes"]) - length + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([xxhash.xxh3_128_digest(data[k:k + length]) for k in range(count)], pa.binary()),
+                     pa.array([row["n"]] * count, pa.int64()), pa.array([row["id"]] * count, pa.int64()),
+                     pa.array([row["first"]] * count, pa.int32()), pa.array(range(row["first"], row["first"] + count), pa.int32())],
+                    names=["window", "n", "id", "first", "at"])
+
+    def runs(batches):
+        for batch in batches:
+            yield _joined((doc, a, a + length) for doc, places in zip(*(c.to_pylist() for c in batch.columns)) for a in places)
+
+    windows = pieces.mapInArrow(split, "window binary, n bigint, id bigint, first int, at int")
+    repeated = _written(windows.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window"), "windows")
+    # copied stretches are repeated as a whole already
+    found = lookup_join(windows.filter("n = 1").drop("n"), repeated, "window")
+    return found.groupBy("id", "first").agg(F.sort_array(F.collect_list("at")).alias("at")).select("id", "at").mapInArrow(
+        runs, "id bigint, a bigint, b bigint")
 
-    return parts.select("start", "part", "slices", "n", "id", "first", "bytes").repartition("start", "part").sortWithinPartitions(
-        "start", "part").mapInArrow(compare, "id bigint, a bigint, b bigint")
+
+def _single_windows(counts: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """Repeated windows (``id``, ``a``, ``b``) of stretches that are not repeated as a whole.
+
+    ``counts`` has one row per different stretch of the starts to compare, with a place where it lies.
+    """
+    open_ = counts.filter("least = 1").select("start", "kinds", "n", "place.*")
+    few, many = open_.filter(F.col("kinds") <= _LARGE), open_.filter(F.col("kinds") > _LARGE)
+    found = _compared_by_start(_pieces(few, docs, length), length)
+    if many.isEmpty():
+        return found
+    return found.unionByName(_compared_by_window(_written(_pieces(many, docs, length), "pieces"), length))
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int = 4) -> DataFrame:

@@ -43,6 +43,25 @@ def test_passages_equal_a_search_by_hand(documents, monkeypatch, large):
     assert [r.passages for r in rows] == by_hand(texts, 200)
 
 
+def test_stretches_of_a_common_start_are_never_gathered(documents, monkeypatch):
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    common, most = some(60), []
+    texts = [some(180) + common + some(180) for _ in range(60)]
+    texts += [some(9) + texts[0][30:300] + some(9)]
+    by_start = repeats._compared_by_start
+
+    def watched(pieces, length):
+        most.append(max([r["count"] for r in pieces.groupBy("start").count().collect()], default=0))
+        return by_start(pieces, length)
+
+    monkeypatch.setattr(repeats, "_LARGE", 10)
+    monkeypatch.setattr(repeats, "_compared_by_start", watched)
+    rows = repeats.repeated_passages(documents(texts)).orderBy("doc_id").collect()
+    assert [r.passages for r in rows] == by_hand(texts, 200) and rows[0].passages
+    assert len(most) == 1 and most[0] <= 10
+
+
 def test_rest_and_empty_table(documents):
     assert repeats.digest_of_rest("abcdef", [1, 3])[:3] == (6, 2, 1)
     assert repeats.repeated_passages(documents([])).count() == 0
