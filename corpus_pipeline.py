@@ -15,8 +15,10 @@ from marketlens.session import scratch_path
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; texts without any letter go."""
+    """Documents in one of the corpus's languages, or in any if none is labelled; texts without any letter go."""
     profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return language.identify(docs, profiles).filter(f"lang_pred != '{language.UNKNOWN}'").select(*docs.columns)
 
 

@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import language
 
 EN = "the cat sat on the mat and then the other cat went to the house with the dog "
@@ -43,3 +44,8 @@ def test_empty_table(documents):
     docs = documents([])
     assert language.learn_profiles(docs) == {}
     assert language.identify(docs, {}).count() == 0
+
+
+def test_unlabelled_corpus_keeps_all_texts_with_letters(spark, documents):
+    kept = corpus_pipeline.identified(spark, documents([EN, DE, "漢字", "123 !!", "", None]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
