@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import fingerprints, language, mixing, near_duplicates, neighbours, personal_data, repeats, secrets, subwords, toxicity
+from marketlens.llm import (
+    fill_in_middle, fingerprints, language, metric_tree, mixing, near_duplicates, neighbours, personal_data, repeats, secrets,
+    spelling, subwords, toxicity,
+)
 from marketlens.llm.spans import digest, in_order, joined
 from marketlens.llm.texts import held_out, map_texts
 
@@ -92,3 +95,23 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return map_texts(found, lambda: repeats.digest_of_rest, {
         "n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept_sha256": "string"},
         inputs=("text", "passages"), drop=("text", "passages"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth id of the embeddings table, in steps of 1/1024 per component."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    # numbers that aren't finite have no whole number, but must stay to be seen
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 1024).cast("double")).otherwise(x))
+    return metric_tree.top_k(vectors.withColumn("vector", whole), F.col("vec_id") % 100 == 0, 10)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents, some with a character lost, each with the frequent word that it is a variant of."""
+    words = spelling.vocabulary(spelling.with_slips(spelling.runs(_documents(spark, tables_dir))))
+    return spelling.variants(words)
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how its text is rearranged for filling in the middle, with digests of the output and the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_documents(spark, tables_dir).select("doc_id", "text"))
+    return fill_in_middle.with_digests(cut)

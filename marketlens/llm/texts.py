@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _ARROW = {
     "string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
     "boolean": pa.bool_(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
-    "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string()),
+    "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string()), "array<binary>": pa.list_(pa.binary()),
 }
 _SLICE_ROWS = 256
 
