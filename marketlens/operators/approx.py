@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 10_000
 def distinct_leads_per_campaign(events: DataFrame) -> DataFrame:
     """Estimated distinct leads touched per metadata campaign.  Distinct counts ignore
     redelivered copies, so no deduplicating shuffle is needed."""
-    touched = events.select("lead_id", metadata_struct(F.col("metadata")).getField("campaign_id").alias("campaign_id"))
+    touched = events.select("lead_id", metadata_struct(F.col("metadata"), ["campaign_id"]).getField("campaign_id").alias("campaign_id"))
     return touched.filter(F.col("lead_id").isNotNull() & F.col("campaign_id").isNotNull()).groupBy(
         "campaign_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("lead_id", CAMPAIGN_LG_K)).cast("double").alias("leads_estimate"))

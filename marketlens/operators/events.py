@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.jsonfields import metadata_struct
+from marketlens.functions.jsonfields import METADATA_FIELDS, metadata_struct
 from marketlens.functions.numeric import ratio, rnd
 from marketlens.functions.timeparse import (
     MICROS_PER_DAY,
@@ -56,13 +56,13 @@ def typed_events(events: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
     ``columns`` names the typed columns a caller needs (``event_id`` is always kept);
     deduplicating only those keeps the shuffle narrow and skips unused parsing."""
-    m = metadata_struct(F.col("metadata"))
+    wanted = ["event_id"] + [c for c in (columns or TYPED_COLUMNS) if c != "event_id"]
+    from_metadata = [c for c in wanted if c in METADATA_FIELDS]
+    m = metadata_struct(F.col("metadata"), from_metadata)
     exprs = {
         "event_id": F.col("event_id"), "lead_id": F.col("lead_id"), "event_type": F.col("event_type"),
-        "event_time": parse_event_time(F.col("occurred_at")),
-        "campaign_id": m.getField("campaign_id"), "subject": m.getField("subject"), "url": m.getField("url"),
+        "event_time": parse_event_time(F.col("occurred_at")), **{c: m.getField(c) for c in from_metadata},
     }
-    wanted = ["event_id"] + [c for c in (columns or TYPED_COLUMNS) if c != "event_id"]
     return dedup_events(events.select(*[exprs[c].alias(c) for c in wanted]))
 
 

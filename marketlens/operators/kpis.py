@@ -395,11 +395,7 @@ def stage_transitions(updates: DataFrame, block: int = 1 << 16) -> DataFrame:
     ``update_seq`` and stitched across block edges, so a lead updated very often
     is not sorted in one task."""
     valid, _ = parse_lead_feed(updates)
-    stage_is_text = F.expr("schema_of_variant(variant_get(try_parse_json(payload), '$.stage')) = 'STRING'")
-    typed = updates.select("update_seq", stage_is_text.alias("_text"))
-    recs = valid.join(typed, "update_seq").filter(
-        F.col("_text") & F.col("lead_id").isNotNull() & F.col("stage").isNotNull()
-    ).select("lead_id", "update_seq", "received_at", "stage")
+    recs = valid.filter(F.col("stage_given") & F.col("lead_id").isNotNull()).select("lead_id", "update_seq", "received_at", "stage")
     paired = with_previous(recs, ["lead_id"], ["update_seq"], F.floor(F.col("update_seq") / block),
                            ["stage", "received_at"])
     moves = paired.filter(F.col("prev_stage").isNotNull() & (F.col("prev_stage") != F.col("stage")))

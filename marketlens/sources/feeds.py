@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.jsonfields import json_keys
 from marketlens.sources.tables import LEAD_DEFAULTS, LEAD_REQUIRED
 
 _PAYLOAD_SCHEMA = (
     "lead_id string, campaign_id string, created_at string, stage string, converted string, "
     "converted_at string, deal_value double"
 )
+_STAGE_AS_SENT = "stage variant"
 
 
 def _flag(text: Column) -> Column:
@@ -26,10 +28,10 @@ def parse_lead_feed(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     optional keys take defaults (stage ``new``, converted 0, converted_at null,
     deal_value 0); a present null stays null; ``converted`` maps true/1 to 1 and
     false/0 to 0.  Returns ``(valid, quarantine)``: ``valid`` has ``update_seq``,
-    ``received_at`` and the lead columns; ``quarantine`` keeps the raw record with
-    a ``reason``.
+    ``received_at``, the lead columns and ``stage_given``, true if the record itself names
+    a stage as a string; ``quarantine`` keeps the raw record with a ``reason``.
     """
-    keys = F.json_object_keys(F.col("payload"))
+    keys = json_keys(F.col("payload"))
     missing = [F.when(~F.array_contains(keys, k), F.lit(k)) for k in LEAD_REQUIRED]
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null payload"))
@@ -60,5 +62,7 @@ def parse_lead_feed(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.lit(LEAD_DEFAULTS["converted"])).cast("int").alias("converted"),
         field("converted_at", LEAD_DEFAULTS["converted_at"]).cast("string").alias("converted_at"),
         field("deal_value", LEAD_DEFAULTS["deal_value"]).cast("double").alias("deal_value"),
+        F.coalesce(F.schema_of_variant(F.from_json("payload", _STAGE_AS_SENT).getField("stage")) == "STRING", F.lit(False))
+        .alias("stage_given"),
     )
     return valid, quarantine

@@ -179,7 +179,7 @@ def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, chec
     it is redelivered (copies share their arrival time, which bounds the dedup state)."""
     s = read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)
     e = s.select("event_id", "event_type", "ingested_at",
-                 metadata_struct(F.col("metadata")).getField("campaign_id").alias("campaign_id")).withWatermark(
+                 metadata_struct(F.col("metadata"), ["campaign_id"]).getField("campaign_id").alias("campaign_id")).withWatermark(
         "ingested_at", "1 hour").dropDuplicatesWithinWatermark(["event_id"]).filter(
         F.col("campaign_id").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))
     counts = e.groupBy("campaign_id").agg(*[F.count(F.when(F.col("event_type") == t, True)).alias(t)

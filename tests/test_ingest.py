@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.functions.jsonfields import is_json_object, metadata_struct
 from marketlens.operators.upsert import upsert, with_sequential_ids
 from marketlens.plans.ingest_jobs import (
     CHANNEL_SPEND_SQL,
@@ -49,6 +50,22 @@ def test_feed_validation_defaults_and_quarantine(spark):
     assert sorted(r.update_seq for r in rejected.collect()) == [5, 6, 7, 8]
 
 
+def test_text_around_a_json_object_makes_it_invalid(spark):
+    record = '{"lead_id": "L1", "campaign_id": "A", "created_at": "2024-01-01"}'
+    feed = _feed(spark, [record, f" {record} ", record + " x", f"{record},{record}", record + "],[", record.replace('"', "'")])
+    valid, rejected = parse_lead_feed(feed)
+    assert sorted(r.update_seq for r in valid.collect()) == [1, 2]
+    assert {r.reason for r in rejected.collect()} == {"not a JSON object"}
+
+
+def test_metadata_gives_strings_only(spark):
+    texts = ['{"campaign_id": "\\u0041"}', '{"campaign_id": {"a": 1}}', '{"campaign_id": 5}', '{"campaign_id": "A"} x', "null", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = rows.select("i", metadata_struct(F.col("t")).getField("campaign_id").alias("c"), is_json_object(F.col("t")).alias("ok"))
+    assert [(r.c, r.ok) for r in got.orderBy("i").collect()] == [
+        ("A", True), (None, True), (None, True), (None, False), (None, False), (None, None)]
+
+
 def test_upsert_last_record_wins_whole_row_and_is_idempotent(spark):
     cols = ["k", "a", "b"]
     current = spark.createDataFrame([("x", "old", "keep"), ("y", "old", "old")], "k string, a string, b string")
