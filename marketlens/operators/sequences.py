@@ -58,3 +58,22 @@ def first_n_per_key(
     kept = b.withColumn("_n", F.row_number().over(w1)).filter(F.col("_n") <= n)
     w2 = Window.partitionBy(*key_cols).orderBy("_bucket", *order_cols)
     return kept.withColumn("_n", F.row_number().over(w2)).filter(F.col("_n") <= n).drop("_bucket")
+
+
+def joined_spans(spans: DataFrame, key_cols: Sequence[str], gap: int, bucket: int) -> DataFrame:
+    """Join the spans of a key that lie at most ``gap`` apart or overlap.
+
+    ``spans`` has the key columns, ``start`` and ``end`` as whole numbers, and ``events``, which are added up.
+    Spans that start in the same ``bucket`` of that length are joined first, so a key with very many of
+    them is worked off in parts.  Joining joined spans with further ones gives the same as joining all at once."""
+    def step(rows: DataFrame, keys: list[str]) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy("start", "end")
+        reached = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.when(F.col("start") - reached <= gap, 0).otherwise(1)
+        numbered = rows.withColumn("_opens", opens).withColumn("_span", F.sum("_opens").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        return numbered.groupBy(*keys, "_span").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events")).drop("_span")
+
+    keys = list(key_cols)
+    within = step(spans.withColumn("_bucket", F.floor(F.col("start") / F.lit(bucket))), [*keys, "_bucket"])
+    return step(within.drop("_bucket"), keys).select(*spans.columns)

@@ -1,41 +1,25 @@
 """Structured Streaming jobs over the activity log and the lead feed.
 
-Every job reads Parquet files as they arrive in a source folder, keeps its
-progress in a checkpoint folder (offsets and state), and runs with the
-``availableNow`` trigger: it processes what has arrived and stops, and a later
-run with the same checkpoint resumes exactly where it stopped.  A micro-batch
-takes ``files_per_batch`` files; more make fewer, larger batches.
-
-Outputs are exactly-once and write-once: each micro-batch writes a new attempt
-folder under its batch id (``sources.outputs``), and readers use the first
-committed attempt of every batch, so a batch replayed after a failure counts
-once and nothing is overwritten.  Aggregations run in update mode into such a
-*changelog*; the current table is the latest row per key across batches
-(``latest_rows``), which also covers windows that are still open when the input
-ends.
-
-Event-time state is bounded by a watermark.  Rows arrive up to ``LATENESS``
-after their event time and the log is read in arrival order, so a watermark
-``LATENESS`` behind the largest event time seen never drops a row in time.
+Each job keeps a table by merging what every micro-batch adds (``streaming.folding``).  Redelivered
+copies of an event share their arrival time, so ids are remembered for ``LATENESS`` of
+arrivals.  Event times play no part in that: rows count however late they are, and whatever dates others carry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketlens.functions.jsonfields import metadata_struct
-from marketlens.functions.timeparse import parse_event_time, utc_date
+from marketlens.functions.timeparse import MICROS_PER_DAY, MICROS_PER_HOUR, parse_event_time, utc_date, utc_hour_start
 from marketlens.operators.events import EMAIL_TYPES, ENGAGEMENT_TYPES, engagement_rates
+from marketlens.operators.sequences import joined_spans
 from marketlens.operators.upsert import with_sequential_ids
 from marketlens.sources.feeds import parse_lead_feed
-from marketlens.sources.outputs import committed_attempt, committed_keys, new_run, read_committed, write_attempt
+from marketlens.sources.outputs import committed_attempt, new_run, read_committed, write_attempt
 from marketlens.sources.tables import LEADS, conform
+from marketlens.streaming.folding import fold, read_arrivals, run_batches, sums
 
 LATENESS = "12 days"
 SESSION_GAP_US = 30 * 60 * 1_000_000
@@ -56,196 +40,113 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
-def read_arrivals(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files arriving in ``source_dir``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
-
-
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                mode: str = "update") -> None:
-    """Run ``handler`` on each micro-batch until the available input is consumed."""
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(batch, f"{path}/batch_id={batch_id}")
-    return write
-
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each event once; ``rows`` has ``event_id`` and ``ingested_at``."""
+    return rows.withWatermark("ingested_at", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
 
-def _current_with_batch(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Latest row per key with its ``batch_id``, read from the newest compacted base plus
-    the batches after it; also returns the largest batch id seen."""
-    bases = committed_keys(spark, f"{path}/_base", "upto")
-    upto = max(bases) if bases else -1
-    batches = {b: p for b, p in committed_keys(spark, path, "batch_id").items() if b > upto}
-    parts = []
-    if bases:
-        parts.append(spark.read.parquet(bases[upto]))
-    if batches:
-        parts.append(spark.read.option("basePath", path).parquet(*batches.values()).drop("attempt"))
-    if not parts:
-        raise ValueError(f"no committed batches under {path}: the stream has not processed any input yet")
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    cols = [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols + ["batch_id"]]),
-                                             F.col("batch_id")).alias("_r"))
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols + ["batch_id"]]), max([upto, *batches])
 
+def timed_events(spark: SparkSession, source_dir: str, files_per_batch: int, wanted: Column | None = None) -> DataFrame:
+    """The arriving events with a parseable event time that ``wanted`` selects, redelivered copies included."""
+    rows = read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch).select(
+        "event_id", "lead_id", "event_type", parse_event_time(F.col("occurred_at")).alias("event_time"), "ingested_at")
+    rows = rows.filter(F.col("event_time").isNotNull())
+    return rows if wanted is None else rows.filter(wanted)
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of a changelog: per key, the row from the largest batch id."""
-    current, _ = _current_with_batch(spark, path, keys)
-    return current.drop("batch_id")
 
+def is_engagement() -> Column:
+    return F.col("event_type").isin(list(ENGAGEMENT_TYPES)) & F.col("lead_id").isNotNull()
 
-def _compacted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    compact(spark, path, keys)
-    return latest_rows(spark, path, keys)
 
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-    """Write the current rows as a new base ``_base/upto=<last batch>`` so later reads
-    skip the batches it covers.  Earlier folders are left as they are."""
-    bases = committed_keys(spark, f"{path}/_base", "upto")
-    current, last = _current_with_batch(spark, path, keys)
-    if last > (max(bases) if bases else -1):
-        write_attempt(current, f"{path}/_base/upto={last}")
-
-
-def _timed(stream: DataFrame) -> DataFrame:
-    """Distinct events with a parseable event time, under the lateness watermark."""
-    typed = stream.select("event_id", "lead_id", "event_type",
-                          parse_event_time(F.col("occurred_at")).alias("event_time"))
-    return typed.filter(F.col("event_time").isNotNull()).withWatermark("event_time", LATENESS) \
-        .dropDuplicatesWithinWatermark(["event_id"])
+def _written(table: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write ``table`` under a new run folder and return what was written."""
+    path = f"{new_run(out_dir)}/{name}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def event_counts_tumbling(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           files_per_batch: int = 1) -> DataFrame:
     """Hourly event counts per exact event type over event time; returns the window table."""
-    counts = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).groupBy(
-        F.window("event_time", "1 hour"), "event_type").agg(F.count("*").alias("events"))
-    flat = counts.select(F.col("window.start").alias("window_start"), "event_type", "events")
-    run_batches(flat, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    table = _compacted(spark, f"{out_dir}/changelog", ["window_start", "event_type"])
-    path = f"{new_run(out_dir)}/table"
-    table.write.parquet(path)
-    return spark.read.parquet(path)
+    events = _distinct(timed_events(spark, source_dir, files_per_batch)).select(
+        utc_hour_start(F.col("event_time")).alias("window_start"), "event_type", F.lit(1).cast("bigint").alias("events"))
+    return _written(fold(events, sums("window_start", "event_type"), f"{out_dir}/log", checkpoint), out_dir, "table")
 
 
 def engagement_sliding(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int = 1) -> DataFrame:
     """24-hour windows sliding hourly: opens, clicks and distinct engaged leads.
 
-    The stream keeps one row per (window, lead); the distinct lead count is taken
-    over the changelog's current rows."""
-    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).filter(
-        F.col("event_type").isin("email_open", "email_click"))
-    per_lead = e.groupBy(F.window("event_time", "24 hours", "1 hour"), "lead_id").agg(
-        F.count(F.when(F.col("event_type") == "email_open", True)).alias("opens"),
-        F.count(F.when(F.col("event_type") == "email_click", True)).alias("clicks"))
-    flat = per_lead.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "lead_id", "opens", "clicks")
-    run_batches(flat, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    current = _compacted(spark, f"{out_dir}/changelog", ["window_start", "lead_id"])
-    return current.groupBy("window_start", "window_end").agg(
-        F.sum("opens").cast("bigint").alias("opens"), F.sum("clicks").cast("bigint").alias("clicks"),
-        F.count("lead_id").alias("leads"))
+    The stream keeps one row per hour and lead; windows are put together from these."""
+    def is_type(name: str) -> Column:
+        return (F.col("event_type") == name).cast("bigint")
+
+    events = _distinct(timed_events(spark, source_dir, files_per_batch, F.col("event_type").isin("email_open", "email_click"))).select(
+        F.floor(F.unix_micros("event_time") / F.lit(float(MICROS_PER_HOUR))).alias("hour"), "lead_id",
+        is_type("email_open").alias("opens"), is_type("email_click").alias("clicks"))
+    return sliding_windows(fold(events, sums("hour", "lead_id"), f"{out_dir}/log", checkpoint))
+
+
+def sliding_windows(hours: DataFrame, length: int = 24) -> DataFrame:
+    """Windows of ``length`` hours, one for each hour at which one with an event starts, from hourly ``opens`` and
+    ``clicks`` per lead.
+
+    A lead with an event in hour h is in the windows that start in the hours h - length + 1 to h.  Its hours are joined to
+    spans of such starts, so the leads of a window are the spans begun before its end less those over."""
+    totals = hours.groupBy("hour").agg(F.sum("opens").alias("opens"), F.sum("clicks").alias("clicks"))
+    windows = totals.select(F.explode(F.sequence(F.col("hour") - (length - 1), F.col("hour"))).alias("at"), "opens", "clicks").groupBy("at").agg(
+        F.sum("opens").alias("opens"), F.sum("clicks").alias("clicks"))
+    spans = joined_spans(hours.filter(F.col("lead_id").isNotNull()).select(
+        "lead_id", F.col("hour").alias("start"), F.col("hour").alias("end"), F.lit(1).alias("events")), ["lead_id"], length, 24 * 30)
+    changes = spans.select((F.col("start") - (length - 1)).alias("at"), F.lit(1).alias("change")).unionByName(
+        spans.select((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))).groupBy("at").agg(F.sum("change").alias("change"))
+    # the running sum walks the hours with activity, one row each
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    counted = windows.join(changes, "at", "full").withColumn("leads", running).filter(F.col("opens").isNotNull())
+
+    def instant(hour: Column) -> Column:
+        return F.timestamp_micros(hour * MICROS_PER_HOUR)
+
+    return counted.select(instant(F.col("at")).alias("window_start"), instant(F.col("at") + length).alias("window_end"),
+                          "opens", "clicks", F.col("leads").cast("bigint"))
 
 
 def daily_active_leads(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        files_per_batch: int = 1) -> DataFrame:
     """Daily active leads and engagement events, kept by a stream; writes the daily table."""
-    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).filter(
-        F.col("event_type").isin(list(ENGAGEMENT_TYPES)) & F.col("lead_id").isNotNull())
-    pairs = e.groupBy(F.window("event_time", "1 day"), "lead_id").agg(F.count("*").alias("events")).select(
-        utc_date(F.col("window.start")).alias("day"), "lead_id", "events")
-    run_batches(pairs, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    current = _compacted(spark, f"{out_dir}/changelog", ["day", "lead_id"])
-    daily = current.groupBy("day").agg(F.count("*").alias("active_leads"),
-                                       F.sum("events").cast("bigint").alias("events"))
-    path = f"{new_run(out_dir)}/daily"
-    daily.write.parquet(path)
-    return spark.read.parquet(path)
+    events = _distinct(timed_events(spark, source_dir, files_per_batch, is_engagement())).select(
+        utc_date(F.col("event_time")).alias("day"), "lead_id", F.lit(1).cast("bigint").alias("events"))
+    current = fold(events, sums("day", "lead_id"), f"{out_dir}/log", checkpoint)
+    daily = current.groupBy("day").agg(F.count("*").alias("active_leads"), F.sum("events").alias("events"))
+    return _written(daily, out_dir, "daily")
 
 
 def campaign_engagement(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         files_per_batch: int = 1) -> DataFrame:
-    """Running per-campaign email totals and rates; each event counts once however often
-    it is redelivered (copies share their arrival time, which bounds the dedup state)."""
-    s = read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)
-    e = s.select("event_id", "event_type", "ingested_at",
-                 metadata_struct(F.col("metadata"), ["campaign_id"]).getField("campaign_id").alias("campaign_id")).withWatermark(
-        "ingested_at", "1 hour").dropDuplicatesWithinWatermark(["event_id"]).filter(
-        F.col("campaign_id").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))
-    counts = e.groupBy("campaign_id").agg(*[F.count(F.when(F.col("event_type") == t, True)).alias(t)
-                                            for t in EMAIL_TYPES])
-    run_batches(counts, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    totals = engagement_rates(_compacted(spark, f"{out_dir}/changelog", ["campaign_id"]))
-    path = f"{new_run(out_dir)}/totals"
-    totals.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-_SESSION_OUT = "lead_id string, start_us long, end_us long, events long, deleted boolean"
-_SESSION_STATE = "starts array<long>, ends array<long>, counts array<long>"
+    """Running per-campaign email totals and rates; each event counts once however often it is redelivered."""
+    arrivals = read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch).select(
+        "event_id", "event_type", "ingested_at",
+        metadata_struct(F.col("metadata"), ["campaign_id"]).getField("campaign_id").alias("campaign_id"))
+    emails = _distinct(arrivals.filter(F.col("campaign_id").isNotNull() & F.col("event_type").isin(list(EMAIL_TYPES)))).select(
+        "campaign_id", *[(F.col("event_type") == t).cast("bigint").alias(t) for t in EMAIL_TYPES])
+    totals = fold(emails, sums("campaign_id"), f"{out_dir}/log", checkpoint)
+    return _written(engagement_rates(totals), out_dir, "totals")
 
 
 def lead_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                   files_per_batch: int = 1) -> DataFrame:
-    """Per-lead engagement sessions with a 30-minute inactivity gap (events exactly 30
-    minutes apart share a session), kept by per-lead state under the watermark.
-
-    Late rows can bridge two sessions; the merged session is emitted and the
-    absorbed one gets a tombstone, so the changelog's current rows are the final
-    sessions.  Sessions that end more than a gap before the watermark can no
-    longer change and leave the state."""
-    gap_us = SESSION_GAP_US
-
-    def update(key, batches, state):
-        """Merge a lead's new event times into its open sessions; emit changed sessions
-        and tombstones for sessions absorbed by a merge.  Defined here so that it is
-        shipped to the Python workers by value."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        times = sorted(t for pdf in batches for t in pdf["us"].tolist())
-        old = list(zip(*state.get)) if state.exists else []
-        items = sorted([(s, e, n) for s, e, n in old] + [(t, t, 1) for t in times])
-        merged = []
-        for s, e, n in items:
-            if merged and s - merged[-1][1] <= gap_us:
-                merged[-1][1] = max(merged[-1][1], e)
-                merged[-1][2] += n
-            else:
-                merged.append([s, e, n])
-        old_set = set(old)
-        new_starts = {m[0] for m in merged}
-        rows = [(key[0], s, e, n, False) for s, e, n in merged if (s, e, n) not in old_set]
-        rows += [(key[0], s, e, n, True) for s, e, n in old if s not in new_starts]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        live = [m for m in merged if m[1] + gap_us >= watermark_us]
-        if live:
-            state.update(([m[0] for m in live], [m[1] for m in live], [m[2] for m in live]))
-            state.setTimeoutTimestamp(max(m[1] for m in live) // 1000 + gap_us // 1000 + 1)
-        else:
-            state.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=["lead_id", "start_us", "end_us", "events", "deleted"])
-
-    e = _timed(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch)).filter(
-        F.col("event_type").isin(list(ENGAGEMENT_TYPES)) & F.col("lead_id").isNotNull())
-    sessions = e.select("lead_id", "event_time", F.unix_micros("event_time").alias("us")).groupBy(
-        "lead_id").applyInPandasWithState(update, _SESSION_OUT, _SESSION_STATE, "update",
-                                          GroupStateTimeout.EventTimeTimeout)
-    run_batches(sessions, changelog_writer(f"{out_dir}/changelog"), checkpoint)
-    current = _compacted(spark, f"{out_dir}/changelog", ["lead_id", "start_us"]).filter(~F.col("deleted"))
-    return current.select("lead_id", F.timestamp_micros("start_us").alias("session_start"),
-                          F.timestamp_micros("end_us").alias("session_end"), F.col("events").cast("bigint"))
+    """Per-lead engagement sessions with a 30-minute inactivity gap (events exactly 30 minutes apart share a session).
+
+    Each event is a session of its own at first; joining them gives the same sessions in any order, so a
+    late event that bridges two sessions makes them one."""
+    at = F.unix_micros("event_time")
+    events = _distinct(timed_events(spark, source_dir, files_per_batch, is_engagement())).select(
+        "lead_id", at.alias("start"), at.alias("end"), F.lit(1).cast("bigint").alias("events"))
+
+    def join(rows: DataFrame) -> DataFrame:
+        return joined_spans(rows, ["lead_id"], SESSION_GAP_US, MICROS_PER_DAY)
+
+    return fold(events, join, f"{out_dir}/log", checkpoint).select(
+        "lead_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"), "events")
 
 
 def ingest_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
@@ -267,45 +168,32 @@ def ingest_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
         n = spark.read.parquet(written).count()
         write_attempt(spark.createDataFrame([(n, earlier + n)], "rows long, total long"), f"{table_dir}/ledger/batch_id={batch_id}")
 
-    run_batches(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch), handle, checkpoint, mode="append")
+    run_batches(read_arrivals(spark, source_dir, ACTIVITY_SCHEMA, files_per_batch), handle, checkpoint)
     return read_committed(spark, f"{table_dir}/data", "batch_id").drop("batch_id")
 
 
 LEAD_COLUMNS = [f.name for f in LEADS.fields]
 
 
-def _merge_by_sequence(current: DataFrame, records: DataFrame) -> DataFrame:
-    """Last writer wins by ``_seq`` across the table and the batch; null keys add rows."""
-    both = current.unionByName(records)
-    keyed = both.filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in LEAD_COLUMNS + ["_seq"]]),
-                 F.coalesce(F.col("_seq"), F.lit(-1))).alias("_r"))
-    winners = keyed.select(*[F.col(f"_r.{c}").alias(c) for c in LEAD_COLUMNS + ["_seq"]])
-    return winners.unionByName(both.filter(F.col("lead_id").isNull()))
+def _last_records(records: DataFrame) -> DataFrame:
+    """Per lead the record with the largest ``_seq``, one without it being the oldest; null ids stay as they are."""
+    columns = [*LEAD_COLUMNS, "_seq"]
+    keyed = records.filter(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
+        F.max_by(F.struct(*columns), F.coalesce("_seq", F.lit(-1))).alias("last"))
+    return keyed.select("last.*").unionByName(records.filter(F.col("lead_id").isNull()).select(*columns))
 
 
 def upsert_leads(spark: SparkSession, source_dir: str, seed: DataFrame, table_dir: str, checkpoint: str,
                  files_per_batch: int = 1) -> DataFrame:
-    """Apply the arriving lead feed to the lead table, batch by batch.
-
-    Version ``v=0`` is the seed table; batch ``n`` reads version ``n`` and writes
-    version ``n+1``, and its rejected records go to ``quarantine/batch_id=n``, each as
-    a new attempt, so a replayed batch adds an identical attempt that readers skip."""
-    if committed_attempt(spark, f"{table_dir}/v=0") is None:
-        write_attempt(conform(seed, LEADS).withColumn("_seq", F.lit(None).cast("long")), f"{table_dir}/v=0")
+    """Apply the arriving lead feed to the lead table, which starts as ``seed``.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    A batch adds its last record per lead to ``changes`` and its rejected ones to ``quarantine``; the
+    table is written anew once per run, not once per batch."""
+    def valid_records(batch: DataFrame, batch_id: int) -> DataFrame:
         valid, rejected = parse_lead_feed(batch)
         write_attempt(rejected, f"{table_dir}/quarantine/batch_id={batch_id}")
-        current = spark.read.parquet(committed_attempt(spark, f"{table_dir}/v={batch_id}"))
-        records = valid.select(*LEAD_COLUMNS, F.col("update_seq").alias("_seq"))
-        write_attempt(_merge_by_sequence(current, records), f"{table_dir}/v={batch_id + 1}")
-
-    run_batches(read_arrivals(spark, source_dir, FEED_SCHEMA, files_per_batch), handle, checkpoint, mode="append")
-    return latest_lead_version(spark, table_dir)
-
+        return valid.select(*LEAD_COLUMNS, F.col("update_seq").alias("_seq"))
 
-def latest_lead_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of the streamed lead table."""
-    versions = committed_keys(spark, table_dir, "v")
-    return spark.read.parquet(versions[max(versions)]).select(*LEAD_COLUMNS)
+    start = conform(seed, LEADS).withColumn("_seq", F.lit(None).cast("bigint"))
+    feed = read_arrivals(spark, source_dir, FEED_SCHEMA, files_per_batch)
+    return fold(feed, _last_records, f"{table_dir}/changes", checkpoint, seed=start, rows_of=valid_records).select(*LEAD_COLUMNS)

@@ -86,6 +86,23 @@ def test_sliding_windows_count_opens_clicks_and_leads(spark, out_dir):
     assert got == [(2, 0, 2)] + [(2, 1, 2)] * 23 + [(0, 1, 1)]
 
 
+def test_one_date_far_ahead_changes_no_other_count(spark, out_dir):
+    ahead = 60 * 24 * 3650
+    plain, odd = [*FIRST, *SECOND], [*FIRST, (90, "z", "email_open", ahead, 150), *SECOND]
+    jobs = {"counts": activity.event_counts_tumbling, "sliding": activity.engagement_sliding,
+            "daily": activity.daily_active_leads, "sessions": activity.lead_sessions}
+    tables = {}
+    for name, rows in (("plain", plain), ("odd", odd)):
+        for i, row in enumerate(rows):
+            _stage(spark, f"{out_dir}/{name}", f"f{i:02d}", [row])
+        for job, run in jobs.items():
+            table = run(spark, f"{out_dir}/{name}/*", f"{out_dir}/{name}-{job}", f"{out_dir}/{name}-{job}-ck", files_per_batch=4)
+            time = next(c for c in table.columns if c in ("window_start", "day", "session_start"))
+            tables[name, job] = sorted(map(str, table.filter(F.year(time) < 2030).collect()))
+    for job in jobs:
+        assert tables["odd", job] == tables["plain", job], job
+
+
 def test_a_batch_takes_as_many_files_as_asked(spark, out_dir):
     src = f"{out_dir}/src"
     _stage(spark, src, "f1", FIRST)
