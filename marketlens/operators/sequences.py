@@ -77,3 +77,22 @@ def joined_spans(spans: DataFrame, key_cols: Sequence[str], gap: int, bucket: in
     keys = list(key_cols)
     within = step(spans.withColumn("_bucket", F.floor(F.col("start") / F.lit(bucket))), [*keys, "_bucket"])
     return step(within.drop("_bucket"), keys).select(*spans.columns)
+
+
+def with_latest(
+    df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the key up to and including the row, in ``order_cols`` order.
+
+    ``bucket`` must be non-decreasing along ``order_cols`` within a key.  Rows look back within their
+    bucket; only one value per bucket is carried on to later ones."""
+    keys, order = list(key_cols), list(order_cols)
+    b = df.withColumn("_bucket", bucket)
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = b.withColumn("_within", F.last(value, ignorenulls=True).over(so_far))
+    lasts = b.filter(F.col(value).isNotNull()).groupBy(*keys, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    buckets = b.select(*keys, "_bucket").distinct().join(lasts, [*keys, "_bucket"], "left")
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.withColumn("_carry", F.last("_last", ignorenulls=True).over(before)).drop("_last")
+    return within.join(carried, [*keys, "_bucket"], "left").withColumn(
+        name, F.coalesce("_within", "_carry")).drop("_bucket", "_within", "_carry")

@@ -11,7 +11,7 @@ def test_broadcast_and_salted_paths_agree(spark):
     dim = spark.createDataFrame([("hot", "A"), ("k0", "B"), ("k3", "C"), ("k6", None)], "key string, label string")
     for how in ("inner", "left"):
         broadcast = sorted(map(tuple, lookup_join(facts, dim, "key", how).collect()), key=str)
-        salted = sorted(map(tuple, lookup_join(facts, dim, "key", how, broadcast_rows=0, salt_buckets=5).collect()),
+        salted = sorted(map(tuple, lookup_join(facts, dim, "key", how, broadcast_bytes=0, salt_buckets=5).collect()),
                         key=str)
         expected = sorted(map(tuple, facts.join(dim, "key", how).collect()), key=str)
         assert broadcast == salted == expected

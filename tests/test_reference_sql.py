@@ -7,12 +7,12 @@ import os
 
 import pytest
 
-from marketlens.plans import analytics_jobs, event_jobs, ingest_jobs, kpi_jobs, rfm_jobs
+from marketlens.plans import analytics_jobs, event_jobs, ingest_jobs, kpi_jobs, outreach_jobs, rfm_jobs, spend_jobs
 from marketlens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same, duckdb_over
 
 JOBS = {}
-for module in (rfm_jobs, kpi_jobs, event_jobs, ingest_jobs, analytics_jobs):
+for module in (rfm_jobs, kpi_jobs, event_jobs, ingest_jobs, analytics_jobs, spend_jobs, outreach_jobs):
     for attr in dir(module):
         if attr.endswith("_job"):
             JOBS[attr[: -len("_job")]] = getattr(module, attr)
