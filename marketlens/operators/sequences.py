@@ -9,7 +9,7 @@ window over one summary row per bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,20 +79,36 @@ def joined_spans(spans: DataFrame, key_cols: Sequence[str], gap: int, bucket: in
     return step(within.drop("_bucket"), keys).select(*spans.columns)
 
 
-def with_latest(
-    df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, value: str, name: str
+def _carried(
+    df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, value: str, name: str,
+    running: Callable[[Column], Column], summary: Column,
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` of the key up to and including the row, in ``order_cols`` order.
+    """Add ``name``: a running aggregate of ``value`` per key up to and including the row.
 
-    ``bucket`` must be non-decreasing along ``order_cols`` within a key.  Rows look back within their
-    bucket; only one value per bucket is carried on to later ones."""
+    Rows look back within their bucket; only one ``summary`` per bucket is carried on to later ones.  ``bucket``
+    must be non-decreasing along ``order_cols`` within a key."""
     keys, order = list(key_cols), list(order_cols)
     b = df.withColumn("_bucket", bucket)
     so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = b.withColumn("_within", F.last(value, ignorenulls=True).over(so_far))
-    lasts = b.filter(F.col(value).isNotNull()).groupBy(*keys, "_bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    buckets = b.select(*keys, "_bucket").distinct().join(lasts, [*keys, "_bucket"], "left")
+    within = b.withColumn("_within", running(F.col(value)).over(so_far))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.withColumn("_carry", F.last("_last", ignorenulls=True).over(before)).drop("_last")
-    return within.join(carried, [*keys, "_bucket"], "left").withColumn(
-        name, F.coalesce("_within", "_carry")).drop("_bucket", "_within", "_carry")
+    carried = b.groupBy(*keys, "_bucket").agg(summary.alias("_summary")).withColumn(
+        "_carry", running(F.col("_summary")).over(before)).drop("_summary")
+    return within.join(carried, [*keys, "_bucket"], "left").drop("_bucket").withColumn(name, F.struct("_carry", "_within")).drop("_carry", "_within")
+
+
+def with_latest(
+    df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the key up to and including the row, in ``order_cols`` order."""
+    latest = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order_cols)))
+    out = _carried(df, key_cols, order_cols, bucket, value, name, lambda c: F.last(c, ignorenulls=True), latest)
+    return out.withColumn(name, F.coalesce(F.col(name)["_within"], F.col(name)["_carry"]))
+
+
+def with_highest(
+    df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], bucket: Column, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` of the key up to and including the row, in ``order_cols`` order."""
+    out = _carried(df, key_cols, order_cols, bucket, value, name, F.max, F.max(value))
+    return out.withColumn(name, F.greatest(F.col(name)["_within"], F.col(name)["_carry"]))
