@@ -23,8 +23,7 @@ from marketlens.llm.texts import map_texts
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED = 300_000
-_NO_ARC = object()
+_REMEMBERED = 100_000
 _UNREACHED = float("inf")
 _SPELT = 1e6  # cost of a character without a piece; more than any path around it
 
@@ -46,9 +45,16 @@ class Transducer:
         if len(self.bytes) != 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model needs byte pieces, and none that goes on after a word's end")
         self.merges = spec.trainer_spec.model_type == spec.trainer_spec.BPE
-        # arcs by the characters read so far; None where a piece may only go on
-        self.arcs = {piece[:k]: None for piece in self.ids for k in range(1, len(piece))} | self.costs
+        # from each state, by character: the next state, and the piece that ends there, if one does
+        self.start: dict[str, tuple[dict, str | None]] = {}
+        for piece in sorted(self.ids, key=len, reverse=True):
+            state = self.start
+            for k, character in enumerate(piece, 1):
+                following, known = state.get(character, ({}, None))
+                state[character] = following, piece if k == len(piece) else known
+                state = following
         self.words: dict[str, list[int]] = {}
+        self.older_words: dict[str, list[int]] = {}
         self.neighbours: dict[str, dict[str, bool]] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -64,39 +70,85 @@ class Transducer:
     def _may_follow(self, last: str, piece: str) -> bool:
         return self._merged(last + piece) == [last, piece]
 
-    def path(self, word: str) -> list[str]:
-        """The pieces on the cheapest allowed path through a word."""
-        arcs, size = self.arcs, len(word)
+    def _arcs(self, word: str, start: int) -> list[str]:
+        """The pieces that begin at a place in a word, the longest last; a character without one stands for itself."""
+        state, found = self.start, []
+        for end in range(start, len(word)):
+            arc = state.get(word[end])
+            if arc is None:
+                break
+            state = arc[0]
+            if arc[1] is not None:
+                found.append(arc[1])
+        if not found or len(found[0]) > 1:
+            found.insert(0, word[start])
+        return found
+
+    def merged_path(self, word: str) -> list[str]:
+        """The pieces on the one path that a merge-based model leaves through a word, which is thus the cheapest.
+
+        Long pieces are tried first.  Each beginning of a word has one path too, so a place that
+        leads nowhere once is never tried again."""
+        size, at, pieces, nowhere = len(word), 0, [], set()
+        open_arcs = [self._arcs(word, 0)]
+        while at < size:
+            last, arcs = pieces[-1] if pieces else "", open_arcs[-1]
+            allowed = self.neighbours.setdefault(last, {})
+            while arcs:
+                piece = arcs.pop()
+                if at + len(piece) in nowhere:
+                    continue
+                may = allowed.get(piece)
+                if may is None:
+                    may = allowed[piece] = not last or self._may_follow(last, piece)
+                if may:
+                    pieces.append(piece)
+                    at += len(piece)
+                    if at < size:
+                        open_arcs.append(self._arcs(word, at))
+                    break
+            else:
+                nowhere.add(at)
+                open_arcs.pop()
+                at -= len(pieces.pop())
+        return pieces
+
+    def cheapest_path(self, word: str) -> list[str]:
+        """The pieces on the cheapest path through a word where every piece may follow every other."""
+        size = len(word)
         costs, lasts = [0.0] + [_UNREACHED] * size, [""] * (size + 1)
         for start in range(size):
-            so_far, last = costs[start], lasts[start]
-            if so_far == _UNREACHED:
-                continue
-            allowed = self.neighbours.setdefault(last, {}) if self.merges and last else None
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                cost = arcs.get(piece, _NO_ARC)
-                if cost is None or cost is _NO_ARC:
-                    if end > start + 1:
-                        if cost is None:
-                            continue
-                        break
-                    cost = _SPELT
-                if so_far + cost >= costs[end]:
-                    continue
-                if allowed is not None:
-                    may = allowed.get(piece)
-                    if may is None:
-                        may = allowed[piece] = self._may_follow(last, piece)
-                    if not may:
-                        continue
-                costs[end], lasts[end] = so_far + cost, piece
+            for piece in self._arcs(word, start):
+                end, cost = start + len(piece), costs[start] + self.costs.get(piece, _SPELT)
+                if cost < costs[end]:
+                    costs[end], lasts[end] = cost, piece
         pieces, at = [], size
         while at:
             pieces.append(lasts[at])
             at -= len(lasts[at])
         return pieces[::-1]
 
+    def path(self, word: str) -> list[str]:
+        """The pieces on the cheapest path that the model allows through a word."""
+        return self.merged_path(word) if self.merges else self.cheapest_path(word)
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of one word; words seen lately are remembered, so rare ones are forgotten before common ones."""
+        ids = self.older_words.get(word)
+        if ids is None:
+            ids = []
+            for piece in self.path(word):
+                known = self.ids.get(piece)
+                if known is None:
+                    ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+                else:
+                    ids.append(known)
+        if len(word) < 100:
+            if len(self.words) >= _REMEMBERED:
+                self.older_words, self.words = self.words, {}
+            self.words[word] = ids
+        return ids
+
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; none for an empty one."""
         if not text:
@@ -104,19 +156,12 @@ class Transducer:
         if len(self.neighbours) > _REMEMBERED:  # unknown characters add to it
             self.neighbours.clear()
         found: list[int] = []
+        remembered = self.words
         for word in _WORD.findall(self.prefix + text.replace(" ", SPACE)):
-            ids = self.words.get(word)
+            ids = remembered.get(word)
             if ids is None:
-                ids = []
-                for piece in self.path(word):
-                    if piece in self.ids:
-                        ids.append(self.ids[piece])
-                    else:
-                        ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-                if len(word) < 100:
-                    if len(self.words) >= _REMEMBERED:
-                        self.words.clear()
-                    self.words[word] = ids
+                ids = self._word(word)
+                remembered = self.words
             found += ids
         return found
 
