@@ -32,15 +32,23 @@ def test_recall_against_brute_force(spark):
     assert len(found) == 300 and hits >= 270
 
 
-@pytest.mark.parametrize("sort", ["one much longer", "near copies"])
-def test_recall_where_products_differ_little(spark, sort):
+@pytest.mark.parametrize("sort", ["one much longer", "near copies", "groups of near copies", "groups of mixed lengths"])
+def test_recall_where_products_differ_little(spark, monkeypatch, sort):
+    # small cells, parts and entries, so that the graph has to carry the walk
+    for name, value in {"CELL_ROWS": 32, "PART_ROWS": 400, "ENTRIES": 256}.items():
+        monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1500, 24))
     if sort == "near copies":
         x = x[0] + 0.001 * x
-    else:
+    elif sort == "one much longer":
         x[7] *= 300
+    else:
+        x = x[np.arange(1500) % 25] + 0.01 * rng.normal(size=x.shape)
+        if sort == "groups of mixed lengths":
+            x *= np.exp(rng.normal(size=(1500, 1)))
     rows = [(i, v.tolist()) for i, v in enumerate(x.astype(np.float32))]
-    found = neighbours.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0, k=10).collect()
-    hits = sum(r.vec_id in {i for _, i in by_hand(rows, r.query_id, 10)} for r in found)
-    assert len(found) == 300 and hits >= 270
+    found = neighbours.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0, k=20).collect()
+    hits = sum(r.vec_id in {i for _, i in by_hand(rows, r.query_id, 20)} for r in found)
+    print(sort, hits / 1500)
+    assert len(found) == 1500 and hits >= 1350
