@@ -1,21 +1,22 @@
 """Find personal data: fixed patterns as seeds, and identifiers that appear in the same contexts.
 
 The fixed patterns find addresses, IP addresses, card and phone numbers.  The two words before
-each finding form a lexical pattern; the same is noted for every other identifier-like string.
-Patterns and strings make a graph, on which confidence spreads: a pattern is as good as the share
-of known identifiers among the strings it introduces, and a string is as good as its patterns
-together.  Strings introduced by a pattern that stays above a threshold are personal data too.
+a finding form a lexical pattern.  Patterns that introduce several different identifiers are looked up in all texts, and
+whatever follows them is noted, numbers in groups and ordinary words included.  Patterns and strings make a graph, on which
+confidence spreads until it settles: a pattern is as good as the share of known identifiers among the strings that it
+introduces, and a string is as good as its patterns together.  What follows a confident pattern and looks like an identifier is personal data too.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.spans import Span, in_order, overlaps, runs_with_digits
+from marketlens.llm.spans import Span, in_order, touching
 from marketlens.llm.texts import map_texts
 from marketlens.session import scratch_path
 
@@ -28,9 +29,13 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
-_OTHER = frozenset(string.ascii_letters + string.digits + "._%+@/-")
-_OTHER_TAIL = re.compile(r"[A-Za-z0-9._%+@/-]*")
 _CONTEXT = re.compile(r"[^\W\d_]+|[:=#]")
+_GAP = re.compile(r"[^\w\n+(@]*")
+# digits in groups, perhaps after two capitals, or anything up to a blank
+_GROUPED = re.compile(r"[+(]?(?:[A-Z]{2})?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*")
+_UNBROKEN = re.compile(r"[\w@+(][\w.%+@/-]*")
+_JOINT = re.compile(r"[._@+/-]|[0-9].*[0-9].*[0-9].*[0-9]", re.DOTALL)
+_PATTERN_BITS = 1 << 18  # of the table that tells a task which patterns to look for
 
 
 def _luhn(digits: str) -> bool:
@@ -74,67 +79,91 @@ def context(text: str, start: int) -> str:
     return " ".join(words) if any(w.isalpha() for w in words) else ""
 
 
-def other_identifiers(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Strings of six or more characters with four digits or more that no known span touches."""
-    found = []
-    for start, end in runs_with_digits(text, _OTHER, _OTHER_TAIL):
-        end = start + len(text[start:end].rstrip("._%+@/-"))
-        if end - start >= 6 and len(_NO_DIGIT.sub("", text[start:end])) >= 4 and not overlaps(known, start, end):
-            found.append((start, end))
+def followers(text: str, sought: bytes, known: list[Span]) -> list[tuple[str, str, int, int]]:
+    """Pattern, string, start and end of whatever follows a pattern marked in ``sought``, known spans aside."""
+    found, touches, before = [], touching(known), None
+    for word in _CONTEXT.finditer(text):
+        if before is not None and text.find("\n", before.end(), word.start()) >= 0:
+            before = None
+        last, before = before, word
+        pattern = f"{last[0]} {word[0]}".lower() if last else word[0].lower()
+        if not sought[crc32(pattern.encode()) % _PATTERN_BITS]:
+            continue
+        start = _GAP.match(text, word.end()).end()
+        end = max((m.end() for m in (_GROUPED.match(text, start), _UNBROKEN.match(text, start)) if m), default=start)
+        end = start + len(text[start:end].rstrip("._%+@/-("))
+        if start < end and start - word.end() <= 40 and not touches(start, end):
+            found.append((pattern, text[start:end].lower(), start, end))
     return found
 
 
 def _scan(text: str | None):
+    """The fixed patterns' findings, and the context and string of each."""
     text = text or ""
     base = pattern_spans(text)
-    mentions = base + [("", start, end) for start, end in other_identifiers(text, base)]
-    mentions = [(k, s, e, context(text, s), text[s:e].lower()) for k, s, e in mentions]
     columns = list(zip(*base)) or [(), (), ()]
-    return (*map(list, columns), *map(list, zip(*[m for m in mentions if m[3]]) if any(m[3] for m in mentions) else [()] * 5))
+    return *columns, [context(text, start) for _, start, _ in base], [text[start:end].lower() for _, start, end in base]
 
 
-_SCANNED = {"base_kind": "array<string>", "base_start": "array<bigint>", "base_end": "array<bigint>",
-            "kind": "array<string>", "start": "array<bigint>", "end": "array<bigint>",
-            "pattern": "array<string>", "string": "array<string>"}
+_SCANNED = {"kind": "array<string>", "start": "array<bigint>", "end": "array<bigint>", "pattern": "array<string>", "string": "array<string>"}
 
 
-def score_patterns(mentions: DataFrame, rounds: int = 3, least_known: float = 3.0) -> DataFrame:
-    """Confidence of each ``pattern`` for each ``kind``, spread over the pattern-string graph.
+def score_patterns(mentions: DataFrame, least_known: float = 3.0, settled: float = 0.001) -> DataFrame:
+    """Confidence of each ``pattern`` for each ``kind``, spread over the pattern-string graph until it settles.
 
     ``mentions`` has ``pattern``, ``string`` and ``kind`` (empty: not known).  Repeated mentions
     count once, so copied documents lend a pattern no weight.  A pattern needs ``least_known``
-    different identifiers, by their confidence, to count at all.
+    different identifiers, by their confidence, to count at all.  Confidence only ever grows, so the rounds end.
     """
     edges = mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed")).checkpoint()
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("strings"))
     seeds = edges.filter("seed != ''").select("string", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
-    trusted = seeds
-    for step in range(rounds):
+    trusted, total = seeds, -1.0
+    while True:
         known = edges.join(trusted, "string").groupBy("pattern", "kind").agg(F.sum("trust").alias("known"))
         patterns = known.filter(F.col("known") >= least_known).join(sizes, "pattern").select(
             "pattern", "kind", (F.col("known") / (F.col("strings") + 1)).alias("confidence")).checkpoint()
-        if step + 1 < rounds:
-            doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
-            found = edges.filter("seed = ''").join(patterns, "pattern").groupBy("string", "kind").agg((1 - doubt).alias("trust"))
-            trusted = seeds.unionByName(found)
-    return patterns
+        sums = patterns.agg(F.sum("confidence").alias("total"), F.count("*").alias("n")).first()
+        if not sums["n"] or sums["total"] - total <= settled * sums["n"]:
+            return patterns
+        total = sums["total"]
+        doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
+        found = edges.filter("seed = ''").join(patterns, "pattern").groupBy("string", "kind").agg((1 - doubt).alias("trust"))
+        trusted = seeds.unionByName(found)
 
 
 def _search(boxed: DataFrame, threshold: float, keep_text: bool) -> DataFrame:
     """``boxed`` (``row``, ``text``) with ``base`` and ``spans``; without ``text`` unless it is kept."""
     spark = boxed.sparkSession
-    scanned = map_texts(boxed, lambda: _scan, _SCANNED, drop=() if keep_text else ("text",))
     path = scratch_path(spark, "personal-data")
     # read several times below, and the row ids must stay as they are
-    scanned.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
+    map_texts(boxed, lambda: _scan, _SCANNED).withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    mentions = rows.select("id", F.explode(F.arrays_zip("kind", "start", "end", "pattern", "string")).alias("m")).select("id", "m.*")
-    confident = score_patterns(mentions).filter(F.col("confidence") >= threshold)
-    best = confident.groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
-    more = mentions.filter("kind = ''").drop("kind").join(best, "pattern").groupBy("id").agg(
-        F.collect_list(F.struct("kind", "start", "end")).alias("more"))
-    base = F.arrays_zip(F.col("base_kind").alias("kind"), F.col("base_start").alias("start"), F.col("base_end").alias("end"))
-    found = rows.select("id", *boxed.columns[:2 if keep_text else 1], base.alias("base")).join(more, "id", "left").drop("id")
+    seeds = rows.select(F.explode(F.arrays_zip("kind", "pattern", "string")).alias("m")).select("m.*").filter("pattern != ''").distinct()
+    induced = seeds.groupBy("pattern").agg(F.count_distinct("string").alias("n")).filter("n >= 3").select("pattern").checkpoint()
+    # a table of fixed size, however many patterns there are; what it lets through by chance is joined away
+    sought = bytearray(_PATTERN_BITS)
+    for r in induced.select((F.crc32("pattern") % _PATTERN_BITS).alias("bit")).distinct().collect():
+        sought[r["bit"]] = 1
+    sought = bytes(sought)
+
+    def follow(text, kinds, starts, ends):
+        found = followers(text or "", sought, list(zip(kinds, starts, ends)))
+        return tuple(zip(*found)) or ((), (), (), ())
+
+    noted = map_texts(rows.select("id", "text", "kind", "start", "end"), lambda: follow, {
+        "patterns": "array<string>", "strings": "array<string>", "starts": "array<bigint>", "ends": "array<bigint>"},
+        inputs=("text", "kind", "start", "end"), drop=("text", "kind", "start", "end"))
+    mentions = noted.select("id", F.explode(F.arrays_zip("patterns", "strings", "starts", "ends")).alias("m")).select(
+        "id", F.col("m.patterns").alias("pattern"), F.col("m.strings").alias("string"), F.col("m.starts").alias("start"), F.col("m.ends").alias("end"))
+    mentions = mentions.join(induced, "pattern").checkpoint()
+    every = seeds.join(induced, "pattern").unionByName(mentions.select(F.lit("").alias("kind"), "pattern", "string"))
+    best = score_patterns(every).filter(F.col("confidence") >= threshold).groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+    # an ordinary word tells against its pattern, but is never personal data itself
+    more = mentions.filter(F.col("string").rlike(_JOINT.pattern) & (F.length("string") >= 4)).join(best, "pattern").groupBy("id").agg(
+        F.collect_set(F.struct("kind", "start", "end")).alias("more"))
+    base = F.arrays_zip("kind", "start", "end")
+    found = rows.select("id", "row", *(["text"] if keep_text else []), base.alias("base")).join(more, "id", "left").drop("id")
     return found.withColumn("spans", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))).drop("more")
 
 

@@ -1,9 +1,10 @@
 """Find credentials in texts: fixed patterns, and a conditional random field that finds more.
 
-The patterns are certain but narrow.  The field tags the pieces of every run of characters that
-holds a digit as the begin or the inside of a secret, or as outside, from their shape, the words
+The patterns are certain but narrow.  The field tags the pieces of every run of characters that might hold
+a secret as its begin or inside, or as outside, from their shape, the words
 around them and what kind of file the text looks like; the best tags come from Viterbi's
-algorithm.  Pieces without digits around them are always outside, so each run is decoded alone.
+algorithm.  Such runs hold a digit, stand after an assignment sign or a quote, or mix upper and lower case.  All
+else, which is ordinary words, is outside, so each run is decoded alone.
 
 The field learns from the patterns' own findings in a bounded sample of the corpus, partly with
 the neighbouring words hidden, and from made-up values in public key formats.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.spans import Span, in_order, overlaps, runs_with_digits
+from marketlens.llm.spans import Span, in_order, touching
 from marketlens.llm.texts import sample_about
 from marketlens.session import checkpoint_dir
 
@@ -31,8 +32,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_JOINED = frozenset(string.ascii_letters + string.digits + "+/_=.:~-")
-_TAIL = re.compile(r"[A-Za-z0-9+/_=.:~-]*")
+_RUN = re.compile(r"[A-Za-z0-9+/_=.:~-]{8,}")
+_TELLING = re.compile(r"[0-9]|[=:][^=:]|[a-z][A-Z]")
+_ASSIGNED = re.compile(r"""[=:"'][\x20"']*$""")
 _PIECE = re.compile(r"[A-Za-z0-9]+")
 _BEFORE = re.compile(r"([^\W\d_]*)([^\w\n]*)$")
 _AFTER = re.compile(r"[^\w\n]*([^\W\d_]*)")
@@ -68,23 +70,25 @@ def _file_kind(text: str) -> str:
 
 
 def sequences(text: str) -> list[tuple[list[tuple[int, int]], list[list[str]]]]:
-    """Per run with a digit: the positions of its pieces, and each piece's features."""
+    """Per run that might hold a secret: the positions of its pieces, and each piece's features."""
     found, file_kind = [], None
-    for start, end in runs_with_digits(text, _JOINED, _TAIL):
-        if end - start < _SHORTEST:
+    for run in _RUN.finditer(text):
+        start, end = run.span()
+        if not _TELLING.search(text, start, end) and not _ASSIGNED.search(text, max(0, start - 4), start):
             continue
         file_kind = file_kind or _file_kind(text)
         word, signs = _BEFORE.search(text, max(0, start - 40), start).groups()
         after = _AFTER.match(text, end, end + 40)[1]
         around = [f"file={file_kind}", f"signs={signs.strip()[-2:]}", f"before={word.lower()}", f"after={after.lower()}"]
-        pieces, features, last = [], [], start
+        pieces, features, last, name = [], [], start, word.lower()
         for m in _PIECE.finditer(text, start, end):
             piece = m[0]
             shape, length = _shape(piece), min(len(piece) // 6, 8)
             variety = len(set(piece)) * 4 // len(piece) if len(piece) > 7 else "short"
             features.append(["any", f"shape={shape}", f"length={length}", f"shape={shape}{length}", f"variety={variety}",
                              f"start={piece[:4]}", f"joint={text[last:m.start()][-2:]}", f"run={min((end - start) // 8, 8)}",
-                             *around])
+                             f"name={name}", *around])
+            name = piece.lower()[:20]
             pieces.append((m.start(), m.end()))
             last = m.end()
         found.append((pieces, features))
@@ -111,6 +115,8 @@ def _made_up_examples(seed: int) -> list[tuple[list[list[str]], list[int]]]:
         lambda: "AIza" + some(mixed, 35), lambda: f"eyJ{some(mixed, 30)}.eyJ{some(mixed, 60)}.{some(mixed, 43)}",
         lambda: some(mixed, rng.randint(24, 44)), lambda: some(hexes, 40),
     ]
+    word = lambda: some("bcdfghklmnprstw", 1) + some("aeiou", 1) + some("bcdfghklmnprstw", rng.randint(1, 3)) + some("aeiou", 1)
+    phrase = lambda: rng.choice(["-", "_", "."]).join(word() for _ in range(3)) if rng.random() < 0.5 else "".join(word().title() for _ in range(3))
     plain = [
         lambda: digits(16), lambda: digits(rng.randint(8, 13)), lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         lambda: f"20{digits(2)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}T10:{rng.randint(10, 59)}:00",
@@ -124,6 +130,16 @@ def _made_up_examples(seed: int) -> list[tuple[list[list[str]], list[int]]]:
         start = text.index(value)
         for pieces, features in sequences(text):
             examples.append((features, _labels(pieces, [(start, start + len(value))] if is_secret else [])))
+    # what is assigned to such names is secret without any digit; the same words under other names are not
+    names = {True: ["pwd", "pass", "passphrase", "passcode", "credentials", "auth", "key"], False: ["name", "title", "path", "status", "city", "see", "class", "type"]}
+    for _ in range(200):
+        for is_secret, chosen in names.items():
+            value, sign = phrase(), rng.choice(["=", ": ", " = ", ':"', '="'])
+            text = f"{word()} {rng.choice(chosen)}{sign}{value} {word()}"
+            start = text.index(value)
+            for pieces, features in sequences(text):
+                examples.append((features, _labels(pieces, [(start, start + len(value))] if is_secret else [])))
+        examples += [(features, [OUTSIDE] * len(pieces)) for pieces, features in sequences(f"{word()} {phrase()} {word()}")]
     return examples
 
 
@@ -214,7 +230,7 @@ def learn(docs: DataFrame, training_rows: int = 20_000, examples: int = 3_000, s
             features, labels = json.loads(row["run"])
             known.append((features, labels))
             if secret:  # once more without the words around it, so that shape alone can do
-                known.append(([[f for f in piece if not f.startswith(("before=", "after=", "signs="))] for piece in features], labels))
+                known.append(([[f for f in piece if not f.startswith(("before=", "after=", "signs=", "name="))] for piece in features], labels))
     return Field().fit(known, seed=seed)
 
 
@@ -222,7 +238,7 @@ def find(text: str | None, field: Field) -> tuple[list[Span], list[Span]]:
     """The fixed patterns' spans, and all spans including those that only the field finds."""
     text = text or ""
     base = pattern_spans(text)
-    more = []
+    more, touches = [], touching(base)
     for pieces, features in sequences(text):
         tags = field.decode(features)
         for k, tag in enumerate(tags):
@@ -231,6 +247,6 @@ def find(text: str | None, field: Field) -> tuple[list[Span], list[Span]]:
                 while end < len(tags) and tags[end] == INSIDE:
                     end += 1
                 start, stop = pieces[k][0], pieces[end - 1][1]
-                if stop - start >= _SHORTEST and not overlaps(base, start, stop):
+                if stop - start >= _SHORTEST and not touches(start, stop):
                     more.append(("learned", start, stop))
     return base, in_order(base + more, KINDS)

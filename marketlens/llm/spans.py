@@ -1,15 +1,14 @@
-"""Found passages of a text: their digest columns, and the runs that hold digits."""
+"""Found passages of a text: their order, their digest columns, and what they overlap."""
 
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable
+from itertools import accumulate
 
 Span = tuple[str, int, int]  # kind, start, end (exclusive), in code points
 
-_DIGITS = re.compile(r"[0-9]+")
-
 
 def in_order(spans: list[Span], kinds: tuple[str, ...]) -> list[Span]:
     """By start, then by the order of ``kinds``, then by end."""
@@ -24,22 +23,13 @@ def digest(spans: list[Span]) -> str:
     return hashlib.sha256(joined(spans).encode()).hexdigest()
 
 
-def overlaps(spans: list[Span], start: int, end: int) -> bool:
-    return any(s < end and start < e for _, s, e in spans)
-
+def touching(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test whether a passage overlaps any of ``spans``; its time hardly grows with their number."""
+    ordered = sorted((start, end) for _, start, end in spans)
+    starts, reached = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
 
-def runs_with_digits(text: str, letters: frozenset[str], tail: re.Pattern) -> Iterator[tuple[int, int]]:
-    """Start and end of each longest run of characters in ``letters`` that holds a digit.
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reached[before - 1] > start
 
-    ``tail`` matches any number of those characters.  Digits are rare in prose, so the search goes
-    from digit to digit; time grows with the text's length, also for runs of any length.
-    """
-    done = 0
-    for digits in _DIGITS.finditer(text):
-        if digits.start() < done:
-            continue
-        start = digits.start()
-        while start > done and text[start - 1] in letters:
-            start -= 1
-        done = tail.match(text, digits.end()).end()
-        yield start, done
+    return test

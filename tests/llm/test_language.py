@@ -33,7 +33,7 @@ def test_held_out_texts_get_their_language(documents):
 
 
 def test_odd_texts_and_clashing_columns(documents):
-    docs = documents([None, "", "123 !!", "x" * 300_000]).withColumn("SCORE", F.lit("mine")).withColumn("extra", F.lit(1))
+    docs = documents([None, "", "½ ② 123 !!", "x" * 300_000]).withColumn("SCORE", F.lit("mine")).withColumn("extra", F.lit(1))
     found = language.identify(docs, {"en": by_hand(EN, 100)})
     assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "extra", "lang_pred", "score"]
     assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["und", "und", "und", "en"]

@@ -36,6 +36,15 @@ def test_contexts_find_unseen_identifiers(documents):
     assert found[21] == [("phone", "555-019-9876")] and found[22] == found[23] == found[24] == []
 
 
+def test_contexts_find_grouped_numbers_and_handles(documents):
+    seen = [f"please write to user{i}@mail{i}.example soon" for i in range(20)] + [f"account no: +49 30 55{i:02d} 01{i:02d}" for i in range(20)]
+    unseen = ["please write to jane_doe soon", "please write to us", "account no: DE89 3704 0044 0532 0130 00", "account no: (555) 123 4567",
+              "account no: 123 45 6789, thanks", "the number: 123 45 6789"]
+    rows = personal_data.find(documents(seen + unseen), ["doc_id", "text"]).filter("doc_id >= 40").orderBy("doc_id").collect()
+    found = [[(s.kind, r.text[s.start:s.end]) for s in r.spans] for r in rows]
+    assert found == [[("email", "jane_doe")], [], [("phone", "DE89 3704 0044 0532 0130 00")], [("phone", "(555) 123 4567")], [("phone", "123 45 6789")], []]
+
+
 def test_copies_of_one_document_make_no_pattern(documents):
     docs = documents(["ring me at +1 555 0100 200 now"] * 20 + ["ring me at 1234567 now"])
     assert [len(r.spans) for r in personal_data.find(docs, ["doc_id"]).orderBy("doc_id").collect()] == [1] * 20 + [0]

@@ -1,6 +1,7 @@
 import random
 import re
 import string
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,6 +38,21 @@ def test_the_field_finds_keys_that_no_pattern_covers(documents):
     assert [secrets.find(t, field)[1] for t in clean] == [[]] * len(clean)
 
 
+def test_the_field_finds_secrets_without_digits(documents):
+    prose = "the internationally well-known Organisation: responsible-looking people and others, see chapter:introduction"
+    field = secrets.learn(documents([f"{prose} {i}" for i in range(40)]))
+    texts = ["pwd=CorrectHorseBattery", "my passphrase: correct-horse-staple", 'auth = "SilverMoonGarden" here']
+    assert [[t[s:e] for _, s, e in secrets.find(t, field)[1]] for t in texts] == [["CorrectHorseBattery"], ["correct-horse-staple"], ["SilverMoonGarden"]]
+    clean = [prose, "name: jean-claude-marie", "title=CorrectHorseBattery", "a JavaScript-based MacBook"]
+    assert [secrets.find(t, field)[1] for t in clean] == [[]] * len(clean)
+
+
+def test_time_grows_with_the_text_only(documents):
+    field, started = secrets.learn(documents([])), time.monotonic()
+    secrets.find("token=abcdefgh1 AB12cd34 " * 20_000, field)
+    assert time.monotonic() - started < 60
+
+
 def test_found_spans_of_the_patterns_stay(documents):
     field = secrets.learn(documents([]))
     text = f"password: abcdefgh1 {HEX}"
