@@ -8,7 +8,6 @@ wins.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -20,24 +19,20 @@ from marketlens.llm.texts import map_texts, sample_about
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 _BITS = 21  # of a code point; three of them fit one signed 64-bit integer
 _SPACE = 32
 
 
-@functools.cache
-def _no_letters() -> re.Pattern:
-    """Runs of characters that aren't letters.  Word characters include signs such as a half or a circled two."""
-    numerals = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha())
-    return re.compile(rf"[\W\d_{numerals}]+")
-
-
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of one to three characters, as integers, and their counts.
 
     Text is lower-cased; each run of other characters than letters counts as one space, which
     marks a word's start or end but is no n-gram by itself.
     """
-    words = _no_letters().sub(" ", (text or "").lower()).strip()
+    words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not words.replace(" ", "").isalpha():  # signs such as a half or a circled two are word characters, but no letters
+        words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     c = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)

@@ -4,7 +4,8 @@ The fixed patterns find addresses, IP addresses, card and phone numbers.  The tw
 a finding form a lexical pattern.  Patterns that introduce several different identifiers are looked up in all texts, and
 whatever follows them is noted, numbers in groups and ordinary words included.  Patterns and strings make a graph, on which
 confidence spreads until it settles: a pattern is as good as the share of known identifiers among the strings that it
-introduces, and a string is as good as its patterns together.  What follows a confident pattern and looks like an identifier is personal data too.
+introduces, and a string is as good as its patterns together.  Ordinary words tell against their pattern, but are never trusted themselves.
+What else follows a confident pattern is personal data too.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ _GAP = re.compile(r"[^\w\n+(@]*")
 # digits in groups, perhaps after two capitals, or anything up to a blank
 _GROUPED = re.compile(r"[+(]?(?:[A-Z]{2})?[0-9]+(?:[\x20().-]{1,2}[0-9]+)*")
 _UNBROKEN = re.compile(r"[\w@+(][\w.%+@/-]*")
-_JOINT = re.compile(r"[._@+/-]|[0-9].*[0-9].*[0-9].*[0-9]", re.DOTALL)
+# a joint inside, or four digits, in a string of four characters or more
+_IDENTIFIER = re.compile(r"(?=.{4}).*(?:[._@+/-]|(?:[0-9].*){4})", re.DOTALL)
 _PATTERN_BITS = 1 << 18  # of the table that tells a task which patterns to look for
 
 
@@ -80,7 +82,9 @@ def context(text: str, start: int) -> str:
 
 
 def followers(text: str, sought: bytes, known: list[Span]) -> list[tuple[str, str, int, int]]:
-    """Pattern, string, start and end of whatever follows a pattern marked in ``sought``, known spans aside."""
+    """Pattern, string, start and end of whatever follows a pattern marked in ``sought``, known spans aside.
+
+    The start is -1 for an ordinary word."""
     found, touches, before = [], touching(known), None
     for word in _CONTEXT.finditer(text):
         if before is not None and text.find("\n", before.end(), word.start()) >= 0:
@@ -93,7 +97,7 @@ def followers(text: str, sought: bytes, known: list[Span]) -> list[tuple[str, st
         end = max((m.end() for m in (_GROUPED.match(text, start), _UNBROKEN.match(text, start)) if m), default=start)
         end = start + len(text[start:end].rstrip("._%+@/-("))
         if start < end and start - word.end() <= 40 and not touches(start, end):
-            found.append((pattern, text[start:end].lower(), start, end))
+            found.append((pattern, text[start:end].lower(), start if _IDENTIFIER.match(text, start, end) else -1, end))
     return found
 
 
@@ -111,12 +115,13 @@ _SCANNED = {"kind": "array<string>", "start": "array<bigint>", "end": "array<big
 def score_patterns(mentions: DataFrame, least_known: float = 3.0, settled: float = 0.001) -> DataFrame:
     """Confidence of each ``pattern`` for each ``kind``, spread over the pattern-string graph until it settles.
 
-    ``mentions`` has ``pattern``, ``string`` and ``kind`` (empty: not known).  Repeated mentions
+    ``mentions`` has ``pattern``, ``string`` and ``kind`` (empty: not known; null: an ordinary word).  Repeated mentions
     count once, so copied documents lend a pattern no weight.  A pattern needs ``least_known``
     different identifiers, by their confidence, to count at all.  Confidence only ever grows, so the rounds end.
     """
-    edges = mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed")).checkpoint()
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("strings"))
+    pairs = mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed"))
+    sizes = pairs.groupBy("pattern").agg(F.count("*").alias("strings")).checkpoint()
+    edges = pairs.filter("seed IS NOT NULL").checkpoint()
     seeds = edges.filter("seed != ''").select("string", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
     trusted, total = seeds, -1.0
     while True:
@@ -157,10 +162,9 @@ def _search(boxed: DataFrame, threshold: float, keep_text: bool) -> DataFrame:
     mentions = noted.select("id", F.explode(F.arrays_zip("patterns", "strings", "starts", "ends")).alias("m")).select(
         "id", F.col("m.patterns").alias("pattern"), F.col("m.strings").alias("string"), F.col("m.starts").alias("start"), F.col("m.ends").alias("end"))
     mentions = mentions.join(induced, "pattern").checkpoint()
-    every = seeds.join(induced, "pattern").unionByName(mentions.select(F.lit("").alias("kind"), "pattern", "string"))
+    every = seeds.join(induced, "pattern").unionByName(mentions.select(F.when(F.col("start") >= 0, "").alias("kind"), "pattern", "string"))
     best = score_patterns(every).filter(F.col("confidence") >= threshold).groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
-    # an ordinary word tells against its pattern, but is never personal data itself
-    more = mentions.filter(F.col("string").rlike(_JOINT.pattern) & (F.length("string") >= 4)).join(best, "pattern").groupBy("id").agg(
+    more = mentions.filter("start >= 0").join(best, "pattern").groupBy("id").agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     base = F.arrays_zip("kind", "start", "end")
     found = rows.select("id", "row", *(["text"] if keep_text else []), base.alias("base")).join(more, "id", "left").drop("id")
