@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,16 +114,16 @@ def _scan(text: str | None):
 _SCANNED = {"kind": "array<string>", "start": "array<bigint>", "end": "array<bigint>", "pattern": "array<string>", "string": "array<string>"}
 
 
-def score_patterns(mentions: DataFrame, least_known: float = 3.0, settled: float = 0.001) -> DataFrame:
+def score_patterns(mentions: DataFrame, ordinary: DataFrame, least_known: float = 3.0, settled: float = 0.001) -> DataFrame:
     """Confidence of each ``pattern`` for each ``kind``, spread over the pattern-string graph until it settles.
 
-    ``mentions`` has ``pattern``, ``string`` and ``kind`` (empty: not known; null: an ordinary word).  Repeated mentions
-    count once, so copied documents lend a pattern no weight.  A pattern needs ``least_known``
+    ``mentions`` has ``pattern``, ``string`` and ``kind`` (empty: not known), ``ordinary`` how many words that are no
+    identifiers follow a ``pattern``.  Repeated mentions count once, so copied documents lend a pattern no weight.  A pattern needs ``least_known``
     different identifiers, by their confidence, to count at all.  Confidence only ever grows, so the rounds end.
     """
-    pairs = mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed"))
-    sizes = pairs.groupBy("pattern").agg(F.count("*").alias("strings")).checkpoint()
-    edges = pairs.filter("seed IS NOT NULL").checkpoint()
+    edges = mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed")).checkpoint()
+    sizes = edges.select("pattern", F.lit(1).cast("bigint").alias("ordinary")).unionByName(ordinary).groupBy("pattern").agg(
+        F.sum("ordinary").alias("strings")).checkpoint()
     seeds = edges.filter("seed != ''").select("string", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
     trusted, total = seeds, -1.0
     while True:
@@ -152,19 +154,30 @@ def _search(boxed: DataFrame, threshold: float, keep_text: bool) -> DataFrame:
         sought[r["bit"]] = 1
     sought = bytes(sought)
 
-    def follow(text, kinds, starts, ends):
-        found = followers(text or "", sought, list(zip(kinds, starts, ends)))
-        return tuple(zip(*found)) or ((), (), (), ())
-
-    noted = map_texts(rows.select("id", "text", "kind", "start", "end"), lambda: follow, {
-        "patterns": "array<string>", "strings": "array<string>", "starts": "array<bigint>", "ends": "array<bigint>"},
-        inputs=("text", "kind", "start", "end"), drop=("text", "kind", "start", "end"))
-    mentions = noted.select("id", F.explode(F.arrays_zip("patterns", "strings", "starts", "ends")).alias("m")).select(
-        "id", F.col("m.patterns").alias("pattern"), F.col("m.strings").alias("string"), F.col("m.starts").alias("start"), F.col("m.ends").alias("end"))
-    mentions = mentions.join(induced, "pattern").checkpoint()
-    every = seeds.join(induced, "pattern").unionByName(mentions.select(F.when(F.col("start") >= 0, "").alias("kind"), "pattern", "string"))
-    best = score_patterns(every).filter(F.col("confidence") >= threshold).groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
-    more = mentions.filter("start >= 0").join(best, "pattern").groupBy("id").agg(
+    def follow(batches):
+        """Possible identifiers one by one, and for each pattern how many ordinary words follow it."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                found, words = [], Counter()
+                for row, text, *spans in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                    for pattern, string_, start, end in followers(text or "", sought, list(zip(*spans))):
+                        if start < 0:
+                            words[pattern] += 1
+                        else:
+                            found.append((row, pattern, string_, start, end, 0))
+                found += [(None, pattern, None, None, None, n) for pattern, n in words.items()]
+                columns = list(zip(*found)) or [()] * 6
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                                                 names=["id", "pattern", "string", "start", "end", "ordinary"])
+
+    noted = rows.select("id", "text", "kind", "start", "end").mapInArrow(
+        follow, "id bigint, pattern string, string string, start bigint, end bigint, ordinary bigint")
+    # most rows only count words; these are summed before anything is kept
+    noted = noted.groupBy("id", "pattern", "string", "start", "end").agg(F.sum("ordinary").alias("ordinary")).join(induced, "pattern").checkpoint()
+    mentions = noted.filter("id IS NOT NULL")
+    every = seeds.join(induced, "pattern").unionByName(mentions.select(F.lit("").alias("kind"), "pattern", "string"))
+    best = score_patterns(every, noted.filter("id IS NULL").select("pattern", "ordinary")).filter(F.col("confidence") >= threshold).groupBy("pattern").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+    more = mentions.join(best, "pattern").groupBy("id").agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("more"))
     base = F.arrays_zip("kind", "start", "end")
     found = rows.select("id", "row", *(["text"] if keep_text else []), base.alias("base")).join(more, "id", "left").drop("id")
