@@ -156,9 +156,10 @@ def _across(
 
     def run(batches):
         at, held, sets, marks, done = None, [], [], None, set()
-        for batch in batches:
+        # in small slices, so that few texts are open at a time
+        for part in (batch.slice(at_row, 256) for batch in batches for at_row in range(0, batch.num_rows, 256)):
             found = []
-            for row in batch.to_pylist():
+            for row in part.to_pylist():
                 here = (row["bucket"], row["block"], row["share"])
                 if here != at:
                     at, held, sets, marks, done = here, [], [], None, set()

@@ -23,7 +23,7 @@ from marketlens.llm.texts import map_texts
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED = 100_000
+_REMEMBERED = 60_000
 _UNREACHED = float("inf")
 _SPELT = 1e6  # cost of a character without a piece; more than any path around it
 
