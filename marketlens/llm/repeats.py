@@ -5,15 +5,17 @@ every window of ``LENGTH`` bytes the one that starts with the smallest hash.  Eq
 the same suffix, so a repeated passage always shows up as two suffixes with an equal start.  Each
 indexed suffix stands for a stretch of neighbouring windows and carries a hash of that stretch.
 
-New batches are sorted into arrays of their own; arrays of equal rank are merged, and equal
-suffixes counted, as in a binary counter.  Stretches that occur twice are repeated as a whole.
-Where only the start is equal, the windows of the stretches are compared one by one: in one task,
+A new batch is sorted into an array of its own and scanned against the arrays that are there;
+arrays of equal rank are then merged, as in a binary counter.  Only suffixes whose start turned up
+in such a scan, or twice in a batch, are looked at again.  Stretches that occur twice are repeated
+as a whole.  Where only the start is equal, the windows of the stretches are compared one by one: in one task,
 or, where very many different stretches share the start, by counting each window over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,30 +78,26 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
 
 
 class IndexFamily:
-    """Sorted arrays of indexed suffixes; the k-th holds 2**k batches or is absent."""
+    """Sorted arrays of the starts of indexed suffixes; the k-th holds 2**k batches or is absent."""
 
     def __init__(self):
         self.levels: dict[int, DataFrame] = {}
 
-    @staticmethod
-    def _merged(rows: DataFrame) -> DataFrame:
-        # one row per different stretch: how often it occurs
-        return rows.groupBy("start", "stretch").agg(F.sum("n").alias("n"))
-
-    def add(self, batch: DataFrame) -> None:
-        """Sort a batch's suffixes into an array and merge arrays of equal rank."""
-        rows, rank = batch.select("start", "stretch", F.lit(1).cast("bigint").alias("n")), 0
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Take in the suffixes of a batch; returns each ``start`` among them that isn't the first of its kind.
+
+        The batch's array is merged with those of equal rank after it was scanned against every level.
+        """
+        counted = _written(batch.groupBy("start").agg(F.count("*").alias("n")).sortWithinPartitions("start"), "batch")
+        rows, rank = counted.select("start"), 0
+        found = counted.filter("n > 1").select("start")
+        for level in self.levels.values():
+            found = found.unionByName(rows.join(level.hint("merge"), "start", "left_semi"))
+        found = _written(found.distinct(), "matches")
         while rank in self.levels:
             rows, rank = rows.unionByName(self.levels.pop(rank)), rank + 1
-        self.levels[rank] = _written(self._merged(rows).sortWithinPartitions("start"), f"suffixes-{rank}")
-
-    def entries(self) -> DataFrame:
-        """All different stretches over all levels."""
-        levels = list(self.levels.values())
-        rows = levels[0]
-        for level in levels[1:]:
-            rows = rows.unionByName(level)
-        return self._merged(rows) if len(levels) > 1 else rows
+        self.levels[rank] = _written(rows.distinct().sortWithinPartitions("start"), f"suffixes-{rank}") if rank else rows
+        return found
 
 
 def _pieces(places: DataFrame, docs: DataFrame, length: int) -> DataFrame:
@@ -193,7 +191,7 @@ def _single_windows(counts: DataFrame, docs: DataFrame, length: int) -> DataFram
 
     ``counts`` has one row per different stretch of the starts to compare, with a place where it lies.
     """
-    open_ = counts.filter("least = 1").select("start", "kinds", "n", "place.*")
+    open_ = counts.select("start", "kinds", "n", "place.*")
     few, many = open_.filter(F.col("kinds") <= _LARGE), open_.filter(F.col("kinds") > _LARGE)
     found = _compared_by_start(_pieces(few, docs, length), length)
     if many.isEmpty():
@@ -213,24 +211,20 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int = 4) -
     named = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     indexed = _written(suffixes(named.filter("id is not null"), length), "suffixes")  # read for every batch, and at the end
     family = IndexFamily()
-    for k in range(batches):
-        family.add(indexed.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))
-    entries = family.entries()
-
-    # starts that occur once are done with; where all stretches of a start are equal, they are repeated as a whole
-    starts = _written(family.entries().groupBy("start").agg(
-        F.count("*").alias("kinds"), F.min("n").alias("least"), F.sum("n").alias("total")).filter("total > 1").drop("total"), "starts")
-    marked = indexed.join(starts, "start")
-    several = _written(marked.filter("kinds > 1"), "several")
-    counts = _written(several.groupBy("start", "stretch", "kinds", "least").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("place")), "counts")
-    copies = several.join(counts.filter("n > 1").select("start", "stretch"), ["start", "stretch"])
+    matches = [family.add(indexed.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k)) for k in range(batches)]
 
-    stretch = ["id", F.col("first").cast("bigint").alias("a"), (F.col("last") + length).cast("bigint").alias("b")]
-    whole = marked.filter("kinds = 1").select(*stretch).unionByName(copies.select(*stretch))
+    # suffixes with a start of their own are done with
+    marked = _written(indexed.join(reduce(DataFrame.unionByName, matches).distinct(), "start"), "marked")
+    counts = _written(marked.groupBy("start", "stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("place")), "counts")
+    # where all stretches of a start have copies, nothing is left to compare
+    differing = counts.groupBy("start").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter(
+        "kinds > 1 and least = 1").drop("least")
+    whole = marked.join(counts.filter("n > 1").select("start", "stretch"), ["start", "stretch"]).select(
+        "id", F.col("first").cast("bigint").alias("a"), (F.col("last") + length).cast("bigint").alias("b"))
     # both joins with the texts read the same shuffle
     texts = named.filter("id is not null")
-    found = whole.unionByName(_single_windows(counts, texts, length)).groupBy("id").agg(
+    found = whole.unionByName(_single_windows(counts.join(differing, "start"), texts, length)).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("a", "b"))).alias("found"))
     unnamed = named.filter("id is null").withColumn("found", F.lit(None).cast(found.schema["found"].dataType))
 

@@ -62,6 +62,23 @@ def test_stretches_of_a_common_start_are_never_gathered(documents, monkeypatch):
     assert len(most) == 1 and most[0] <= 10
 
 
+def test_batches_are_matched_against_earlier_levels(spark):
+    family, seen = repeats.IndexFamily(), set()
+    for k, starts in enumerate([[1, 2, 2, 3], [3, 4], [5], [1, 5, 6, 6], [7, 4, 2], []]):
+        found = family.add(spark.createDataFrame([(s,) for s in starts], "start bigint"))
+        assert sorted(r.start for r in found.collect()) == sorted({s for s in starts if s in seen or starts.count(s) > 1})
+        seen |= set(starts)
+        assert sorted(family.levels) == [r for r in range(4) if (k + 1) >> r & 1]
+        assert {r.start for level in family.levels.values() for r in level.collect()} == seen
+
+
+@pytest.mark.parametrize("batches", [1, 3, 7])
+def test_number_of_batches_changes_nothing(documents, batches):
+    texts = corpus()[:40]
+    rows = repeats.repeated_passages(documents(texts), batches=batches).orderBy("doc_id").collect()
+    assert [r.passages for r in rows] == by_hand(texts, 200)
+
+
 def test_rest_and_empty_table(documents):
     assert repeats.digest_of_rest("abcdef", [1, 3])[:3] == (6, 2, 1)
     assert repeats.repeated_passages(documents([])).count() == 0
