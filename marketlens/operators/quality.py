@@ -1,7 +1,7 @@
 """Data quality report across the input tables.
 
-For each table one aggregate pass computes the row count, per-column null counts
-and the format checks; a second pass counts distinct rows.  Orphan counts group
+Each table is read once: equal rows are counted first, and every check then looks
+at a distinct row once and weighs it by its copies.  Orphan counts group
 the referencing keys first, so a key shared by many rows is one row in the
 anti join.
 """
@@ -30,25 +30,16 @@ def _row(table: str, check: str, column: str | None, value: Column) -> Column:
 
 def table_checks(name: str, df: DataFrame) -> DataFrame:
     """Rows, duplicate rows, per-column nulls and the format checks of one table."""
-    aggs = [F.count("*").alias("_rows")]
-    checks = [("rows", None, "_rows")]
-    for c in df.columns:
-        aggs.append(F.count(F.when(F.col(c).isNull(), True)).alias(f"_null_{c}"))
-        checks.append(("nulls", c, f"_null_{c}"))
-    for (t, c), parser in UNPARSEABLE.items():
-        if t == name:
-            aggs.append(F.count(F.when(F.col(c).isNotNull() & parser(F.col(c)).isNull(), True)).alias(f"_bad_{c}"))
-            checks.append(("unparseable", c, f"_bad_{c}"))
-    for t, c in JSON_COLUMNS:
-        if t == name:
-            aggs.append(F.count(F.when(F.col(c).isNotNull() & ~is_json_object(F.col(c)), True)).alias(f"_json_{c}"))
-            checks.append(("invalid_json", c, f"_json_{c}"))
-    base = df.agg(*aggs)
-    out = base.select(F.inline(F.array(*[_row(name, chk, col, F.col(a)) for chk, col, a in checks])))
-    # duplicate rows = all rows minus distinct rows: sum over distinct rows of (copies - 1)
-    copies = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
-    dup = copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
-    return out.unionByName(dup.select(F.inline(F.array(_row(name, "duplicate_rows", None, F.col("v"))))))
+    copies = F.col("_copies")
+    checks = [("rows", None, copies), ("duplicate_rows", None, copies - 1)]
+    checks += [("nulls", c, F.when(F.col(c).isNull(), copies)) for c in df.columns]
+    checks += [("unparseable", c, F.when(F.col(c).isNotNull() & parser(F.col(c)).isNull(), copies))
+               for (t, c), parser in UNPARSEABLE.items() if t == name]
+    checks += [("invalid_json", c, F.when(F.col(c).isNotNull() & ~is_json_object(F.col(c)), copies))
+               for t, c in sorted(JSON_COLUMNS) if t == name]
+    totals = df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).alias(f"_{k}") for k, (_, _, value) in enumerate(checks)])
+    return totals.select(F.inline(F.array(*[_row(name, check, c, F.col(f"_{k}")) for k, (check, c, _) in enumerate(checks)])))
 
 
 def orphan_count(name: str, column: str, child: DataFrame, parent: DataFrame, parent_key: str) -> DataFrame:
