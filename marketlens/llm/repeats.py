@@ -213,13 +213,14 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, batches: int = 4) -
     family = IndexFamily()
     matches = [family.add(indexed.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k)) for k in range(batches)]
 
-    # suffixes with a start of their own are done with
-    marked = _written(indexed.join(reduce(DataFrame.unionByName, matches).distinct(), "start"), "marked")
+    # suffixes with a start of their own are done with; what is joined is written first, so that the join can split a common start
+    shared = _written(reduce(DataFrame.unionByName, matches).distinct(), "shared")
+    marked = _written(indexed.join(shared, "start"), "marked")
     counts = _written(marked.groupBy("start", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("place")), "counts")
     # where all stretches of a start have copies, nothing is left to compare
-    differing = counts.groupBy("start").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter(
-        "kinds > 1 and least = 1").drop("least")
+    differing = _written(counts.groupBy("start").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter(
+        "kinds > 1 and least = 1").drop("least"), "differing")
     whole = marked.join(counts.filter("n > 1").select("start", "stretch"), ["start", "stretch"]).select(
         "id", F.col("first").cast("bigint").alias("a"), (F.col("last") + length).cast("bigint").alias("b"))
     # both joins with the texts read the same shuffle
