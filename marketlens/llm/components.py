@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_dir
+from marketlens.session import checkpoint_dir, compact_checkpoint
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
@@ -46,4 +46,4 @@ def connected(links: DataFrame) -> DataFrame:
         if sums == state or not sums[0]:
             return edges.select("node", F.col("other").alias("component"))
         state = sums
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = compact_checkpoint(_small_star(_large_star(edges)), 2 * sums[0])  # two rows a link at most

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.texts import map_texts, sample_about
+from marketlens.llm.texts import in_slices, map_texts, sample_about
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
@@ -55,22 +55,20 @@ def learn_profiles(labelled: DataFrame, training_rows: int = 40_000, size: int =
     """
     rows = sample_about(labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()), training_rows)
 
-    def count(batches):
+    def count(parts):
         # one sum per language and task, so that neither the shuffle nor the task holds counts of single documents
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = {lang: [so_far] for lang, so_far in sums.items()}
-                for lang, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    texts.setdefault(lang, []).append(ngram_counts(text.as_py()))
-                for lang, found in texts.items():
-                    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-                    sums[lang] = grams, np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
+        for part in parts:
+            texts = {lang: [so_far] for lang, so_far in sums.items()}
+            for lang, text in zip(part.column(0).to_pylist(), part.column(1)):
+                texts.setdefault(lang, []).append(ngram_counts(text.as_py()))
+            for lang, found in texts.items():
+                grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+                sums[lang] = grams, np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
         for lang, (grams, n) in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n)], names=["lang", "gram", "n"])
 
-    counts = rows.select("lang", "text").mapInArrow(count, "lang string, gram bigint, n bigint")
+    counts = rows.select("lang", "text").mapInArrow(in_slices(count), "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     profiles: dict[str, list[int]] = {}

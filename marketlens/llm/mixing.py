@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.texts import without
-from marketlens.session import scratch_path
+from marketlens.session import compact_checkpoint, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -92,8 +92,8 @@ def plan_copies(
     rows = spark.read.parquet(path)
 
     part = F.shiftright("__order", _LOW_BITS)
-    runs = rows.groupBy(part.alias("__part"), "__source").agg(
-        F.count("*").alias("n"), F.min("__order").alias("first"), F.sum("__size").alias("words")).checkpoint()
+    runs = compact_checkpoint(rows.groupBy(part.alias("__part"), "__source").agg(
+        F.count("*").alias("n"), F.min("__order").alias("first"), F.sum("__size").alias("words")), rows.count())
     sizes = {r["__source"]: r["words"] for r in runs.groupBy("__source").agg(F.sum("words").alias("words")).collect()}
     targets = source_targets(sizes, weights, max_repeats)
     totals = spark.createDataFrame([(s, int(sizes[s]), float(t)) for s, t in targets.items()],

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected
 from marketlens.llm.shingles import mixed, shingle_hashes
-from marketlens.llm.texts import map_texts
-from marketlens.session import scratch_path
+from marketlens.llm.texts import in_slices, map_texts
+from marketlens.session import compact_checkpoint, scratch_path
 
 ROWS = 5
 _MISSED = 1e-6
@@ -154,10 +154,9 @@ def _across(
     least = _least_share(similarity, hashes)
     percent = round(similarity * 10_000)
 
-    def run(batches):
+    def run(parts):
         at, held, sets, marks, done = None, [], [], None, set()
-        # in small slices, so that few texts are open at a time
-        for part in (batch.slice(at_row, 256) for batch in batches for at_row in range(0, batch.num_rows, 256)):
+        for part in parts:
             found = []
             for row in part.to_pylist():
                 here = (row["bucket"], row["block"], row["share"])
@@ -184,7 +183,7 @@ def _across(
                         found.append((row["doc_id"], other))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return rows.repartition(*meeting).sortWithinPartitions(*meeting, "role").mapInArrow(run, "a bigint, b bigint")
+    return rows.repartition(*meeting).sortWithinPartitions(*meeting, "role").mapInArrow(in_slices(run), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
@@ -201,6 +200,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     path = scratch_path(spark, "near-duplicates")
     profile(docs, words, bands).write.parquet(path)  # read by every step below
     rows = spark.read.parquet(path)
+    n_rows = rows.count()
 
     known = rows.filter("same is not null and doc_id is not null")
     first = known.groupBy("same").agg(F.min("doc_id").alias("first"))
@@ -208,9 +208,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     single = known.select("doc_id", "same", "signature", "buckets").join(
         first, (F.col("doc_id") == F.col("first")) & (known["same"] == first["same"])).select("doc_id", "signature", "buckets")
     listed = single.select(F.explode("buckets").alias("bucket"), "doc_id", F.col("doc_id").alias("component"))
-    members = _open_buckets(listed).checkpoint()
+    members = compact_checkpoint(_open_buckets(listed), n_rows * bands)
     candidates = members.select("doc_id").distinct()
-    signatures = single.select("doc_id", "signature").join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    signatures = compact_checkpoint(
+        single.select("doc_id", "signature").join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), n_rows)
     texts_path = scratch_path(spark, "near-duplicate-texts")
     docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi").write.parquet(texts_path)
     texts = spark.read.parquet(texts_path)
@@ -219,9 +220,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) ->
     pairs = members.join(leaders, "bucket").filter("doc_id != leader").select("doc_id", "leader").distinct()
     links = _confirmed(_alike(pairs, signatures, similarity, bands * ROWS), texts, similarity, words)
     components = connected(links)
-    members = _open_buckets(members.select("bucket", "doc_id").join(
+    members = compact_checkpoint(_open_buckets(members.select("bucket", "doc_id").join(
         components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))).checkpoint()
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))), n_rows * bands)
     if not members.isEmpty():
         more = _across(members, signatures, texts, similarity, words, bands * ROWS)
         components = connected(more.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))

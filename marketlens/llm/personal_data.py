@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.spans import Span, in_order, touching
-from marketlens.llm.texts import map_texts
-from marketlens.session import scratch_path
+from marketlens.llm.texts import in_slices, map_texts
+from marketlens.session import compact_checkpoint, scratch_path
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -121,15 +121,16 @@ def score_patterns(mentions: DataFrame, ordinary: DataFrame, least_known: float
     identifiers follow a ``pattern``.  Repeated mentions count once, so copied documents lend a pattern no weight.  A pattern needs ``least_known``
     different identifiers, by their confidence, to count at all.  Confidence only ever grows, so the rounds end.
     """
-    edges = mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed")).checkpoint()
-    sizes = edges.select("pattern", F.lit(1).cast("bigint").alias("ordinary")).unionByName(ordinary).groupBy("pattern").agg(
-        F.sum("ordinary").alias("strings")).checkpoint()
+    edges = compact_checkpoint(mentions.groupBy("pattern", "string").agg(F.max("kind").alias("seed")), mentions.count())
+    followed = edges.select("pattern", F.lit(1).cast("bigint").alias("ordinary")).unionByName(ordinary)
+    most = followed.count()  # rows of the tables below, at about the most
+    sizes = compact_checkpoint(followed.groupBy("pattern").agg(F.sum("ordinary").alias("strings")), most)
     seeds = edges.filter("seed != ''").select("string", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
     trusted, total = seeds, -1.0
     while True:
         known = edges.join(trusted, "string").groupBy("pattern", "kind").agg(F.sum("trust").alias("known"))
-        patterns = known.filter(F.col("known") >= least_known).join(sizes, "pattern").select(
-            "pattern", "kind", (F.col("known") / (F.col("strings") + 1)).alias("confidence")).checkpoint()
+        patterns = compact_checkpoint(known.filter(F.col("known") >= least_known).join(sizes, "pattern").select(
+            "pattern", "kind", (F.col("known") / (F.col("strings") + 1)).alias("confidence")), most)
         sums = patterns.agg(F.sum("confidence").alias("total"), F.count("*").alias("n")).first()
         if not sums["n"] or sums["total"] - total <= settled * sums["n"]:
             return patterns
@@ -147,31 +148,32 @@ def _search(boxed: DataFrame, threshold: float, keep_text: bool) -> DataFrame:
     map_texts(boxed, lambda: _scan, _SCANNED).withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     seeds = rows.select(F.explode(F.arrays_zip("kind", "pattern", "string")).alias("m")).select("m.*").filter("pattern != ''").distinct()
-    induced = seeds.groupBy("pattern").agg(F.count_distinct("string").alias("n")).filter("n >= 3").select("pattern").checkpoint()
+    induced = compact_checkpoint(
+        seeds.groupBy("pattern").agg(F.count_distinct("string").alias("n")).filter("n >= 3").select("pattern"),
+        rows.agg(F.sum(F.size("kind"))).first()[0] or 0)
     # a table of fixed size, however many patterns there are; what it lets through by chance is joined away
     sought = bytearray(_PATTERN_BITS)
     for r in induced.select((F.crc32("pattern") % _PATTERN_BITS).alias("bit")).distinct().collect():
         sought[r["bit"]] = 1
     sought = bytes(sought)
 
-    def follow(batches):
+    def follow(parts):
         """Possible identifiers one by one, and for each pattern how many ordinary words follow it."""
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                found, words = [], Counter()
-                for row, text, *spans in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
-                    for pattern, string_, start, end in followers(text or "", sought, list(zip(*spans))):
-                        if start < 0:
-                            words[pattern] += 1
-                        else:
-                            found.append((row, pattern, string_, start, end, 0))
-                found += [(None, pattern, None, None, None, n) for pattern, n in words.items()]
-                columns = list(zip(*found)) or [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-                                                 names=["id", "pattern", "string", "start", "end", "ordinary"])
+        for part in parts:
+            found, words = [], Counter()
+            for row, text, *spans in zip(*(c.to_pylist() for c in part.columns)):
+                for pattern, string_, start, end in followers(text or "", sought, list(zip(*spans))):
+                    if start < 0:
+                        words[pattern] += 1
+                    else:
+                        found.append((row, pattern, string_, start, end, 0))
+            found += [(None, pattern, None, None, None, n) for pattern, n in words.items()]
+            columns = list(zip(*found)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                                             names=["id", "pattern", "string", "start", "end", "ordinary"])
 
     noted = rows.select("id", "text", "kind", "start", "end").mapInArrow(
-        follow, "id bigint, pattern string, string string, start bigint, end bigint, ordinary bigint")
+        in_slices(follow), "id bigint, pattern string, string string, start bigint, end bigint, ordinary bigint")
     # most rows only count words; these are summed before anything is kept
     noted = noted.groupBy("id", "pattern", "string", "start", "end").agg(F.sum("ordinary").alias("ordinary")).join(induced, "pattern").checkpoint()
     mentions = noted.filter("id IS NOT NULL")

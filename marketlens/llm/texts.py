@@ -16,6 +16,26 @@ _ARROW = {
 _SLICE_ROWS = 256
 
 
+def in_slices(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` as a function for ``mapInArrow`` that gets its batches in small slices.
+
+    So memory follows the longest texts, not the batch.  Arrow keeps what it has freed, and workers
+    outlive their tasks; after each batch and at the end that memory is given back.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def slices():
+            for batch in batches:
+                for at in range(0, batch.num_rows, _SLICE_ROWS):
+                    yield batch.slice(at, _SLICE_ROWS)
+                del batch
+                pa.default_memory_pool().release_unused()
+
+        yield from work(slices())
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def without(df: DataFrame, names) -> DataFrame:
     """``df`` without the columns whose names equal one of ``names``, letter case aside."""
     taken = {n.lower() for n in names}
@@ -45,19 +65,17 @@ def map_texts(
                          *[f"__in{i}" for i in range(len(inputs)) if i not in shared])
     n_inputs, types = len(inputs), [_ARROW[t] for t in outputs.values()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE_ROWS):
-                part = batch.slice(at, _SLICE_ROWS)
-                columns = [part.column(part.schema.get_field_index(shared.get(i, f"__in{i}"))).to_pylist()
-                           for i in range(n_inputs)]
-                rows = [function(*values) for values in zip(*columns)]
-                results = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in range(len(passed))] + results, names=passed + list(outputs))
-
-    return frame.mapInArrow(run, schema)
+        for part in parts:
+            columns = [part.column(part.schema.get_field_index(shared.get(i, f"__in{i}"))).to_pylist()
+                       for i in range(n_inputs)]
+            rows = [function(*values) for values in zip(*columns)]
+            results = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(i) for i in range(len(passed))] + results, names=passed + list(outputs))
+
+    return frame.mapInArrow(in_slices(run), schema)
 
 
 def held_out(key: str = "doc_id") -> Column:

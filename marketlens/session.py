@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_ROWS_PER_FILE = 100_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -40,3 +42,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/marketlens-{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def compact_checkpoint(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, of about ``rows`` narrow rows at most, checkpointed in no more files than these need.
+
+    A shuffle can leave hundreds of partitions of a small table.  Each would become a file, and on
+    a local disk an executor starts several processes for every file to set its permissions.
+    """
+    return df.coalesce(rows // _ROWS_PER_FILE + 1).checkpoint()

@@ -71,3 +71,13 @@ def test_components_of_chains_stars_and_loops(spark):
     links = chain + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2), (200, 201), (201, 202), (202, 200), (None, 5)]
     rows = connected(spark.createDataFrame(links, "x bigint, y bigint")).collect()
     assert {r.node: r.component for r in rows} == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}, 201: 200, 202: 200}
+
+
+def test_small_tables_of_links_make_few_files(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected(spark.createDataFrame([(i, i + 1) for i in range(20)], "a bigint, b bigint"))
+        assert found.rdd.getNumPartitions() == 1
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 21)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
